@@ -203,3 +203,192 @@ def claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature mart's contract: one row per mart column."""
     return _lakehouse(spark, tables_dir).feature_contract
+
+
+def bronze_fhir_stu3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw FHIR STU3 bundles, one row per landed file."""
+    return _lakehouse(spark, tables_dir).bronze_fhir_stu3
+
+
+def bronze_fhir_dstu2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw FHIR DSTU2 bundles, one row per landed file."""
+    return _lakehouse(spark, tables_dir).bronze_fhir_dstu2
+
+
+def bronze_ccda(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """C-CDA documents as raw text, one row per physical line."""
+    return _lakehouse(spark, tables_dir).bronze_ccda
+
+
+def landing_unzip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of every landing archive that opens, with its bytes."""
+    return _lakehouse(spark, tables_dir).landing_unzip
+
+
+def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed path with its byte size and landing time."""
+    return _lakehouse(spark, tables_dir).landing_inventory
+
+
+def corrupt_bundle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed FHIR files that do not parse as one JSON object."""
+    return _lakehouse(spark, tables_dir).corrupt_bundle_report
+
+
+def report_claim_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claim fact published unchanged as a report."""
+    return _lakehouse(spark, tables_dir).report_claim_summary
+
+
+def report_provider_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider (null included): distinct claims and patients, total and mean amount."""
+    return _lakehouse(spark, tables_dir).report_provider_summary
+
+
+def report_claim_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service start date: distinct claims, total and mean amount."""
+    return _lakehouse(spark, tables_dir).report_claim_trends
+
+
+def report_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of claim rows, distinct claims and null counts."""
+    return _lakehouse(spark, tables_dir).report_data_quality
+
+
+def feature_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 100 mart rows by creation time and claim id."""
+    return _lakehouse(spark, tables_dir).feature_sample
+
+
+def feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of mart rows and distinct claims, patients, providers."""
+    return _lakehouse(spark, tables_dir).feature_cardinality
+
+
+def top_providers_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten providers with the largest total claim amount."""
+    return _lakehouse(spark, tables_dir).top_providers_by_amount
+
+
+def claim_reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims whose header total differs from their line nets, with the gap."""
+    return _lakehouse(spark, tables_dir).claim_reconciliation_report
+
+
+def dq_governance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of gold and silver grain checks and missing-value counts."""
+    return _lakehouse(spark, tables_dir).dq_governance
+
+
+def contract_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract features missing from the mart and mart columns missing from the contract."""
+    return _lakehouse(spark, tables_dir).contract_coverage
+
+
+def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the contract's types and checkable rules, per feature and rule."""
+    return _lakehouse(spark, tables_dir).contract_violations
+
+
+def governance_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight declared governance checks with observed values and verdicts."""
+    return _lakehouse(spark, tables_dir).governance_suite
+
+
+def feature_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row profiling the mart: rows, distinct ids, missing and negative values."""
+    return _lakehouse(spark, tables_dir).feature_quality_profile
+
+
+def approx_feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimates of the mart's distinct claims, patients and providers."""
+    return _lakehouse(spark, tables_dir).approx_feature_cardinality
+
+
+def provider_patient_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider: claims and a sketch estimate of distinct patients."""
+    return _lakehouse(spark, tables_dir).provider_patient_reach_approx
+
+
+def claim_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per claim type: approximate median, 90th and 99th percentile amounts."""
+    return _lakehouse(spark, tables_dir).claim_amount_quantiles
+
+
+def provider_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and service month: claims, amount, change from the previous active month."""
+    return _lakehouse(spark, tables_dir).provider_monthly_trends
+
+
+def patient_prior_claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per claim: patient statistics over strictly earlier claims."""
+    return _lakehouse(spark, tables_dir).patient_prior_claim_features
+
+
+def claim_reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per claim: whether its patient and provider ids resolve to conformed entities."""
+    return _lakehouse(spark, tables_dir).claim_reference_integrity
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined claims per delivery file and reason."""
+    return _lakehouse(spark, tables_dir).quarantine_summary
+
+
+def source_file_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per R4 file: claims extracted, quarantined and surviving deduplication."""
+    return _lakehouse(spark, tables_dir).source_file_yield
+
+
+def claim_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of re-sent claims with changes from the previous version."""
+    return _lakehouse(spark, tables_dir).claim_revision_history
+
+
+def key_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed fact keys that occur more than once."""
+    return _lakehouse(spark, tables_dir).key_collision_audit
+
+
+def procedure_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per procedure code: rows, distinct patients and cost statistics."""
+    return _lakehouse(spark, tables_dir).procedure_cost_summary
+
+
+def procedure_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per procedures file: rows, distinct keys, missing ids, bad dates and costs."""
+    return _lakehouse(spark, tables_dir).procedure_data_quality
+
+
+def review_label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review outcome: reviews, final claims, claims in the mart, re-reviews."""
+    return _lakehouse(spark, tables_dir).review_label_coverage
+
+
+def _csv_member(spark: SparkSession, tables_dir: str, member: str) -> DataFrame:
+    return _lakehouse(spark, tables_dir).bronze_csv_member(member)
+
+
+def bronze_csv_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The patients.csv member of the landing archives, all fields as text, with lineage."""
+    return _csv_member(spark, tables_dir, "csv/patients.csv")
+
+
+def bronze_csv_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encounters.csv member of the landing archives, with lineage."""
+    return _csv_member(spark, tables_dir, "csv/encounters.csv")
+
+
+def bronze_csv_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The providers.csv member of the landing archives, with lineage."""
+    return _csv_member(spark, tables_dir, "csv/providers.csv")
+
+
+def bronze_csv_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The organizations.csv member of the landing archives, with lineage."""
+    return _csv_member(spark, tables_dir, "csv/organizations.csv")
+
+
+def bronze_csv_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conditions.csv member of the landing archives, with lineage."""
+    return _csv_member(spark, tables_dir, "csv/conditions.csv")

@@ -12,9 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimspark.plans import analytics, gold, governance, reports, silver
 from claimspark.plans import features as feat
-from claimspark.plans import gold, silver
-from claimspark.sources import bundles, extracts
+from claimspark.sources import bundles, extracts, landing
 from claimspark.sources.tables import read_input
 
 
@@ -38,6 +38,51 @@ class Lakehouse:
     def bronze_fhir_r4(self) -> DataFrame:
         return bundles.bronze_bundles(self.bundle_files, "fhir_r4")
 
+    @cached_property
+    def bronze_fhir_stu3(self) -> DataFrame:
+        return bundles.bronze_bundles(self.bundle_files, "fhir_stu3")
+
+    @cached_property
+    def bronze_fhir_dstu2(self) -> DataFrame:
+        return bundles.bronze_bundles(self.bundle_files, "fhir_dstu2")
+
+    @cached_property
+    def corrupt_bundle_report(self) -> DataFrame:
+        return bundles.corrupt_files(self.bundle_files)
+
+    @cached_property
+    def ccda_documents(self) -> DataFrame:
+        return self.table("ccda_documents")
+
+    @cached_property
+    def bronze_ccda(self) -> DataFrame:
+        return landing.bronze_ccda(self.ccda_documents)
+
+    @cached_property
+    def landing_archives(self) -> DataFrame:
+        return self.table("landing_archives")
+
+    @cached_property
+    def archive_expansion(self) -> DataFrame:
+        return landing.expand_archives(self.landing_archives)
+
+    @cached_property
+    def landing_unzip(self) -> DataFrame:
+        return landing.landing_members(self.archive_expansion)
+
+    @cached_property
+    def landing_failures(self) -> DataFrame:
+        return landing.landing_failures(self.archive_expansion)
+
+    @cached_property
+    def landing_inventory(self) -> DataFrame:
+        return landing.landing_inventory(
+            self.bundle_files, self.ccda_documents, self.landing_archives
+        )
+
+    def bronze_csv_member(self, member: str) -> DataFrame:
+        return landing.bronze_csv_member(self.archive_expansion, member)
+
     @cached_property
     def bronze_csv_procedures(self) -> DataFrame:
         return extracts.bronze_csv_procedures(self.table("procedure_rows"), self.run_ts)
@@ -99,6 +144,10 @@ class Lakehouse:
     def procedure_conform(self) -> DataFrame:
         return silver.procedure_conform(self.bronze_csv_procedures)
 
+    @cached_property
+    def procedure_rows_typed(self) -> DataFrame:
+        return silver.typed_procedures(self.bronze_csv_procedures)
+
     # -------------------------------------------------------------- gold
     @cached_property
     def fact_claim(self) -> DataFrame:
@@ -178,3 +227,130 @@ class Lakehouse:
     @cached_property
     def feature_contract(self) -> DataFrame:
         return feat.feature_contract(self.spark)
+
+    # ----------------------------------------------------------- reports
+    @cached_property
+    def report_claim_summary(self) -> DataFrame:
+        return reports.report_claim_summary(self.fact_claim)
+
+    @cached_property
+    def report_provider_summary(self) -> DataFrame:
+        return reports.report_provider_summary(self.fact_claim)
+
+    @cached_property
+    def report_claim_trends(self) -> DataFrame:
+        return reports.report_claim_trends(self.fact_claim)
+
+    @cached_property
+    def report_data_quality(self) -> DataFrame:
+        return reports.report_data_quality(self.fact_claim)
+
+    @cached_property
+    def feature_sample(self) -> DataFrame:
+        return reports.feature_sample(self.claim_features)
+
+    @cached_property
+    def feature_cardinality(self) -> DataFrame:
+        return reports.feature_cardinality(self.claim_features)
+
+    @cached_property
+    def top_providers_by_amount(self) -> DataFrame:
+        return reports.top_providers_by_amount(self.provider_stats)
+
+    @cached_property
+    def claim_reconciliation_report(self) -> DataFrame:
+        return reports.claim_reconciliation_report(self.claim_features)
+
+    # -------------------------------------------------------- governance
+    @cached_property
+    def dq_governance(self) -> DataFrame:
+        return governance.dq_governance(self.fact_claim, self.claim_dedup, self.run_ts)
+
+    @cached_property
+    def data_dictionary(self) -> DataFrame:
+        return governance.data_dictionary(self.spark)
+
+    @cached_property
+    def contract_coverage(self) -> DataFrame:
+        return governance.contract_coverage(self.feature_contract, self.claim_features)
+
+    @cached_property
+    def contract_violations(self) -> DataFrame:
+        return governance.contract_violations(self.feature_contract, self.claim_features)
+
+    @cached_property
+    def governance_suite(self) -> DataFrame:
+        return governance.governance_suite(
+            self.claim_dedup,
+            self.fact_claim,
+            self.claim_features,
+            self.data_dictionary,
+            self.dq_governance,
+        )
+
+    @cached_property
+    def feature_quality_profile(self) -> DataFrame:
+        return governance.feature_quality_profile(self.claim_features)
+
+    # --------------------------------------------------------- analytics
+    @cached_property
+    def approx_feature_cardinality(self) -> DataFrame:
+        return analytics.approx_feature_cardinality(self.claim_features)
+
+    @cached_property
+    def provider_patient_reach_approx(self) -> DataFrame:
+        return analytics.provider_patient_reach_approx(self.fact_claim)
+
+    @cached_property
+    def claim_amount_quantiles(self) -> DataFrame:
+        return analytics.claim_amount_quantiles(self.fact_claim)
+
+    @cached_property
+    def provider_monthly_trends(self) -> DataFrame:
+        return analytics.provider_monthly_trends(self.fact_claim)
+
+    @cached_property
+    def patient_prior_claim_features(self) -> DataFrame:
+        return analytics.patient_prior_claim_features(self.fact_claim)
+
+    @cached_property
+    def claim_reference_integrity(self) -> DataFrame:
+        return analytics.claim_reference_integrity(
+            self.fact_claim, self.patient_conform, self.provider_conform, self.organization_conform
+        )
+
+    @cached_property
+    def quarantine_summary(self) -> DataFrame:
+        return analytics.quarantine_summary(self.claim_quarantine)
+
+    @cached_property
+    def source_file_yield(self) -> DataFrame:
+        return analytics.source_file_yield(
+            self.bronze_fhir_r4, self.claim_extract, self.claim_quarantine, self.claim_dedup
+        )
+
+    @cached_property
+    def claim_revision_history(self) -> DataFrame:
+        return analytics.claim_revision_history(self.claim_duplicates, self.claims_passing)
+
+    @cached_property
+    def key_collision_audit(self) -> DataFrame:
+        return analytics.key_collision_audit(
+            self.claim_lines, self.claim_adjudications, self.fact_claim_transaction
+        )
+
+    @cached_property
+    def procedure_cost_summary(self) -> DataFrame:
+        return analytics.procedure_cost_summary(self.procedure_conform)
+
+    @cached_property
+    def procedure_data_quality(self) -> DataFrame:
+        return analytics.procedure_data_quality(self.procedure_rows_typed)
+
+    @cached_property
+    def claim_reviews(self) -> DataFrame:
+        return self.table("claim_reviews")
+
+    @cached_property
+    def review_label_coverage(self) -> DataFrame:
+        return analytics.review_label_coverage(self.claim_reviews, self.claim_features)

@@ -255,6 +255,8 @@ def typed_procedures(bronze_procedures: DataFrame) -> DataFrame:
         F.col("REASONCODE").alias("reason_code"),
         F.col("REASONDESCRIPTION").alias("reason_description"),
         *LINEAGE,
+        F.col("DATE").alias("_raw_date"),
+        F.col("BASE_COST").alias("_raw_cost"),
     )
     return typed.select(
         "*",
