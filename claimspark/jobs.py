@@ -392,3 +392,22 @@ def bronze_csv_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_csv_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conditions.csv member of the landing archives, with lineage."""
     return _csv_member(spark, tables_dir, "csv/conditions.csv")
+
+
+def provider_shared_patient_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers grouped into connected components through shared patients."""
+    return _lakehouse(spark, tables_dir).provider_shared_patient_components
+
+
+def fraud_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud classifier trained on review outcomes; a score for every mart claim.
+
+    The trained model and its cross-validated ROC AUC are saved under the
+    session's checkpoint folder.
+    """
+    return _lakehouse(spark, tables_dir).fraud_label_model()
+
+
+def claim_anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unsupervised anomaly score per claim for investigators to rank."""
+    return _lakehouse(spark, tables_dir).claim_anomaly_score

@@ -16,6 +16,7 @@ from claimspark.functions import (
     utc_date,
 )
 from claimspark.functions.amounts import MONEY_DECIMAL
+from claimspark.operators.graph import bipartite_components, component_summary
 
 # Log2 of the HLL sketch size used for distinct-count estimates: 2^14 buckets
 # give a relative standard error of about 0.8%, and small sets are counted
@@ -369,3 +370,21 @@ def review_label_coverage(reviews: DataFrame, mart: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("final_claims", "in_mart", "rereviewed")],
     )
+
+
+def provider_shared_patient_components(facts: DataFrame) -> DataFrame:
+    """Providers grouped into connected components through shared patients.
+
+    The component id is the smallest provider id in the component; sizes
+    count its providers and its patients.
+    """
+    edges = facts.filter(~is_blank("patient_id") & ~is_blank("provider_id")).select(
+        "provider_id", "patient_id"
+    )
+    providers, patients = bipartite_components(edges, "provider_id", "patient_id")
+    return component_summary(providers, patients, "provider_id").select(
+        "provider_id",
+        "component_id",
+        F.col("left_size").alias("component_size"),
+        F.col("right_size").alias("component_patients"),
+    )

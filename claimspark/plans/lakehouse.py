@@ -12,9 +12,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.plans import analytics, gold, governance, reports, silver
+from claimspark.plans import analytics, gold, governance, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
+from claimspark.session import new_work_dir
 from claimspark.sources.tables import read_input
 
 
@@ -354,3 +355,16 @@ class Lakehouse:
     @cached_property
     def review_label_coverage(self) -> DataFrame:
         return analytics.review_label_coverage(self.claim_reviews, self.claim_features)
+
+    @cached_property
+    def provider_shared_patient_components(self) -> DataFrame:
+        return analytics.provider_shared_patient_components(self.fact_claim)
+
+    # ------------------------------------------------------------ models
+    def fraud_label_model(self, model_dir: str | None = None) -> DataFrame:
+        target = model_dir or new_work_dir(self.spark, "fraud-model")
+        return models.fraud_label_model(self.claim_features, self.claim_reviews, target)
+
+    @cached_property
+    def claim_anomaly_score(self) -> DataFrame:
+        return models.claim_anomaly_score(self.claim_features)

@@ -9,9 +9,10 @@ the session has not chosen otherwise.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs rely on; applied only where the session has no
 # explicit value, so a cluster's own configuration always wins.
@@ -30,22 +31,45 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for materialised intermediate results.
+    """Shared folder for materialised intermediate results and job state.
 
-    Read from ``spark.checkpoint.dir`` (the folder every executor can reach).
-    The session must name one; tests set it to a scratch folder of their own.
+    Read from the session's ``spark.checkpoint.dir`` (a folder every executor
+    can reach).  Only a single-machine ``local`` session without one gets a
+    fresh private folder; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for intermediate tables"
-        )
+        if not _is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for intermediate tables"
+            )
+        root = tempfile.mkdtemp(prefix="claimspark-")
+        sc.setCheckpointDir(root)
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage, so later stages (and recovery from a lost executor)
+    start from the stored rows instead of recomputing the whole history.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
