@@ -8,10 +8,12 @@ merges, streams) write under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.plans import Lakehouse
-from claimspark.session import tune
+from claimspark.plans import Lakehouse, publish
+from claimspark.session import checkpoint_root, tune
 
 
 def _lakehouse(spark: SparkSession, tables_dir: str) -> Lakehouse:
@@ -411,3 +413,28 @@ def fraud_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unsupervised anomaly score per claim for investigators to rank."""
     return _lakehouse(spark, tables_dir).claim_anomaly_score
+
+
+def _publish_root(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_root(spark), "claims_lakehouse")
+
+
+def claims_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh from landed files to published tables, reports and governance.
+
+    Tables go to the layer namespaces (bronze, silver, gold, reporting,
+    governance), stored under the checkpoint folder when a namespace is new.
+    Returns one row per published table with its row count.
+    """
+    tune(spark)
+    return publish.refresh(spark, tables_dir, _publish_root(spark))
+
+
+def feature_access_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the feature mart and its consumer view, and read the view."""
+    lh = _lakehouse(spark, tables_dir)
+    publish.ensure_layers(spark, _publish_root(spark))
+    publish.publish_table(
+        lh.claim_features, "gold", publish.FEATURE_MART, "Claim feature mart; one row per claim."
+    )
+    return publish.publish_feature_view(spark)

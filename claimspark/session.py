@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +24,41 @@ ADAPTIVE_DEFAULTS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python inside tasks (archive expansion, CSV member parsing)
+    reference functions of this package; the package is zipped once per
+    application and distributed with ``addPyFile``.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="claimspark-pkg-"), "claimspark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     conf = spark.conf
     for key, value in ADAPTIVE_DEFAULTS.items():
         if conf.get(key, None) is None:
             conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
