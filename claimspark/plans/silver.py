@@ -27,22 +27,24 @@ from claimspark.operators.dedup import rows_of_repeated_keys
 # Latest delivered version first: newest ingest time, then greatest source
 # file, then greatest position in the file.  The order is total, so the winner
 # does not depend on how rows are partitioned.
-LATEST_FIRST = [
-    F.col("_ingest_ts").desc_nulls_last(),
-    F.col("_source_file").desc_nulls_last(),
-    F.col("_entry_index").desc_nulls_last(),
-]
+def latest_first() -> list[Column]:
+    return [
+        F.col("_ingest_ts").desc_nulls_last(),
+        F.col("_source_file").desc_nulls_last(),
+        F.col("_entry_index").desc_nulls_last(),
+    ]
 
 # The same order as a tuple compared greatest-first.
 LATEST_KEYS = ["_ingest_ts", "_source_file", "_entry_index"]
 
 LINEAGE = ["_ingest_ts", "_record_source", "_source_file"]
 
-# Quarantine rules for extracted claims, checked in this order.
-CLAIM_RULES = [
-    ("MISSING_CLAIM_ID", F.col("claim_id").isNull()),
-    ("MISSING_CLAIM_PAYLOAD", F.col("claim_payload").isNull()),
-]
+def claim_rules() -> list[tuple[str, Column]]:
+    """Quarantine rules for extracted claims, checked in this order."""
+    return [
+        ("MISSING_CLAIM_ID", F.col("claim_id").isNull()),
+        ("MISSING_CLAIM_PAYLOAD", F.col("claim_payload").isNull()),
+    ]
 
 
 def _run_ts(run_ts) -> Column:
@@ -62,7 +64,7 @@ def claim_extract(split: DataFrame) -> DataFrame:
 
 def claim_quarantine(extract: DataFrame, run_ts=None) -> DataFrame:
     """Extracted claims failing validation, each with its first failing reason."""
-    reason = first_failing_rule(CLAIM_RULES)
+    reason = first_failing_rule(claim_rules())
     return (
         extract.withColumn("_dq_reason", reason)
         .filter(F.col("_dq_reason").isNotNull())
@@ -72,7 +74,7 @@ def claim_quarantine(extract: DataFrame, run_ts=None) -> DataFrame:
 
 def claims_passing(extract: DataFrame) -> DataFrame:
     """Extracted claims that break no quarantine rule."""
-    return extract.filter(first_failing_rule(CLAIM_RULES).isNull())
+    return extract.filter(first_failing_rule(claim_rules()).isNull())
 
 
 def claim_dedup(passing: DataFrame, run_ts=None) -> DataFrame:
@@ -115,7 +117,7 @@ def _entities(split: DataFrame, resource_type: str, schema: str) -> DataFrame:
     rows = split.filter(
         (F.col("resource_type") == F.lit(resource_type)) & F.col("resource_id").isNotNull()
     )
-    winners = first_per_key(rows, "resource_id", LATEST_FIRST)
+    winners = first_per_key(rows, "resource_id", latest_first())
     return winners.select(
         F.col("resource_id").alias("id"),
         F.from_json("resource", schema).alias("r"),
@@ -268,19 +270,20 @@ def typed_procedures(bronze_procedures: DataFrame) -> DataFrame:
     )
 
 
-# Procedure copies: the earliest delivered row wins, then a fixed content order.
-EARLIEST_PROCEDURE_FIRST = [
-    F.col("_source_file").asc_nulls_last(),
-    F.col("base_cost").asc_nulls_last(),
-    F.col("reason_code").asc_nulls_last(),
-    F.col("reason_description").asc_nulls_last(),
-]
+def earliest_procedure_first() -> list[Column]:
+    """Procedure copies: the earliest delivered row wins, then a fixed content order."""
+    return [
+        F.col("_source_file").asc_nulls_last(),
+        F.col("base_cost").asc_nulls_last(),
+        F.col("reason_code").asc_nulls_last(),
+        F.col("reason_description").asc_nulls_last(),
+    ]
 
 
 def procedure_conform(bronze_procedures: DataFrame) -> DataFrame:
     """One conformed row per procedure key; the earliest delivered copy is kept."""
     typed = typed_procedures(bronze_procedures)
-    kept = first_per_key(typed, "procedure_id", EARLIEST_PROCEDURE_FIRST)
+    kept = first_per_key(typed, "procedure_id", earliest_procedure_first())
     return kept.select(
         "patient_id",
         "encounter_id",
