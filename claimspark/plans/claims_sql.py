@@ -59,11 +59,11 @@ fact AS (
     claim_payload ->> '$.total.currency' AS claim_total_currency,
     CAST(coalesce(json_array_length(claim_payload, '$.item'), 0) AS INTEGER) AS claim_line_count,
     CASE WHEN json_type(claim_payload, '$.patient') = 'OBJECT' THEN
-      '{' || coalesce(claim_payload ->> '$.patient.display', 'null') || ', '
-          || coalesce(claim_payload ->> '$.patient.reference', 'null') || '}' END AS patient_reference_raw,
+      '{{' || coalesce(claim_payload ->> '$.patient.display', 'null') || ', '
+          || coalesce(claim_payload ->> '$.patient.reference', 'null') || '}}' END AS patient_reference_raw,
     CASE WHEN json_type(claim_payload, '$.provider') = 'OBJECT' THEN
-      '{' || coalesce(claim_payload ->> '$.provider.display', 'null') || ', '
-          || coalesce(claim_payload ->> '$.provider.reference', 'null') || '}' END AS provider_reference_raw,
+      '{{' || coalesce(claim_payload ->> '$.provider.display', 'null') || ', '
+          || coalesce(claim_payload ->> '$.provider.reference', 'null') || '}}' END AS provider_reference_raw,
     _ingest_ts, 'SOURCE_FHIR_R4' AS _record_source
   FROM dedup
 ),
