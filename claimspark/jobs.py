@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.plans import Lakehouse, publish
-from claimspark.session import checkpoint_root, tune
+from claimspark.session import checkpoint_root, new_work_dir, tune
+from claimspark.sources.tables import read_input
+from claimspark.streaming import incremental
 
 
 def _lakehouse(spark: SparkSession, tables_dir: str) -> Lakehouse:
@@ -438,3 +440,21 @@ def feature_access_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         lh.claim_features, "gold", publish.FEATURE_MART, "Claim feature mart; one row per claim."
     )
     return publish.publish_feature_view(spark)
+
+
+def claim_upsert_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each weekly delivery's claims into a stored deduplicated claim
+    table, in delivery order; returns the final table."""
+    tune(spark)
+    return incremental.claim_upsert_incremental(
+        spark, read_input(spark, tables_dir, "bundle_files"), new_work_dir(spark, "claim-upsert")
+    )
+
+
+def procedure_upsert_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert each procedures file's new keys into a stored conformed procedure
+    table, in file order; returns the final table."""
+    tune(spark)
+    return incremental.procedure_upsert_incremental(
+        spark, read_input(spark, tables_dir, "procedure_rows"), new_work_dir(spark, "procedure-upsert")
+    )

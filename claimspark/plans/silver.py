@@ -284,7 +284,12 @@ def procedure_conform(bronze_procedures: DataFrame) -> DataFrame:
     """One conformed row per procedure key; the earliest delivered copy is kept."""
     typed = typed_procedures(bronze_procedures)
     kept = first_per_key(typed, "procedure_id", earliest_procedure_first())
-    return kept.select(
+    return kept.select(*procedure_conform_columns())
+
+
+def procedure_conform_columns() -> list[str]:
+    """Column order of the conformed procedure table."""
+    return [
         "patient_id",
         "encounter_id",
         "procedure_date",
@@ -297,4 +302,4 @@ def procedure_conform(bronze_procedures: DataFrame) -> DataFrame:
         "procedure_id",
         "dq_missing_patient",
         "dq_missing_encounter",
-    )
+    ]
