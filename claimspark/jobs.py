@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspark.plans import Lakehouse, publish
 from claimspark.session import checkpoint_root, new_work_dir, tune
 from claimspark.sources.tables import read_input
-from claimspark.streaming import incremental
+from claimspark.streaming import incremental, mart_incremental
 
 
 def _lakehouse(spark: SparkSession, tables_dir: str) -> Lakehouse:
@@ -458,3 +458,12 @@ def procedure_upsert_incremental(spark: SparkSession, tables_dir: str) -> DataFr
     return incremental.procedure_upsert_incremental(
         spark, read_input(spark, tables_dir, "procedure_rows"), new_work_dir(spark, "procedure-upsert")
     )
+
+
+def feature_mart_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the feature mart current delivery by delivery, recomputing only
+    affected claims, patients and providers; returns the final mart."""
+    tune(spark)
+    return mart_incremental.feature_mart_incremental(
+        spark, read_input(spark, tables_dir, "bundle_files"), new_work_dir(spark, "mart-incremental")
+    )

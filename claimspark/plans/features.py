@@ -166,6 +166,19 @@ def claim_features(
 ) -> DataFrame:
     """The 39-column mart: claim header, line, patient and provider statistics,
     derived measures, peer ratios and flags, one row per claim."""
+    return assemble_mart(
+        facts, line_stats(lines), patient_stats(facts), provider_stats(facts), threshold
+    )
+
+
+def assemble_mart(
+    facts: DataFrame,
+    lstats: DataFrame,
+    pstats: DataFrame,
+    prstats: DataFrame,
+    threshold: float = HIGH_AMOUNT_THRESHOLD,
+) -> DataFrame:
+    """Join precomputed statistics onto claim facts and derive the mart columns."""
     base = facts.select(
         "claim_id",
         "patient_id",
@@ -182,9 +195,9 @@ def claim_features(
         "_record_source",
     )
     joined = (
-        base.join(line_stats(lines), "claim_id", "left")
-        .join(patient_stats(facts), "patient_id", "left")
-        .join(provider_stats(facts), "provider_id", "left")
+        base.join(lstats, "claim_id", "left")
+        .join(pstats, "patient_id", "left")
+        .join(prstats, "provider_id", "left")
     )
     out = joined.select(
         "*", *_derived_columns(), *_ratio_columns(), *_flag_columns(threshold)
