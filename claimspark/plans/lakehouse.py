@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspark.plans import analytics, gold, governance, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
-from claimspark.session import new_work_dir
+from claimspark.session import materialize, new_work_dir
 from claimspark.sources.tables import read_input
 
 
 class Lakehouse:
     """All datasets of the claims model over one set of landed input tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run_ts=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, run_ts=None, store_claims: bool = True):
+        """``store_claims`` computes the deduplicated claims once into the
+        checkpoint folder when a dataset downstream of them is first needed,
+        so every later branch (facts, lines, statistics) starts from stored
+        rows instead of parsing the bundles again."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.run_ts = run_ts
+        self.store_claims = store_claims
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.tables_dir, name)
@@ -133,13 +138,20 @@ class Lakehouse:
     def encounter_conform(self) -> DataFrame:
         return silver.encounter_conform(self.resource_split, self.run_ts)
 
+    @cached_property
+    def deduplicated_claims(self) -> DataFrame:
+        """The deduplicated claims that facts and lines are built from."""
+        if self.store_claims:
+            return materialize(self.claim_dedup)
+        return self.claim_dedup
+
     @cached_property
     def claim_lines(self) -> DataFrame:
-        return silver.claim_lines(self.claim_dedup)
+        return silver.claim_lines(self.deduplicated_claims)
 
     @cached_property
     def claim_adjudications(self) -> DataFrame:
-        return silver.claim_adjudications(self.claim_dedup)
+        return silver.claim_adjudications(self.deduplicated_claims)
 
     @cached_property
     def procedure_conform(self) -> DataFrame:
@@ -152,7 +164,7 @@ class Lakehouse:
     # -------------------------------------------------------------- gold
     @cached_property
     def fact_claim(self) -> DataFrame:
-        return gold.fact_claim(self.claim_dedup)
+        return gold.fact_claim(self.deduplicated_claims)
 
     @cached_property
     def fact_claim_transaction(self) -> DataFrame:
