@@ -44,8 +44,12 @@ def bronze_csv_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resource_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every R4 bundle entry once, as one row per resource of any type."""
-    return _lakehouse(spark, tables_dir).resource_split
+    """Every R4 bundle entry once, as one row per resource of any type, stored
+    partitioned by resource type for the conform jobs to share."""
+    split = _lakehouse(spark, tables_dir).resource_split
+    target = new_work_dir(spark, "resource-split")
+    split.write.partitionBy("resource_type").parquet(target)
+    return spark.read.parquet(target).select(*split.columns)
 
 
 def claim_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

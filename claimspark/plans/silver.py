@@ -68,7 +68,15 @@ def claim_quarantine(extract: DataFrame, run_ts=None) -> DataFrame:
     return (
         extract.withColumn("_dq_reason", reason)
         .filter(F.col("_dq_reason").isNotNull())
-        .withColumn("_quarantine_ts", _run_ts(run_ts))
+        .select(
+            "claim_id",
+            "_entry_index",
+            "_dq_reason",
+            _run_ts(run_ts).alias("_quarantine_ts"),
+            *LINEAGE,
+            "resource_type",
+            "claim_payload",
+        )
     )
 
 
@@ -290,6 +298,7 @@ def procedure_conform(bronze_procedures: DataFrame) -> DataFrame:
 def procedure_conform_columns() -> list[str]:
     """Column order of the conformed procedure table."""
     return [
+        "procedure_id",
         "patient_id",
         "encounter_id",
         "procedure_date",
@@ -298,8 +307,7 @@ def procedure_conform_columns() -> list[str]:
         "base_cost",
         "reason_code",
         "reason_description",
-        *LINEAGE,
-        "procedure_id",
         "dq_missing_patient",
         "dq_missing_encounter",
+        *LINEAGE,
     ]

@@ -28,7 +28,7 @@ from claimspark.functions import parse_instant, to_amount, utc_date
 from claimspark.functions.amounts import MONEY_DECIMAL
 from claimspark.plans import silver
 from claimspark.sources import bundles
-from claimspark.streaming.claim_store import ClaimStore, _exists
+from claimspark.streaming.claim_store import ClaimStore, _exists, write_layer
 
 BUNDLE_FILE_SCHEMA = (
     "file_path string, family string, delivery_id bigint, sender_id string, "
@@ -39,13 +39,7 @@ LATE_AFTER_DAYS = 30
 
 
 def _overwrite_layer(df: DataFrame, path: str, layer: int) -> None:
-    (
-        df.withColumn("layer", F.lit(layer).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("layer")
-        .parquet(path)
-    )
+    write_layer(df, path, layer)
 
 
 def _intake_rows(claims: DataFrame, sign: int) -> DataFrame:
@@ -156,11 +150,7 @@ def bundle_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     """Run the stream to the end of the landed files; return the claim table."""
     stream = BundleStream(spark, state_dir)
     stream.run(landing_dir, files_per_trigger)
-    table = stream.claims.table()
-    return table.select(
-        "claim_id", "_duplicate_count", "_dedup_status", "_ingest_ts", "_source_file",
-        "_entry_index", "claim_payload", "_dedup_ts", "_record_source",
-    )
+    return stream.claims.table()
 
 
 def claim_intake_daily_stream(spark: SparkSession, landing_dir: str, state_dir: str,

@@ -44,6 +44,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def write_layer(df: DataFrame, path: str, layer: int) -> None:
+    """Write (or rewrite) one layer of a layered table: the folder ``layer=<n>``.
+
+    Rewriting a layer replaces exactly the rows an earlier, interrupted
+    attempt of the same batch may have left.
+    """
+    df.write.mode("overwrite").parquet(os.path.join(path, f"layer={int(layer)}"))
+
+
 class LayeredLog:
     """Names of merged batches, kept as one empty marker file per batch.
 
@@ -105,16 +114,16 @@ class ClaimStore:
         cur = self.current()
         return cur.select(
             "claim_id",
-            "claim_payload",
-            "_entry_index",
             "_duplicate_count",
             F.when(F.col("_duplicate_count") > 1, F.lit("DUPLICATE_RESOLVED"))
             .otherwise(F.lit("UNIQUE"))
             .alias("_dedup_status"),
-            F.current_timestamp().alias("_dedup_ts"),
             "_ingest_ts",
-            "_record_source",
             "_source_file",
+            "_entry_index",
+            "claim_payload",
+            F.current_timestamp().alias("_dedup_ts"),
+            "_record_source",
         )
 
     def quarantined(self) -> DataFrame | None:
@@ -128,13 +137,7 @@ class ClaimStore:
             return False
         extracted = extracted.persist()
         bad = extracted.filter(F.col("claim_id").isNull() | F.col("claim_payload").isNull())
-        (
-            bad.withColumn("layer", F.lit(layer).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("layer")
-            .parquet(self.quarantine_path)
-        )
+        write_layer(bad, self.quarantine_path, layer)
         good = extracted.filter(F.col("claim_id").isNotNull() & F.col("claim_payload").isNotNull())
         incoming = latest_per_key(good.select(*CLAIM_COLUMNS), "claim_id", LATEST_KEYS, "_duplicate_count")
         prior = (
@@ -152,14 +155,8 @@ class ClaimStore:
             "claim_id",
             *[F.col(f"w.{c}").alias(c) for c in payload],
             "_duplicate_count",
-            F.lit(layer).cast("bigint").alias("layer"),
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("layer")
-            .parquet(self.layers_path)
         )
+        write_layer(rows, self.layers_path, layer)
         extracted.unpersist()
         self.log.record(batch)
         return True

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimspark.operators import first_per_key
 from claimspark.plans import silver
 from claimspark.sources import bundles, extracts
-from claimspark.streaming.claim_store import ClaimStore, LayeredLog, _exists
+from claimspark.streaming.claim_store import ClaimStore, LayeredLog, _exists, write_layer
 
 
 def extract_claims(bundle_files: DataFrame) -> DataFrame:
@@ -65,16 +65,8 @@ class ProcedureStore:
         if current is not None:
             seen = current.filter(F.col("layer") < F.lit(layer)).select("procedure_id")
             first = first.join(seen, "procedure_id", "left_anti")
-        conformed = first.select(
-            *[c for c in silver.procedure_conform_columns()],
-            F.lit(layer).cast("bigint").alias("layer"),
-        )
-        (
-            conformed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("layer")
-            .parquet(self.path)
-        )
+        conformed = first.select(*silver.procedure_conform_columns())
+        write_layer(conformed, self.path, layer)
         self.log.record(source_file)
         return True
 

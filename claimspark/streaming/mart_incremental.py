@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimspark.functions import is_blank
 from claimspark.plans import features, gold, silver
-from claimspark.streaming.claim_store import ClaimStore, _exists
+from claimspark.streaming.claim_store import ClaimStore, _exists, write_layer
 from claimspark.streaming.incremental import extract_claims
 
 
@@ -36,13 +36,7 @@ class LayeredTable:
         self.key = key
 
     def write(self, df: DataFrame, layer: int) -> None:
-        (
-            df.withColumn("layer", F.lit(layer).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("layer")
-            .parquet(self.path)
-        )
+        write_layer(df, self.path, layer)
 
     def current(self, before: int | None = None) -> DataFrame | None:
         if not _exists(self.spark, self.path):
