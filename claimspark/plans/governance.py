@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimspark.functions import is_blank
-from claimspark.plans.reports import claim_quality_counts
 
 # Spark type of each contract data type name.
 CONTRACT_TYPES = {
@@ -32,22 +31,39 @@ def _run_ts(run_ts) -> Column:
 
 
 def dq_governance(facts: DataFrame, dedup: DataFrame, run_ts=None) -> DataFrame:
-    """One row: gold and silver row and distinct-id counts, null counts, grain verdicts."""
-    gold = facts.agg(*claim_quality_counts(facts, prefix="gold_"))
-    silver = dedup.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_distinct("claim_id").alias("silver_unique_claims"),
+    """One row: gold and silver row and distinct-id counts, null counts, grain verdicts.
+
+    Both tables are stacked and summarised in one aggregation, each figure
+    conditional on its side, so no join is needed to put them side by side.
+    """
+    gold = facts.select(
+        F.lit(True).alias("_gold"), "claim_id", "patient_id", "provider_id", "claim_total_amount"
+    )
+    silver = dedup.select(
+        F.lit(False).alias("_gold"),
+        "claim_id",
+        F.lit(None).cast("string").alias("patient_id"),
+        F.lit(None).cast("string").alias("provider_id"),
+        F.lit(None).cast("double").alias("claim_total_amount"),
+    )
+    is_gold = F.col("_gold")
+
+    def gold_missing(c: str) -> Column:
+        # Null, like a sum, when the claim fact is empty.
+        n = F.count_if(is_gold & F.col(c).isNull())
+        return F.when(F.count_if(is_gold) > 0, n).cast("bigint")
+
+    both = gold.unionByName(silver).agg(
+        F.count_if(is_gold).cast("bigint").alias("gold_rows"),
+        F.count_distinct(F.when(is_gold, F.col("claim_id"))).cast("bigint").alias("gold_unique_claims"),
+        gold_missing("patient_id").alias("missing_patient"),
+        gold_missing("provider_id").alias("missing_provider"),
+        gold_missing("claim_total_amount").alias("missing_amount"),
+        F.count_if(~is_gold).cast("bigint").alias("silver_rows"),
+        F.count_distinct(F.when(~is_gold, F.col("claim_id"))).cast("bigint").alias("silver_unique_claims"),
     )
-    # Both sides are single-row aggregates, so the cross join pairs one row with one row.
-    both = gold.crossJoin(silver)
     return both.select(
-        F.col("gold_rows").cast("bigint").alias("gold_rows"),
-        F.col("gold_unique_claims").cast("bigint").alias("gold_unique_claims"),
-        "missing_patient",
-        "missing_provider",
-        "missing_amount",
-        F.col("silver_rows").cast("bigint").alias("silver_rows"),
-        F.col("silver_unique_claims").cast("bigint").alias("silver_unique_claims"),
+        "*",
         (F.col("gold_rows") == F.col("gold_unique_claims")).alias("gold_grain_ok"),
         (F.col("silver_rows") == F.col("silver_unique_claims")).alias("silver_grain_ok"),
         _run_ts(run_ts).alias("run_ts"),
