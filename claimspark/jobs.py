@@ -229,8 +229,18 @@ def bronze_ccda(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_unzip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every member of every landing archive that opens, with its bytes."""
-    return _lakehouse(spark, tables_dir).landing_unzip
+    """Every member of every landing archive that opens, with its bytes.
+
+    Members are stored by family (a rerun replaces only the families it
+    expands), damaged archives are listed under ``_failures`` beside them,
+    and the stored members are returned.
+    """
+    from claimspark.sources import landing
+
+    lh = _lakehouse(spark, tables_dir)
+    root = new_work_dir(spark, "landing")
+    landing.write_landing(lh.archive_expansion, root)
+    return spark.read.parquet(root).select("family", "archive_path", "member", "size", "content")
 
 
 def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,8 +164,9 @@ def contract_violations(contract: DataFrame, mart: DataFrame) -> DataFrame:
     return types.unionByName(stacked).withColumn("passed", F.col("violations") == 0)
 
 
-def _check(frame: DataFrame, check_id: str, name: str, layer: str, severity: str,
-           observed: Column, pass_when_positive: bool = False) -> DataFrame:
+def check_result(frame: DataFrame, check_id: str, name: str, layer: str, severity: str,
+                 observed: Column, pass_when_positive: bool = False) -> DataFrame:
+    """One check as a one-row result: observed value from one aggregation, and its verdict."""
     row = frame.agg(observed.cast("bigint").alias("observed"))
     passed = F.col("observed") > 0 if pass_when_positive else F.col("observed") == 0
     return row.select(
@@ -178,9 +179,46 @@ def _check(frame: DataFrame, check_id: str, name: str, layer: str, severity: str
     )
 
 
-def _grain_violations() -> Column:
-    """Rows minus distinct non-null ids: a repeated or a null id counts against the grain."""
-    return F.count(F.lit(1)) - F.count_distinct("claim_id")
+def null_count(column: str) -> Column:
+    """Observed value of a not-null check: rows where the column is null."""
+    return F.count_if(F.col(column).isNull())
+
+
+def grain_violations(key: str) -> Column:
+    """Observed value of a grain check: rows minus distinct non-null keys, so a
+    repeated or a null key counts against the grain."""
+    return F.count(F.lit(1)) - F.count_distinct(key)
+
+
+def negative_count(column: str) -> Column:
+    """Observed value of a non-negative check: rows below zero (nulls pass)."""
+    return F.count_if(F.col(column) < 0)
+
+
+def row_count() -> Column:
+    """Observed value of a non-empty check: the table's rows (passes when positive)."""
+    return F.count(F.lit(1))
+
+
+def check_not_null(frame: DataFrame, column: str, check_id: str = "NOT-NULL", layer: str = "",
+                   severity: str = "critical") -> DataFrame:
+    return check_result(frame, check_id, f"{column}_not_null", layer, severity, null_count(column))
+
+
+def check_grain(frame: DataFrame, key: str, check_id: str = "GRAIN", layer: str = "",
+                severity: str = "critical") -> DataFrame:
+    return check_result(frame, check_id, f"{key}_unique", layer, severity, grain_violations(key))
+
+
+def check_non_negative(frame: DataFrame, column: str, check_id: str = "NON-NEGATIVE", layer: str = "",
+                       severity: str = "high") -> DataFrame:
+    return check_result(frame, check_id, f"{column}_non_negative", layer, severity, negative_count(column))
+
+
+def check_non_empty(frame: DataFrame, name: str, check_id: str = "NON-EMPTY", layer: str = "",
+                    severity: str = "high") -> DataFrame:
+    return check_result(frame, check_id, f"{name}_exists", layer, severity, row_count(),
+                        pass_when_positive=True)
 
 
 def governance_suite(
@@ -192,20 +230,22 @@ def governance_suite(
 ) -> DataFrame:
     """The eight declared checks with layer, severity, observed value and verdict."""
     checks = [
-        _check(dedup, "SIL-001", "claim_id_not_null", "silver", "critical",
-               F.count_if(F.col("claim_id").isNull())),
-        _check(dedup, "SIL-002", "claim_dedup_unique", "silver", "critical", _grain_violations()),
-        _check(facts, "GLD-001", "fact_claim_unique", "gold", "critical", _grain_violations()),
-        _check(mart, "AI-002", "ai_materialized_view_unique_claim", "gold", "critical",
-               _grain_violations()),
-        _check(mart, "AI-001", "ai_materialized_view_exists", "gold", "critical",
-               F.count(F.lit(1)), pass_when_positive=True),
-        _check(dictionary, "GOV-001", "governance_dictionary_exists", "governance", "high",
-               F.count(F.lit(1)), pass_when_positive=True),
-        _check(dq, "GOV-002", "governance_dq_exists", "governance", "high",
-               F.count(F.lit(1)), pass_when_positive=True),
-        _check(facts, "AI-003", "claim_amount_non_negative", "gold", "high",
-               F.count_if(F.col("claim_total_amount") < 0)),
+        check_result(dedup, "SIL-001", "claim_id_not_null", "silver", "critical",
+                     null_count("claim_id")),
+        check_result(dedup, "SIL-002", "claim_dedup_unique", "silver", "critical",
+                     grain_violations("claim_id")),
+        check_result(facts, "GLD-001", "fact_claim_unique", "gold", "critical",
+                     grain_violations("claim_id")),
+        check_result(mart, "AI-002", "ai_materialized_view_unique_claim", "gold", "critical",
+                     grain_violations("claim_id")),
+        check_result(mart, "AI-001", "ai_materialized_view_exists", "gold", "critical",
+                     row_count(), pass_when_positive=True),
+        check_result(dictionary, "GOV-001", "governance_dictionary_exists", "governance", "high",
+                     row_count(), pass_when_positive=True),
+        check_result(dq, "GOV-002", "governance_dq_exists", "governance", "high",
+                     row_count(), pass_when_positive=True),
+        check_result(facts, "AI-003", "claim_amount_non_negative", "gold", "high",
+                     negative_count("claim_total_amount")),
     ]
     return reduce(DataFrame.unionByName, checks)
 

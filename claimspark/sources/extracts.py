@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark import schemas
+from claimspark.sources.lineage import lineage_stamp
 
 CSV_SOURCE = "SOURCE_CSV"
 
@@ -20,19 +21,14 @@ def _load_ts(load_ts) -> Column:
 
 def bronze_csv_procedures(procedure_rows: DataFrame, load_ts=None) -> DataFrame:
     """Raw procedures extract with lineage; ``_source_file`` is the delivered file."""
-    return procedure_rows.select(
+    rows = procedure_rows.select(
         *[F.col(c).cast("string").alias(c) for c in schemas.PROCEDURE_COLUMNS],
-        _load_ts(load_ts).alias("_ingest_ts"),
-        F.lit(CSV_SOURCE).alias("_record_source"),
-        F.col("source_file").alias("_source_file"),
+        F.col("source_file").alias("_file"),
     )
+    return lineage_stamp(rows, CSV_SOURCE, _load_ts(load_ts), F.col("_file")).drop("_file")
 
 
 def bronze_csv_payers(payer_rows: DataFrame, load_ts=None, file_name: str = "payers.csv") -> DataFrame:
     """Raw payers extract with lineage, one row per delivered row."""
-    return payer_rows.select(
-        *[F.col(c).cast("string").alias(c) for c in schemas.PAYER_COLUMNS],
-        _load_ts(load_ts).alias("_ingest_ts"),
-        F.lit(CSV_SOURCE).alias("_record_source"),
-        F.lit(file_name).alias("_source_file"),
-    )
+    rows = payer_rows.select(*[F.col(c).cast("string").alias(c) for c in schemas.PAYER_COLUMNS])
+    return lineage_stamp(rows, CSV_SOURCE, _load_ts(load_ts), file_name)

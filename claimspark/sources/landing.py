@@ -63,6 +63,23 @@ def landing_failures(expanded: DataFrame) -> DataFrame:
     return expanded.filter(F.col("error").isNotNull()).select("family", "archive_path", "error")
 
 
+def write_landing(expanded: DataFrame, root: str) -> None:
+    """Store expanded members under ``root/family=<family>`` keyed by member path,
+    and the archives that failed under ``root/_failures``.
+
+    Only the families present in this run are replaced, so rerunning one
+    family leaves the others' members as they were.
+    """
+    (
+        landing_members(expanded)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("family")
+        .parquet(root)
+    )
+    landing_failures(expanded).write.mode("overwrite").parquet(f"{root}/_failures")
+
+
 def landing_inventory(bundle_files: DataFrame, ccda_documents: DataFrame, archives: DataFrame) -> DataFrame:
     """Every landed path once, with its byte size and landing time."""
     files = (
