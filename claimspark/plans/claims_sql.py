@@ -303,3 +303,189 @@ SELECT file_path, family, sender_id, landed_ts, CAST(octet_length(encode(content
 FROM (SELECT DISTINCT ON (file_path) * FROM bundle_files)
 WHERE NOT coalesce(json_valid(content) AND json_type(CAST(CASE WHEN json_valid(content) THEN content END AS JSON)) = 'OBJECT', false)
 """
+
+# Adjudications, transactions and the hashed-key collision audit.
+ADJUDICATION_CTES_SQL = """
+adj_positions AS (
+  SELECT claim_id, item, _ingest_ts, _source_file,
+         unnest(range(CAST(greatest(coalesce(json_array_length(item, '$.adjudication'), 0), 1) AS BIGINT))) AS j
+  FROM items
+),
+adjudications AS (
+  SELECT claim_id,
+         try_cast(item ->> '$.sequence' AS BIGINT) AS line_number,
+         json_extract(item, '$.adjudication[' || j || ']') AS a,
+         _ingest_ts, _source_file
+  FROM adj_positions
+),
+adjudication_rows AS (
+  SELECT sha256(concat_ws('||', claim_id, CAST(line_number AS VARCHAR),
+                          coalesce(a ->> '$.category.coding[0].code', ''))) AS adjudication_id,
+         claim_id, line_number,
+         a ->> '$.category.coding[0].code' AS adjudication_category_code,
+         a ->> '$.category.coding[0].display' AS adjudication_category,
+         try_cast(trim(a ->> '$.amount.value') AS DOUBLE) AS adjudication_amount,
+         a ->> '$.amount.currency' AS currency,
+         _ingest_ts, 'SOURCE_FHIR_R4' AS _record_source, _source_file
+  FROM adjudications
+),
+transactions AS (
+  SELECT sha256(concat_ws('||', coalesce(adjudication_id, ''), coalesce(claim_id, ''),
+                          coalesce(CAST(line_number AS VARCHAR), ''))) AS transaction_id,
+         adjudication_id, claim_id, line_number, 'CLAIM_ADJUDICATION' AS transaction_type,
+         adjudication_category_code, adjudication_category,
+         adjudication_amount AS transaction_amount, currency AS transaction_currency,
+         _ingest_ts, _record_source, _source_file
+  FROM adjudication_rows
+)
+"""
+
+
+def _with_adjudications(select: str) -> str:
+    return f"WITH {CLAIM_CHAIN_CTES_SQL}, {ADJUDICATION_CTES_SQL} {select}"
+
+
+CLAIM_ADJUDICATIONS_SQL = _with_adjudications("SELECT * FROM adjudication_rows")
+
+FACT_CLAIM_TRANSACTION_SQL = _with_adjudications("SELECT * FROM transactions")
+
+KEY_COLLISION_AUDIT_SQL = _with_adjudications(
+    """SELECT table_name, key_value, min(claim_id) AS claim_id, count(*) AS occurrences
+  FROM (
+    SELECT 'claim_lines' AS table_name,
+           sha256(concat_ws('||', claim_id, CAST(line_number AS VARCHAR))) AS key_value, claim_id
+    FROM lines
+    UNION ALL SELECT 'claim_adjudications', adjudication_id, claim_id FROM adjudication_rows
+    UNION ALL SELECT 'fact_claim_transaction', transaction_id, claim_id FROM transactions
+  )
+  GROUP BY table_name, key_value HAVING count(*) > 1"""
+)
+
+FEATURE_SAMPLE_SQL = _with(
+    "SELECT * FROM mart ORDER BY claim_created_ts ASC NULLS FIRST, claim_id ASC NULLS FIRST LIMIT 100"
+)
+
+PATIENT_PRIOR_CLAIM_FEATURES_SQL = _with(
+    """priors AS (
+  SELECT claim_id, claim_created_ts, claim_total_amount,
+         count(*) OVER w AS n,
+         CAST(sum(CAST(claim_total_amount AS DECIMAL(38,4))) OVER w AS DOUBLE) AS s,
+         count(claim_total_amount) OVER w AS nn,
+         max(claim_total_amount) OVER w AS mx,
+         max(claim_created_ts) OVER w AS last_ts
+  FROM fact
+  WHERE patient_id IS NOT NULL AND trim(patient_id) <> '' AND claim_created_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY patient_id ORDER BY epoch_us(claim_created_ts)
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT claim_id, CAST(n AS BIGINT) AS prior_claim_count,
+       CASE WHEN nn > 0 THEN s / nn END AS prior_avg_amount,
+       mx AS prior_max_amount,
+       CAST(date_diff('day', CAST(last_ts AS DATE), CAST(claim_created_ts AS DATE)) AS BIGINT) AS days_since_prior,
+       CASE WHEN nn > 0 AND s / nn <> 0 THEN claim_total_amount / (s / nn) END AS amount_to_prior_avg
+FROM priors
+UNION ALL
+SELECT claim_id, 0, NULL, NULL, NULL, NULL FROM fact
+WHERE patient_id IS NULL OR trim(patient_id) = '' OR claim_created_ts IS NULL""".replace(
+        "priors AS (", ", priors AS (", 1
+    )
+)
+
+CLAIM_REVISION_HISTORY_SQL = _with(
+    """SELECT claim_id, CAST(version AS INTEGER) AS version, _ingest_ts, _source_file, _entry_index,
+       claim_status, claim_total_amount,
+       lag(claim_status) OVER v AS previous_status,
+       lag(claim_total_amount) OVER v AS previous_amount,
+       version = dup_count AS is_winner
+FROM (
+  SELECT claim_id, _ingest_ts, _source_file, _entry_index, dup_count,
+         claim_payload ->> '$.status' AS claim_status,
+         try_cast(trim(claim_payload ->> '$.total.value') AS DOUBLE) AS claim_total_amount,
+         row_number() OVER (PARTITION BY claim_id ORDER BY _ingest_ts, _source_file, _entry_index) AS version
+  FROM ranked WHERE dup_count > 1
+)
+WINDOW v AS (PARTITION BY claim_id ORDER BY version)"""
+)
+
+CLAIM_REFERENCE_INTEGRITY_SQL = _with(
+    """ids AS (
+  SELECT resource ->> '$.resourceType' AS kind, resource ->> '$.id' AS id
+  FROM entries WHERE resource ->> '$.id' IS NOT NULL
+)
+SELECT f.claim_id,
+       CASE WHEN f.patient_id IS NULL THEN 'missing'
+            WHEN EXISTS (SELECT 1 FROM ids WHERE kind = 'Patient' AND id = f.patient_id) THEN 'found'
+            ELSE 'unknown' END AS patient_status,
+       CASE WHEN f.provider_id IS NULL THEN 'missing'
+            WHEN EXISTS (SELECT 1 FROM ids WHERE kind = 'Practitioner' AND id = f.provider_id) THEN 'practitioner'
+            WHEN EXISTS (SELECT 1 FROM ids WHERE kind = 'Organization' AND id = f.provider_id) THEN 'organization'
+            ELSE 'unknown' END AS provider_status
+FROM fact f""".replace("ids AS (", ", ids AS (", 1)
+)
+
+# Procedures: typed rows with their key, and the earliest copy per key.
+PROCEDURE_CTES_SQL = """
+typed_procedures AS (
+  SELECT source_file, PATIENT, ENCOUNTER, CODE, DESCRIPTION, REASONCODE, REASONDESCRIPTION,
+         DATE, BASE_COST,
+         CAST(timezone('UTC', try_cast(trim(DATE) AS TIMESTAMPTZ)) AS TIMESTAMP) AS procedure_date,
+         CASE WHEN regexp_matches(trim(BASE_COST), '^-?[0-9]+(\\.[0-9]+)?$')
+              THEN CAST(trim(BASE_COST) AS DOUBLE) END AS cost_value,
+         PATIENT IS NULL OR trim(PATIENT) = '' AS missing_patient,
+         ENCOUNTER IS NULL OR trim(ENCOUNTER) = '' AS missing_encounter
+  FROM procedure_rows
+),
+keyed_procedures AS (
+  SELECT *, sha256(concat_ws('||', coalesce(PATIENT, ''), coalesce(ENCOUNTER, ''),
+                             coalesce(strftime(procedure_date, '%Y-%m-%d %H:%M:%S'), ''),
+                             coalesce(CODE, ''), coalesce(DESCRIPTION, ''))) AS procedure_id
+  FROM typed_procedures
+),
+conformed_procedures AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY procedure_id
+                                 ORDER BY source_file, cost_value NULLS LAST,
+                                          REASONCODE NULLS LAST, REASONDESCRIPTION NULLS LAST) AS rn
+    FROM keyed_procedures
+  ) WHERE rn = 1
+)
+"""
+
+PROCEDURE_COST_SUMMARY_SQL = f"""WITH {PROCEDURE_CTES_SQL}
+SELECT CODE AS procedure_code, count(*) AS procedures,
+       count(DISTINCT CASE WHEN NOT missing_patient THEN PATIENT END) AS patients,
+       CAST(sum(CAST(cost_value AS DECIMAL(38,4))) AS DOUBLE) AS total_cost,
+       CAST(sum(CAST(cost_value AS DECIMAL(38,4))) AS DOUBLE) / count(cost_value) AS avg_cost,
+       min(cost_value) AS min_cost, max(cost_value) AS max_cost
+FROM conformed_procedures GROUP BY CODE"""
+
+PROCEDURE_DATA_QUALITY_SQL = f"""WITH {PROCEDURE_CTES_SQL}
+SELECT source_file, count(*) AS raw_rows, count(DISTINCT procedure_id) AS distinct_keys,
+       CAST(count_if(missing_patient) AS BIGINT) AS missing_patient,
+       CAST(count_if(missing_encounter) AS BIGINT) AS missing_encounter,
+       CAST(count_if(procedure_date IS NULL) AS BIGINT) AS bad_date,
+       CAST(count_if(NOT coalesce(regexp_matches(trim(BASE_COST), '^-?[0-9]+(\\.[0-9]+)?$'), false)) AS BIGINT) AS bad_cost,
+       CAST(count_if(cost_value < 0) AS BIGINT) AS negative_cost
+FROM keyed_procedures GROUP BY source_file"""
+
+BRONZE_CCDA_SQL = """
+WITH docs AS (
+  SELECT file_path, landed_ts,
+         string_split_regex(regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') AS parts
+  FROM ccda_documents WHERE content <> ''
+),
+positions AS (
+  SELECT file_path, landed_ts, parts, unnest(range(CAST(len(parts) AS BIGINT))) AS i FROM docs
+)
+SELECT parts[i + 1] AS value, CAST(i + 1 AS BIGINT) AS line_number, landed_ts AS _ingest_ts,
+       'SOURCE_CCDA' AS _record_source, file_path AS _source_file
+FROM positions
+"""
+
+LANDING_INVENTORY_SQL = """
+SELECT path, CAST(max(size) AS BIGINT) AS size, max(modified) AS modified FROM (
+  SELECT file_path AS path, strlen(content) AS size, landed_ts AS modified FROM bundle_files
+  UNION ALL SELECT file_path, strlen(content), landed_ts FROM ccda_documents
+  UNION ALL SELECT archive_path, octet_length(content), fetched_ts FROM landing_archives
+) GROUP BY path
+"""

@@ -35,6 +35,17 @@ CASES = [
     ("dim_claim_type", sql.DIM_CLAIM_TYPE_SQL, None),
     ("review_label_coverage", sql.REVIEW_LABEL_COVERAGE_SQL, None),
     ("corrupt_bundle_report", sql.CORRUPT_BUNDLE_REPORT_SQL, None),
+    ("claim_adjudications", sql.CLAIM_ADJUDICATIONS_SQL, None),
+    ("fact_claim_transaction", sql.FACT_CLAIM_TRANSACTION_SQL, None),
+    ("key_collision_audit", sql.KEY_COLLISION_AUDIT_SQL, None),
+    ("feature_sample", sql.FEATURE_SAMPLE_SQL, None),
+    ("patient_prior_claim_features", sql.PATIENT_PRIOR_CLAIM_FEATURES_SQL, None),
+    ("claim_revision_history", sql.CLAIM_REVISION_HISTORY_SQL, None),
+    ("claim_reference_integrity", sql.CLAIM_REFERENCE_INTEGRITY_SQL, None),
+    ("procedure_cost_summary", sql.PROCEDURE_COST_SUMMARY_SQL, None),
+    ("procedure_data_quality", sql.PROCEDURE_DATA_QUALITY_SQL, None),
+    ("bronze_ccda", sql.BRONZE_CCDA_SQL, None),
+    ("landing_inventory", sql.LANDING_INVENTORY_SQL, None),
 ]
 
 
