@@ -489,3 +489,14 @@ SELECT path, CAST(max(size) AS BIGINT) AS size, max(modified) AS modified FROM (
   UNION ALL SELECT archive_path, octet_length(content), fetched_ts FROM landing_archives
 ) GROUP BY path
 """
+
+CLAIM_EXTRACT_SQL = _with(
+    "SELECT 'Claim' AS resource_type, claim_id, CAST(claim_payload AS VARCHAR) AS claim_payload, "
+    "_entry_index, _ingest_ts, 'SOURCE_FHIR_R4' AS _record_source, _source_file FROM claims"
+)
+
+RESOURCE_SPLIT_SQL = _with(
+    "SELECT file_path AS _source_file, entry_index AS _entry_index, landed_ts AS _ingest_ts, "
+    "resource ->> '$.resourceType' AS resource_type, resource ->> '$.id' AS resource_id, "
+    "CAST(resource AS VARCHAR) AS resource, 'SOURCE_FHIR_R4' AS _record_source FROM entries"
+)

@@ -46,6 +46,8 @@ CASES = [
     ("procedure_data_quality", sql.PROCEDURE_DATA_QUALITY_SQL, None),
     ("bronze_ccda", sql.BRONZE_CCDA_SQL, None),
     ("landing_inventory", sql.LANDING_INVENTORY_SQL, None),
+    ("claim_extract", sql.CLAIM_EXTRACT_SQL, None),
+    ("resource_split", sql.RESOURCE_SPLIT_SQL, None),
 ]
 
 
