@@ -500,3 +500,68 @@ RESOURCE_SPLIT_SQL = _with(
     "resource ->> '$.resourceType' AS resource_type, resource ->> '$.id' AS resource_id, "
     "CAST(resource AS VARCHAR) AS resource, 'SOURCE_FHIR_R4' AS _record_source FROM entries"
 )
+
+# Conformed entities: per resource type and id, the copy from the latest
+# delivered entry (latest ingest time, then greatest file, then position).
+ENTITY_CTES_SQL = """
+typed_entries AS (
+  SELECT file_path AS _source_file, landed_ts AS _ingest_ts, entry_index AS _entry_index,
+         resource ->> '$.resourceType' AS kind, resource ->> '$.id' AS id, resource
+  FROM entries WHERE resource ->> '$.id' IS NOT NULL
+),
+entity_copies AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind, id
+                                 ORDER BY _ingest_ts DESC, _source_file DESC, _entry_index DESC) AS rn
+    FROM typed_entries
+  ) WHERE rn = 1
+)
+"""
+
+
+def _with_entities(select: str) -> str:
+    return f"WITH {CLAIM_CHAIN_CTES_SQL}, {ENTITY_CTES_SQL} {select}"
+
+
+_LINEAGE_SQL = "_ingest_ts, 'SOURCE_FHIR_R4' AS _record_source, _source_file"
+
+PATIENT_CONFORM_SQL = _with_entities(
+    "SELECT id AS patient_id, resource ->> '$.gender' AS gender, "
+    "CASE WHEN regexp_matches(resource ->> '$.birthDate', '^[0-9]{4}$') "
+    "THEN make_date(CAST(resource ->> '$.birthDate' AS INTEGER), 1, 1) "
+    "ELSE try_cast(substr(resource ->> '$.birthDate', 1, 10) AS DATE) END AS birth_date, "
+    "resource ->> '$.name' AS patient_name, resource ->> '$.address' AS address_json, "
+    f"{_LINEAGE_SQL} FROM entity_copies WHERE kind = 'Patient'"
+)
+
+PROVIDER_CONFORM_SQL = _with_entities(
+    "SELECT id AS provider_id, resource ->> '$.name' AS provider_name, "
+    f"resource ->> '$.gender' AS gender, {_LINEAGE_SQL} FROM entity_copies WHERE kind = 'Practitioner'"
+)
+
+ORGANIZATION_CONFORM_SQL = _with_entities(
+    "SELECT id AS organization_id, resource ->> '$.name' AS organization_name, "
+    f"resource ->> '$.address' AS address_json, {_LINEAGE_SQL} "
+    "FROM entity_copies WHERE kind = 'Organization'"
+)
+
+ENCOUNTER_CONFORM_SQL = _with_entities(
+    "SELECT id AS encounter_id, resource ->> '$.status' AS encounter_status, "
+    "resource ->> '$.type' AS encounter_type, "
+    "resource ->> '$.subject.reference' AS patient_reference, "
+    "resource ->> '$.serviceProvider.reference' AS organization_reference, "
+    "CAST(timezone('UTC', try_cast(trim(resource ->> '$.period.start') AS TIMESTAMPTZ)) AS TIMESTAMP) "
+    "AS encounter_start_ts, "
+    "CAST(timezone('UTC', try_cast(trim(resource ->> '$.period.end') AS TIMESTAMPTZ)) AS TIMESTAMP) "
+    f"AS encounter_end_ts, {_LINEAGE_SQL} FROM entity_copies WHERE kind = 'Encounter'"
+)
+
+
+def _keyed(statement: str, id_col: str, key_col: str) -> str:
+    return f"SELECT sha256({id_col}) AS {key_col}, * FROM ({statement})"
+
+
+DIM_PATIENT_SQL = _keyed(PATIENT_CONFORM_SQL, "patient_id", "patient_key")
+DIM_PROVIDER_SQL = _keyed(PROVIDER_CONFORM_SQL, "provider_id", "provider_key")
+DIM_ORGANIZATION_SQL = _keyed(ORGANIZATION_CONFORM_SQL, "organization_id", "organization_key")
+DIM_ENCOUNTER_SQL = _keyed(ENCOUNTER_CONFORM_SQL, "encounter_id", "encounter_key")

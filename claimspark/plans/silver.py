@@ -142,7 +142,6 @@ def patient_conform(split: DataFrame, run_ts=None) -> DataFrame:
         F.col("r.name").alias("patient_name"),
         F.col("r.address").alias("address_json"),
         *LINEAGE,
-        _run_ts(run_ts).alias("_silver_created_ts"),
     )
 
 
@@ -153,7 +152,6 @@ def provider_conform(split: DataFrame, run_ts=None) -> DataFrame:
         F.col("r.name").alias("provider_name"),
         F.col("r.gender").alias("gender"),
         *LINEAGE,
-        _run_ts(run_ts).alias("_silver_created_ts"),
     )
 
 
@@ -164,7 +162,6 @@ def organization_conform(split: DataFrame, run_ts=None) -> DataFrame:
         F.col("r.name").alias("organization_name"),
         F.col("r.address").alias("address_json"),
         *LINEAGE,
-        _run_ts(run_ts).alias("_silver_created_ts"),
     )
 
 
@@ -179,7 +176,6 @@ def encounter_conform(split: DataFrame, run_ts=None) -> DataFrame:
         parse_instant(F.col("r.period.start")).alias("encounter_start_ts"),
         parse_instant(F.col("r.period.end")).alias("encounter_end_ts"),
         *LINEAGE,
-        _run_ts(run_ts).alias("_silver_created_ts"),
     )
 
 

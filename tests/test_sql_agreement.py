@@ -48,6 +48,15 @@ CASES = [
     ("landing_inventory", sql.LANDING_INVENTORY_SQL, None),
     ("claim_extract", sql.CLAIM_EXTRACT_SQL, None),
     ("resource_split", sql.RESOURCE_SPLIT_SQL, None),
+    ("patient_conform", sql.PATIENT_CONFORM_SQL, None),
+    ("provider_conform", sql.PROVIDER_CONFORM_SQL, None),
+    ("organization_conform", sql.ORGANIZATION_CONFORM_SQL, None),
+    ("encounter_conform", sql.ENCOUNTER_CONFORM_SQL, None),
+    ("fact_encounter", sql.ENCOUNTER_CONFORM_SQL, None),
+    ("dim_patient", sql.DIM_PATIENT_SQL, None),
+    ("dim_provider", sql.DIM_PROVIDER_SQL, None),
+    ("dim_organization", sql.DIM_ORGANIZATION_SQL, None),
+    ("dim_encounter", sql.DIM_ENCOUNTER_SQL, None),
 ]
 
 
