@@ -124,19 +124,19 @@ class Lakehouse:
 
     @cached_property
     def patient_conform(self) -> DataFrame:
-        return silver.patient_conform(self.resource_split, self.run_ts)
+        return silver.patient_conform(self.resource_split)
 
     @cached_property
     def provider_conform(self) -> DataFrame:
-        return silver.provider_conform(self.resource_split, self.run_ts)
+        return silver.provider_conform(self.resource_split)
 
     @cached_property
     def organization_conform(self) -> DataFrame:
-        return silver.organization_conform(self.resource_split, self.run_ts)
+        return silver.organization_conform(self.resource_split)
 
     @cached_property
     def encounter_conform(self) -> DataFrame:
-        return silver.encounter_conform(self.resource_split, self.run_ts)
+        return silver.encounter_conform(self.resource_split)
 
     @cached_property
     def deduplicated_claims(self) -> DataFrame:

@@ -130,13 +130,13 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None) -> Dat
     put("silver", "silver_claim_duplicates", "Rows of claim ids delivered more than once.",
         lambda: silver.claim_duplicates(passing, run_ts))
     patients = put("silver", "silver_patient_fhir_r4", "Conformed patients, one row per id.",
-                   lambda: silver.patient_conform(split, run_ts))
+                   lambda: silver.patient_conform(split))
     providers = put("silver", "silver_provider_fhir_r4", "Conformed practitioners, one row per id.",
-                    lambda: silver.provider_conform(split, run_ts))
+                    lambda: silver.provider_conform(split))
     organizations = put("silver", "silver_organization_fhir_r4", "Conformed organizations, one row per id.",
-                        lambda: silver.organization_conform(split, run_ts))
+                        lambda: silver.organization_conform(split))
     encounters = put("silver", "silver_encounter_fhir_r4", "Conformed encounters, one row per id.",
-                     lambda: silver.encounter_conform(split, run_ts))
+                     lambda: silver.encounter_conform(split))
     lines = put("silver", "silver_claim_line_fhir_r4", "Claim lines, one row per item.",
                 lambda: silver.claim_lines(dedup))
     adjudications = put("silver", "silver_claim_adjudication_fhir_r4",

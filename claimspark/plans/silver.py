@@ -133,7 +133,7 @@ def _entities(split: DataFrame, resource_type: str, schema: str) -> DataFrame:
     )
 
 
-def patient_conform(split: DataFrame, run_ts=None) -> DataFrame:
+def patient_conform(split: DataFrame) -> DataFrame:
     p = _entities(split, "Patient", schemas.PATIENT)
     return p.select(
         F.col("id").alias("patient_id"),
@@ -145,7 +145,7 @@ def patient_conform(split: DataFrame, run_ts=None) -> DataFrame:
     )
 
 
-def provider_conform(split: DataFrame, run_ts=None) -> DataFrame:
+def provider_conform(split: DataFrame) -> DataFrame:
     p = _entities(split, "Practitioner", schemas.PRACTITIONER)
     return p.select(
         F.col("id").alias("provider_id"),
@@ -155,7 +155,7 @@ def provider_conform(split: DataFrame, run_ts=None) -> DataFrame:
     )
 
 
-def organization_conform(split: DataFrame, run_ts=None) -> DataFrame:
+def organization_conform(split: DataFrame) -> DataFrame:
     o = _entities(split, "Organization", schemas.ORGANIZATION)
     return o.select(
         F.col("id").alias("organization_id"),
@@ -165,7 +165,7 @@ def organization_conform(split: DataFrame, run_ts=None) -> DataFrame:
     )
 
 
-def encounter_conform(split: DataFrame, run_ts=None) -> DataFrame:
+def encounter_conform(split: DataFrame) -> DataFrame:
     e = _entities(split, "Encounter", schemas.ENCOUNTER)
     return e.select(
         F.col("id").alias("encounter_id"),
