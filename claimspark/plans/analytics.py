@@ -17,6 +17,7 @@ from claimspark.functions import (
 )
 from claimspark.functions.amounts import MONEY_DECIMAL
 from claimspark.operators.graph import bipartite_components, component_summary
+from claimspark.operators.sequence import number_within_key
 
 # Log2 of the HLL sketch size used for distinct-count estimates: 2^14 buckets
 # give a relative standard error of about 0.8%, and small sets are counted
@@ -250,34 +251,35 @@ def source_file_yield(
 
 def claim_revision_history(duplicates: DataFrame, passing: DataFrame) -> DataFrame:
     """Every delivered version of re-sent claims, oldest first, with the change
-    in status and amount from the previous version."""
-    payloads = passing.select(
-        "_source_file", "_entry_index", "claim_payload"
-    )
+    in status and amount from the previous version.
+
+    Versions are numbered over range-partitioned segments of each claim id,
+    so a claim id with a very large share of the rows never lands in one task.
+    """
+    payloads = passing.select("_source_file", "_entry_index", "claim_payload")
     rows = duplicates.join(payloads, ["_source_file", "_entry_index"], "inner")
     parsed = rows.select(
         "claim_id",
         "_ingest_ts",
         "_source_file",
         "_entry_index",
-        F.from_json(
-            "claim_payload", "status STRING, total STRUCT<value: STRING>"
-        ).alias("c"),
-    )
-    oldest_first = Window.partitionBy("claim_id").orderBy(
-        F.col("_ingest_ts").asc_nulls_first(),
-        F.col("_source_file").asc_nulls_first(),
-        F.col("_entry_index").asc_nulls_first(),
-    )
-    versions = parsed.select(
+        "_duplicate_count",
+        F.from_json("claim_payload", "status STRING, total STRUCT<value: STRING>").alias("c"),
+    ).select(
         "claim_id",
-        F.row_number().over(oldest_first).cast("int").alias("version"),
         "_ingest_ts",
         "_source_file",
         "_entry_index",
+        "_duplicate_count",
         F.col("c.status").alias("claim_status"),
         to_amount(F.col("c.total.value")).alias("claim_total_amount"),
-        F.count(F.lit(1)).over(Window.partitionBy("claim_id")).alias("_versions"),
+    )
+    versions = number_within_key(
+        parsed,
+        "claim_id",
+        ["_ingest_ts", "_source_file", "_entry_index"],
+        ["claim_status", "claim_total_amount"],
+        position="version",
     )
     return versions.select(
         "claim_id",
@@ -287,9 +289,9 @@ def claim_revision_history(duplicates: DataFrame, passing: DataFrame) -> DataFra
         "_entry_index",
         "claim_status",
         "claim_total_amount",
-        F.lag("claim_status").over(oldest_first).alias("previous_status"),
-        F.lag("claim_total_amount").over(oldest_first).alias("previous_amount"),
-        (F.col("version") == F.col("_versions")).alias("is_winner"),
+        F.col("previous_claim_status").alias("previous_status"),
+        F.col("previous_claim_total_amount").alias("previous_amount"),
+        (F.col("version") == F.col("_duplicate_count")).alias("is_winner"),
     )
 
 
