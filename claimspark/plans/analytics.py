@@ -17,6 +17,7 @@ from claimspark.functions import (
 )
 from claimspark.functions.amounts import MONEY_DECIMAL
 from claimspark.operators.graph import bipartite_components, component_summary
+from claimspark.operators.joins import left_join_spread_nulls
 from claimspark.operators.sequence import number_within_key
 
 # Log2 of the HLL sketch size used for distinct-count estimates: 2^14 buckets
@@ -197,12 +198,10 @@ def claim_reference_integrity(
     o = organizations.select(
         F.col("organization_id").alias("provider_id"), F.lit(True).alias("_organization")
     )
-    joined = (
-        facts.select("claim_id", "patient_id", "provider_id")
-        .join(p, "patient_id", "left")
-        .join(pr, "provider_id", "left")
-        .join(o, "provider_id", "left")
-    )
+    claims = facts.select("claim_id", "patient_id", "provider_id")
+    with_patients = left_join_spread_nulls(claims, p, "patient_id", "claim_id")
+    with_practitioners = left_join_spread_nulls(with_patients, pr, "provider_id", "claim_id")
+    joined = left_join_spread_nulls(with_practitioners, o, "provider_id", "claim_id")
     return joined.select(
         "claim_id",
         F.when(F.col("patient_id").isNull(), "missing")

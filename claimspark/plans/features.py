@@ -9,7 +9,8 @@ point-in-time statistics.
 Joins are left equi-joins without forced broadcast: the statistics grow with
 the data, so the planner chooses the strategy from measured sizes, and
 adaptive execution splits a provider or patient key that holds a large share
-of the claims.
+of the claims.  Claims without a patient or provider id are
+spread over all partitions instead of piling into one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions import exact_avg, exact_sum, is_blank
+from claimspark.operators.joins import left_join_spread_nulls
 
 HIGH_AMOUNT_THRESHOLD = 1000.0
 
@@ -153,7 +155,8 @@ def claim_derived_measures(facts: DataFrame, lstats: DataFrame) -> DataFrame:
 
 
 def claim_peer_ratios(facts: DataFrame, pstats: DataFrame, prstats: DataFrame) -> DataFrame:
-    joined = facts.join(pstats, "patient_id", "left").join(prstats, "provider_id", "left")
+    with_patients = left_join_spread_nulls(facts, pstats, "patient_id", "claim_id")
+    joined = left_join_spread_nulls(with_patients, prstats, "provider_id", "claim_id")
     return joined.select("claim_id", *_ratio_columns())
 
 
@@ -194,11 +197,9 @@ def assemble_mart(
         "_ingest_ts",
         "_record_source",
     )
-    joined = (
-        base.join(lstats, "claim_id", "left")
-        .join(pstats, "patient_id", "left")
-        .join(prstats, "provider_id", "left")
-    )
+    with_lines = base.join(lstats, "claim_id", "left")
+    with_patients = left_join_spread_nulls(with_lines, pstats, "patient_id", "claim_id")
+    joined = left_join_spread_nulls(with_patients, prstats, "provider_id", "claim_id")
     out = joined.select(
         "*", *_derived_columns(), *_ratio_columns(), *_flag_columns(threshold)
     )
