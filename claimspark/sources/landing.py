@@ -25,24 +25,34 @@ MEMBER_SCHEMA = (
 )
 
 
+_MEMBER_COLUMNS = ["family", "archive_path", "member", "size", "content", "fetched_ts", "error"]
+
+# Rows per output chunk of the Python tasks, so memory holds one chunk at a time.
+CHUNK_ROWS = 256
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for family, path, fetched, content in zip(
             batch["family"], batch["archive_path"], batch["fetched_ts"], batch["content"]
         ):
             try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    members = [(i.filename, zf.read(i)) for i in zf.infolist() if not i.is_dir()]
+                zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
+                infos = [i for i in zf.infolist() if not i.is_dir()]
             except Exception as exc:  # a damaged archive is reported, not fatal
-                out.append((family, path, None, None, None, fetched, f"{type(exc).__name__}: {exc}"))
+                error = f"{type(exc).__name__}: {exc}"
+                yield pd.DataFrame([(family, path, None, None, None, fetched, error)], columns=_MEMBER_COLUMNS)
                 continue
-            for name, data in members:
-                out.append((family, path, name, len(data), data, fetched, None))
-        yield pd.DataFrame(
-            out,
-            columns=["family", "archive_path", "member", "size", "content", "fetched_ts", "error"],
-        )
+            with zf:
+                chunk = []
+                for info in infos:
+                    data = zf.read(info)
+                    chunk.append((family, path, info.filename, len(data), data, fetched, None))
+                    if len(chunk) >= CHUNK_ROWS:
+                        yield pd.DataFrame(chunk, columns=_MEMBER_COLUMNS)
+                        chunk = []
+                if chunk:
+                    yield pd.DataFrame(chunk, columns=_MEMBER_COLUMNS)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -153,21 +163,25 @@ def bronze_csv_member(expanded: DataFrame, member: str, columns: list[str] | Non
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, fetched, content in zip(
                 batch["archive_path"], batch["fetched_ts"], batch["content"]
             ):
                 reader = csv.reader(io.StringIO(_decode(content), newline=""))
                 header = next(reader, [])
+                chunk = []
                 for record in reader:
                     if not record:
                         continue
                     values = dict(zip(header, record))
-                    out.append(
+                    chunk.append(
                         [values.get(c) or None for c in names]
                         + [fetched, CSV_SOURCE, f"{path}/{member}"]
                     )
-            yield pd.DataFrame(out, columns=out_cols)
+                    if len(chunk) >= 10 * CHUNK_ROWS:
+                        yield pd.DataFrame(chunk, columns=out_cols)
+                        chunk = []
+                if chunk:
+                    yield pd.DataFrame(chunk, columns=out_cols)
 
     rows = expanded.filter(F.col("error").isNull() & (F.col("member") == F.lit(member))).select(
         "archive_path", F.col("fetched_ts"), "content"
