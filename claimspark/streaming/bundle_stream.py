@@ -97,8 +97,7 @@ class BundleStream:
 
     def _update_daily(self, epoch_id: int) -> None:
         store = self.claims
-        layers = store._layers()
-        changed = layers.filter(F.col("layer") == F.lit(epoch_id))
+        changed = store.changed(epoch_id)
         replaced = store.current(before=epoch_id).join(
             changed.select("claim_id"), "claim_id", "left_semi"
         )

@@ -82,32 +82,117 @@ class LayeredLog:
         fs.create(marker, True).close()
 
 
+class LayeredTable:
+    """A keyed table stored as layers, read as the latest layer's row per key.
+
+    Layers live in ``<path>/layers/layer=<n>``.  Every ``compact_every``
+    layers the current state is written once more as a snapshot in
+    ``<path>/snapshots/snapshot=<n>``; reads then take the newest snapshot
+    below the requested layer plus the few layers after it, so the cost of a
+    read does not grow with the number of merged batches.  Snapshots and
+    layers are only ever added, never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str | None = None,
+                 compact_every: int = 16, unique_keys: bool = False):
+        """``unique_keys`` declares that a key is written by one layer only
+        (insert-only tables), so reads need no latest-per-key aggregation."""
+        self.spark = spark
+        self.key = key
+        self.unique_keys = unique_keys
+        self.schema = schema
+        self.compact_every = compact_every
+        self.layers_path = os.path.join(path, "layers")
+        self.snapshots_path = os.path.join(path, "snapshots")
+
+    def _numbers(self, path: str, prefix: str) -> list[int]:
+        fs, hpath = _fs_path(self.spark, path)
+        if not fs.exists(hpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+    def layers(self) -> list[int]:
+        return self._numbers(self.layers_path, "layer")
+
+    def _read(self, path: str) -> DataFrame:
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
+
+    def layer(self, n: int) -> DataFrame:
+        """The rows written by layer ``n``."""
+        rows = self._read(os.path.join(self.layers_path, f"layer={int(n)}"))
+        return rows.withColumn("layer", F.lit(int(n)).cast("bigint"))
+
+    def write(self, df: DataFrame, layer: int) -> None:
+        write_layer(df, self.layers_path, layer)
+        snaps = self._numbers(self.snapshots_path, "snapshot")
+        newer = [n for n in self.layers() if not snaps or n > snaps[-1]]
+        if len(newer) >= self.compact_every:
+            self.compact(layer)
+
+    def compact(self, upto: int) -> None:
+        """Store the state as of layer ``upto`` (inclusive) as a snapshot."""
+        state = self.current(before=upto + 1)
+        if state is not None:
+            state.write.mode("overwrite").parquet(
+                os.path.join(self.snapshots_path, f"snapshot={int(upto)}")
+            )
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """One row per key from the latest layer below ``before`` (all layers by default)."""
+        snaps = [n for n in self._numbers(self.snapshots_path, "snapshot")
+                 if before is None or n < before]
+        base = snaps[-1] if snaps else None
+        wanted = [n for n in self.layers()
+                  if (base is None or n > base) and (before is None or n < before)]
+        parts = []
+        if base is not None:
+            snap = self.spark.read.parquet(os.path.join(self.snapshots_path, f"snapshot={base}"))
+            parts.append(snap.withColumn("layer", F.col("layer").cast("bigint")))
+        if wanted:
+            rows = self._read(self.layers_path)
+            if self.schema is None:
+                rows = rows.withColumn("layer", F.col("layer").cast("bigint"))
+            rows = rows.filter(F.col("layer").isin(wanted))
+            parts.append(rows)
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        if self.unique_keys:
+            return rows
+        cols = [c for c in rows.columns if c not in (self.key, "layer")]
+        latest = rows.groupBy(self.key).agg(
+            F.max_by(F.struct(*cols, "layer"), F.col("layer")).alias("s")
+        )
+        return latest.select(self.key, *[F.col(f"s.{c}").alias(c) for c in cols + ["layer"]])
+
+
 class ClaimStore:
     """The deduplicated claim table, merged one batch at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.layers_path = os.path.join(root, "claims")
+        self.claims = LayeredTable(spark, os.path.join(root, "claims"), "claim_id", _STATE_SCHEMA)
         self.quarantine_path = os.path.join(root, "quarantine")
         self.log = LayeredLog(spark, os.path.join(root, "merged"))
 
-    def _layers(self) -> DataFrame:
-        if not _exists(self.spark, self.layers_path):
-            return self.spark.createDataFrame([], _STATE_SCHEMA)
-        return self.spark.read.schema(_STATE_SCHEMA).parquet(self.layers_path)
+    def changed(self, layer: int) -> DataFrame:
+        """The claims a batch added or replaced, with their new state."""
+        return self.claims.layer(layer)
 
     def current(self, before: int | None = None) -> DataFrame:
         """One row per claim id: its state from the latest layer that touched it
         (among layers numbered below ``before``, when given)."""
-        layers = self._layers()
-        if before is not None:
-            layers = layers.filter(F.col("layer") < F.lit(before))
-        payload = [c for c in layers.columns if c not in ("claim_id",)]
-        latest = layers.groupBy("claim_id").agg(
-            F.max_by(F.struct(*payload), F.col("layer")).alias("s")
-        )
-        return latest.select("claim_id", *[F.col(f"s.{c}").alias(c) for c in payload])
+        state = self.claims.current(before)
+        if state is None:
+            return self.spark.createDataFrame([], _STATE_SCHEMA)
+        return state
 
     def table(self) -> DataFrame:
         """The current table with the columns of the batch deduplication job."""
@@ -156,7 +241,7 @@ class ClaimStore:
             *[F.col(f"w.{c}").alias(c) for c in payload],
             "_duplicate_count",
         )
-        write_layer(rows, self.layers_path, layer)
+        self.claims.write(rows, layer)
         extracted.unpersist()
         self.log.record(batch)
         return True

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimspark.operators import first_per_key
 from claimspark.plans import silver
 from claimspark.sources import bundles, extracts
-from claimspark.streaming.claim_store import ClaimStore, LayeredLog, _exists, write_layer
+from claimspark.streaming.claim_store import ClaimStore, LayeredLog, LayeredTable
 
 
 def extract_claims(bundle_files: DataFrame) -> DataFrame:
@@ -48,25 +48,23 @@ class ProcedureStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = os.path.join(root, "procedures")
+        self.table = LayeredTable(
+            spark, os.path.join(root, "procedures"), "procedure_id", unique_keys=True
+        )
         self.log = LayeredLog(spark, os.path.join(root, "merged"))
 
     def current(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+        return self.table.current()
 
     def merge(self, source_file: str, layer: int, rows: DataFrame) -> bool:
         if source_file in self.log.done():
             return False
         typed = silver.typed_procedures(extracts.bronze_csv_procedures(rows))
         first = first_per_key(typed, "procedure_id", silver.earliest_procedure_first())
-        current = self.current()
-        if current is not None:
-            seen = current.filter(F.col("layer") < F.lit(layer)).select("procedure_id")
-            first = first.join(seen, "procedure_id", "left_anti")
-        conformed = first.select(*silver.procedure_conform_columns())
-        write_layer(conformed, self.path, layer)
+        seen = self.table.current(before=layer)
+        if seen is not None:
+            first = first.join(seen.select("procedure_id"), "procedure_id", "left_anti")
+        self.table.write(first.select(*silver.procedure_conform_columns()), layer)
         self.log.record(source_file)
         return True
 
@@ -78,4 +76,4 @@ def procedure_upsert_incremental(spark: SparkSession, procedure_rows: DataFrame,
     files = sorted(r.source_file for r in procedure_rows.select("source_file").distinct().collect())
     for layer, name in enumerate(files):
         store.merge(name, layer, procedure_rows.filter(F.col("source_file") == F.lit(name)))
-    return store.current().drop("layer")
+    return store.current().drop("layer").select(*silver.procedure_conform_columns())

@@ -23,34 +23,10 @@ from pyspark.sql import functions as F
 
 from claimspark.functions import is_blank
 from claimspark.plans import features, gold, silver
-from claimspark.streaming.claim_store import ClaimStore, _exists, write_layer
+from claimspark.streaming.claim_store import ClaimStore, LayeredTable
 from claimspark.streaming.incremental import extract_claims
 
 
-class LayeredTable:
-    """A keyed table stored as one layer per batch; the latest layer wins per key."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self.spark = spark
-        self.path = path
-        self.key = key
-
-    def write(self, df: DataFrame, layer: int) -> None:
-        write_layer(df, self.path, layer)
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        if not _exists(self.spark, self.path):
-            return None
-        rows = self.spark.read.parquet(self.path)
-        if before is not None:
-            rows = rows.filter(F.col("layer") < F.lit(before))
-        cols = [c for c in rows.columns if c not in (self.key, "layer")]
-        latest = rows.groupBy(self.key).agg(
-            F.max_by(F.struct(*cols), F.col("layer")).alias("s")
-        )
-        return latest.select(self.key, *[F.col(f"s.{c}").alias(c) for c in cols])
-
-
 class FeatureMartIncremental:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,8 +44,7 @@ class FeatureMartIncremental:
         if not merged:
             return False
         changed = (
-            self.claims._layers()
-            .filter(F.col("layer") == F.lit(layer))
+            self.claims.changed(layer)
             .withColumn("_dedup_status", F.lit(None).cast("string"))
             .withColumn("_dedup_ts", F.lit(None).cast("timestamp"))
         )
@@ -78,7 +53,7 @@ class FeatureMartIncremental:
         self.facts.write(new_facts, layer)
         self.lines.write(features.line_stats(silver.claim_lines(changed)), layer)
 
-        ids = self.spark.read.parquet(self.facts.path).filter(F.col("layer") == F.lit(layer))
+        ids = self.facts.layer(layer)
         moved = ids.select("claim_id", "patient_id", "provider_id")
         if old_facts is not None:
             moved = moved.unionByName(
@@ -90,7 +65,7 @@ class FeatureMartIncremental:
         providers = moved.filter(~is_blank("provider_id")).select("provider_id").distinct()
 
         # Read several times below; kept for the duration of this delivery only.
-        facts_now = self.facts.current().persist()
+        facts_now = self.facts.current().drop("layer").persist()
         patients = patients.persist()
         providers = providers.persist()
         self.patients.write(
@@ -109,9 +84,9 @@ class FeatureMartIncremental:
         base = facts_now.join(target, "claim_id", "left_semi")
         rows = features.assemble_mart(
             base,
-            self.lines.current(),
-            self.patients.current(),
-            self.providers.current(),
+            self.lines.current().drop("layer"),
+            self.patients.current().drop("layer"),
+            self.providers.current().drop("layer"),
         )
         self.mart.write(rows, layer)
         for df in (facts_now, patients, providers):
