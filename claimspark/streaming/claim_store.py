@@ -4,7 +4,8 @@ A merge never rewrites the whole table.  Each merged batch (a weekly
 delivery, or one micro-batch of a stream) appends one *layer*: the rows of
 the claims it changed, each carrying the claim's complete current state (the
 winning version and the running version count).  The current table is the
-row of each claim from its latest layer.  Every merge is recorded in a log;
+row of each claim from its latest layer; periodic snapshots keep reads from
+growing with the number of layers.  Every merge is recorded in a log;
 merging a batch that is already logged does nothing, and a merge interrupted
 before its log entry is simply redone (its layer is overwritten).
 
