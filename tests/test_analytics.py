@@ -3,7 +3,6 @@ checked against brute-force computations over the sf0.01 tables."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections import defaultdict
 
 import pytest
