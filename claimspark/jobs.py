@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspark.plans import Lakehouse, publish
 from claimspark.session import checkpoint_root, new_work_dir, tune
 from claimspark.sources.tables import read_input
-from claimspark.streaming import incremental, mart_incremental
+from claimspark.streaming import bundle_stream, incremental, mart_incremental
 
 
 def _lakehouse(spark: SparkSession, tables_dir: str) -> Lakehouse:
@@ -481,3 +481,11 @@ def feature_mart_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_incremental.feature_mart_incremental(
         spark, read_input(spark, tables_dir, "bundle_files"), new_work_dir(spark, "mart-incremental")
     )
+
+
+def claim_intake_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC creation date: deduplicated claims, their total amount and how
+    many arrived more than 30 days after creation (the batch form of the
+    streaming daily intake, for reconciling the two)."""
+    lh = _lakehouse(spark, tables_dir)
+    return bundle_stream.claim_intake_daily(lh.fact_claim, lh.deduplicated_claims)

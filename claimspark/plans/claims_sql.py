@@ -565,3 +565,11 @@ DIM_PATIENT_SQL = _keyed(PATIENT_CONFORM_SQL, "patient_id", "patient_key")
 DIM_PROVIDER_SQL = _keyed(PROVIDER_CONFORM_SQL, "provider_id", "provider_key")
 DIM_ORGANIZATION_SQL = _keyed(ORGANIZATION_CONFORM_SQL, "organization_id", "organization_key")
 DIM_ENCOUNTER_SQL = _keyed(ENCOUNTER_CONFORM_SQL, "encounter_id", "encounter_key")
+
+CLAIM_INTAKE_DAILY_SQL = _with(
+    "SELECT CAST(f.claim_created_ts AS DATE) AS created_date, count(*) AS claims, "
+    "CAST(sum(CAST(f.claim_total_amount AS DECIMAL(38,4))) AS DOUBLE) AS total_amount, "
+    "CAST(count_if(CAST(timezone('UTC', d._ingest_ts) AS TIMESTAMP) > f.claim_created_ts + INTERVAL 30 DAY) "
+    "AS BIGINT) AS late_claims "
+    "FROM fact f JOIN dedup d ON f.claim_id = d.claim_id GROUP BY 1"
+)

@@ -57,6 +57,7 @@ CASES = [
     ("dim_provider", sql.DIM_PROVIDER_SQL, None),
     ("dim_organization", sql.DIM_ORGANIZATION_SQL, None),
     ("dim_encounter", sql.DIM_ENCOUNTER_SQL, None),
+    ("claim_intake_daily", sql.CLAIM_INTAKE_DAILY_SQL, None),
 ]
 
 
