@@ -106,3 +106,24 @@ def test_procedure_quality_per_file(spark):
     f2 = got["f2.csv"]
     assert (f2.raw_rows, f2.missing_patient, f2.missing_encounter) == (4, 1, 1)
     assert (f2.bad_date, f2.bad_cost, f2.negative_cost) == (1, 2, 1)
+
+
+def test_rerunning_one_family_replaces_only_its_members(spark):
+    import os
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-landing-")
+    # Made-up archives of two families.
+    first = [
+        ("landing/archives/a.zip", "csv", dt.datetime(2021, 1, 1), _zip({"csv/patients.csv": b"Id\n1\n"})),
+        ("landing/archives/c.zip", "ccda", dt.datetime(2021, 1, 1), _zip({"ccda/doc.xml": b"<a/>\n"})),
+    ]
+    landing.write_landing(landing.expand_archives(spark.createDataFrame(first, ARCHIVE_SCHEMA)), root)
+    rerun = [("landing/archives/b.zip", "csv", dt.datetime(2021, 2, 1), _zip({"csv/payers.csv": b"Id\n9\n"}))]
+    landing.write_landing(landing.expand_archives(spark.createDataFrame(rerun, ARCHIVE_SCHEMA)), root)
+    stored = {(r.family, r.archive_path, r.member) for r in spark.read.parquet(root).collect()}
+    assert stored == {
+        ("csv", "landing/archives/b.zip", "csv/payers.csv"),
+        ("ccda", "landing/archives/c.zip", "ccda/doc.xml"),
+    }
+    assert os.path.isdir(os.path.join(root, "_failures"))

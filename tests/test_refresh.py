@@ -41,3 +41,18 @@ def test_refresh_publishes_all_layers_and_is_idempotent(spark, data_root):
     second = {(r.layer, r.table_name): r.row_count for r in publish.refresh(spark, tables_dir, root).collect()}
     assert second == first
     assert _snapshot(spark, first) == before
+
+
+def test_feature_view_follows_the_mart_without_being_recreated(spark):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-view-")
+    publish.ensure_layers(spark, root)
+    first = spark.createDataFrame([("c1", 1.0)], "claim_id string, claim_total_amount double")
+    publish.publish_table(first, "gold", "view_probe_mart", "probe mart")
+    view = publish.publish_feature_view(spark, "gold.view_probe_mart")
+    assert [tuple(r) for r in view.collect()] == [("c1", 1.0)]
+    second = spark.createDataFrame([("c2", 2.0), ("c3", 3.0)], "claim_id string, claim_total_amount double")
+    publish.publish_table(second, "gold", "view_probe_mart", "probe mart")
+    again = spark.table("reporting.ai_claim_features")
+    assert sorted(tuple(r) for r in again.collect()) == [("c2", 2.0), ("c3", 3.0)]
