@@ -104,3 +104,14 @@ def materialize(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def store(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Like :func:`materialize`, but columnar and compressed, and later plans make
+    no assumption about how the rows are partitioned.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
