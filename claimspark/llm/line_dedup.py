@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.seen_filters import seen_filters
 from claimspark.llm.text import Batches, as_batch, numbers, original_id, text_rows
-from claimspark.session import tune
+from claimspark.session import store, tune
 
 SUSPECTS = pa.schema([("id", pa.int64()), ("twin", pa.int32()), ("line", pa.binary())])
 KEPT = pa.schema([("id", pa.int64()), ("text", pa.binary()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
@@ -65,9 +65,10 @@ def drop_repeated_lines(
             )
 
     suspected = rows.mapInArrow(suspects, "id long, twin int, line binary")
-    repeated = suspected.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).filter(F.col("n") >= min_docs)
+    counts = suspected.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    repeated = store(counts.filter(F.col("n") >= min_docs).select("line", "first"), "repeated-lines")
     dropped = (
-        suspected.join(repeated.select("line", "first"), "line")
+        suspected.join(repeated, "line")
         .groupBy("id", "twin")
         .agg(F.collect_set(F.struct("line", (F.lit(keep_first) & (F.col("id") == F.col("first"))).alias("keeps"))).alias("repeated"))
     )
