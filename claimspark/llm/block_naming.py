@@ -13,7 +13,7 @@ first and handed to every task instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.llm.text import NO_ID, UPPER, original_id
@@ -41,16 +41,21 @@ def _common_blocks(blocks: DataFrame, at_most: int, at_least_rows: int) -> DataF
 
 
 def _name_blocks(blocks: DataFrame, common: DataFrame) -> DataFrame:
-    """Replace ``block`` by an integer ``name``; equal blocks meet in one task, sorted, and are numbered there."""
-    dealt = (
+    """Replace ``block`` by an integer ``name``.
+
+    Equal blocks meet in one task, where sorting brings them together; they
+    take the number of the first row among them.
+    """
+    equal = Window.partitionBy("block").orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return store(
         blocks.join(F.broadcast(common), "block", "left")
         # A block that has its name already needs no company: its row goes anywhere.
         .withColumn("block", F.when(F.col("common_name").isNull(), F.col("block")).otherwise(F.xxhash64("id", "part").cast("string").cast("binary")))
         .repartition("block")
-    )
-    names = dealt.select("block").distinct().sortWithinPartitions("block").withColumn("name", F.monotonically_increasing_id())
-    return store(
-        dealt.join(names, "block").withColumn("name", F.coalesce("common_name", "name")).drop("block", "common_name"), "named-blocks"
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("name", F.coalesce("common_name", F.first("row").over(equal)))
+        .drop("block", "common_name", "row"),
+        "named-blocks",
     )
 
 
