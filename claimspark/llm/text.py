@@ -45,13 +45,11 @@ def numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
 
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words in order, and each text's number of words."""
-    hashes: list[int] = []
-    counts = np.empty(len(texts), np.int64)
-    for i, text in enumerate(texts):
+    hashes = [np.zeros(0, np.uint64)]
+    for text in texts:
         words = text.split()
-        counts[i] = len(words)
-        hashes.extend(map(xxhash.xxh3_64_intdigest, words))
-    return np.array(hashes, np.uint64), counts
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+    return np.concatenate(hashes), np.array([len(h) for h in hashes[1:]], np.int64)
 
 
 def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ HEADER, FOOTER = struct.Struct("<II"), struct.Struct("<IBI")
 
 FILES = pa.schema([("path", pa.string()), ("part", pa.int32()), ("docs", pa.int64()), ("tokens", pa.int64())])
 TOKENS = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
+SLICE = 128
 
 
 class TokenFileWriter:
@@ -87,13 +89,19 @@ class WordEncoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
     The tokenizer splits at white space before anything else, so a text's ids
-    are those of its words in a row.
+    are those of its words in a row.  A worker process keeps the words it knows
+    from one task to the next.
     """
 
     def __init__(self, definition: str, id_type: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer, self.id_type, self.known = Tokenizer.from_str(definition), id_type, {}
 
+    @staticmethod
+    @lru_cache(maxsize=1)
+    def of_process(definition: str, id_type: str) -> WordEncoder:
+        return WordEncoder(definition, id_type)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -124,13 +132,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         tokens = 0
         for batch in batches:
             if encoder is None:
-                encoder = WordEncoder(definition.value, id_type)
+                encoder = WordEncoder.of_process(definition.value, id_type)
                 path, stream = create(folder, "tokens", ".zst")
                 file = TokenFileWriter(stream, id_type)
-            texts = batch.column("text").to_pylist()
-            for doc, ids in zip(batch.column("id").to_pylist(), encoder.encode(texts), strict=True):
-                file.add(doc, ids + end)
-                tokens += len(ids + end) // len(end)
+            for first in range(0, batch.num_rows, SLICE):
+                some = batch.slice(first, SLICE)
+                for doc, ids in zip(some.column("id").to_pylist(), encoder.encode(some.column("text").to_pylist()), strict=True):
+                    file.add(doc, ids + end)
+                    tokens += len(ids) // len(end) + 1
         if path:
             file.close()
             part = int(os.path.basename(path).split("-")[1])
