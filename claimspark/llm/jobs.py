@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm import block_naming, line_dedup, simhash, source_mix, substring_dedup, token_files, warc
+from claimspark.llm import block_naming, decontamination, language_id, line_dedup, simhash, source_mix, substring_dedup, token_files, warc
 from claimspark.session import new_work_dir
 
 END_ID = 2
@@ -38,6 +38,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the item and how much of it they hold."""
+    return decontamination.benchmark_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("twin")
+
+
 def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts, and which document of each group stays."""
     return block_naming.exact_duplicates(table(spark, tables_dir, "documents"))
@@ -63,6 +68,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a network trained on three quarters of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    model = language_id.train_language_model(docs)
+    return docs.select(
+        "doc_id", language_id.held_out().alias("held_out"), language_id.language(model, F.col("text")).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def source_curriculum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and when it is first due."""
     plan = source_mix.curriculum(table(spark, tables_dir, "documents"), weights=(5, 2, 1), passes=3)

@@ -152,11 +152,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int
     groups = near_duplicate_groups(docs, shingle_words, radius)
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     stays = (
-        groups.filter(is_first).groupBy("component_id").agg(F.min("twin").alias("_twin"))
-        .select(F.coalesce("component_id", F.lit(NO_ID)).alias("_id"), "_twin")
+        groups.filter(is_first).groupBy("component_id").agg(F.min("twin").alias("twin"))
+        .select(F.coalesce("component_id", F.lit(NO_ID)).alias("id"), "twin")
     )
-    return (
-        docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-        .withColumn("_twin", F.hash(F.coalesce(F.col("text"), F.lit(""))))
-        .join(stays, ["_id", "_twin"]).dropDuplicates(["_id", "_twin"]).select(*docs.columns)
+    keyed = docs.select(
+        F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+        F.hash(F.coalesce(F.col("text"), F.lit(""))).alias("twin"),
     )
+    return keyed.join(stays, ["id", "twin"]).dropDuplicates(["id", "twin"]).select("row.*")

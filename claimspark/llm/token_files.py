@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -112,11 +113,11 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by: tuple[str, ...] = ()) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by: Sequence[Column] = ()) -> DataFrame:
     """Write the token ids of ``docs (doc_id, text)`` to ``folder``; one row per file.
 
     Documents are in ascending order of doc_id over all files, null first, or
-    in the order of the columns ``by``.  ``end_id`` closes every document, so a
+    in the order of the expressions ``by``.  ``end_id`` closes every document, so a
     null or empty text gives one id.  Repeated rows are written repeatedly.
     Returns ``path``, ``part`` (the files' order), ``docs`` and ``tokens``.
     """
@@ -146,7 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield as_batch(FILES, path=[path], part=[part], docs=[len(file.docs)], tokens=[tokens])
 
     order = [F.col(f"_{i}") for i in range(len(by))] or [F.col("id"), F.col("twin")]
-    rows = text_rows(docs, *(F.col(c).alias(f"_{i}") for i, c in enumerate(by)))
+    rows = text_rows(docs, *(c.alias(f"_{i}") for i, c in enumerate(by)))
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
     return store(in_order.mapInArrow(write, "path string, part int, docs long, tokens long"), "token-file-list")
 
