@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm import block_naming, decontamination, language_id, line_dedup, simhash, source_mix, substring_dedup, token_files, warc
+from claimspark.llm import block_naming, decontamination, language_id, line_dedup, personal_data, simhash, source_mix, substring_dedup, token_files, warc
 from claimspark.session import new_work_dir
 
 END_ID = 2
@@ -77,6 +77,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.personal_data(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(personal_data.number_of("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(personal_data.described("base"), 256).alias("base_sha256"), personal_data.described("spans").alias("spans"),
+    )
+
+
 def source_curriculum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and when it is first due."""
     plan = source_mix.curriculum(table(spark, tables_dir, "documents"), weights=(5, 2, 1), passes=3)
