@@ -158,7 +158,7 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 300, bytes_pe
     drawn = labelled.select("lang", "doc_id", nth.alias("nth")).filter(F.col("nth") <= docs_per_language).select("doc_id")
     start = F.substring(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 1, bytes_per_doc)
     rows = (
-        labelled.join(drawn, "doc_id", "left_semi").select("doc_id", "lang", start.alias("text"))
+        labelled.join(F.broadcast(drawn), "doc_id", "left_semi").select("doc_id", "lang", start.alias("text"))
         .filter(F.octet_length("text") > 0).dropDuplicates(["doc_id"]).collect()
     )
     if not rows:
