@@ -107,7 +107,7 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         split = [text.split() for text in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
+        new = [w for w in {w for words in split for w in words} if w not in self.known]
         encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, self.id_type).tobytes()) for w, e in zip(new, encoded, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
