@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.text import NO_ID, Batches, as_batch, original_id, text_rows
+from claimspark.llm.text import NO_ID, Batches, as_batch, original_id, slices, text_rows
 from claimspark.session import store, tune
 
 HALF = 24  # words; a passage is two halves, and passages overlap by one
@@ -44,7 +44,7 @@ def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], s
 
     def parts(batches: Batches) -> Batches:
         total = np.zeros(shape)
-        for batch in batches:
+        for batch in slices(batches):
             add(total, batch)
         for i in range(0, len(total), SUM_ROWS):
             yield as_batch(SUMS, block=[i // SUM_ROWS], part=[total[i : i + SUM_ROWS].tobytes()])
@@ -198,7 +198,7 @@ def _search(docs: DataFrame, items: list, min_similarity: float, min_copied: flo
 
     def search(batches: Batches) -> Batches:
         directions, targets, places = query.value
-        for batch in batches:
+        for batch in slices(batches):
             halves = Halves(batch, none, word_type)
             passages = halves.passages(directions)
             passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimspark.llm.text import Batches, as_batch
+from claimspark.llm.text import Batches, as_batch, slices
 
 BLOCK = 8192
 PARTS = pa.schema([("block", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())])
@@ -83,7 +83,7 @@ def seen_filters(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]
 
     def fill(batches: Batches) -> Batches:
         own = SeenFilters(bits, probes)
-        for batch in batches:
+        for batch in slices(batches):
             own.add(hashes(batch))
         for block in range(0, bits // 8, BLOCK):
             once = own.once[block : block + BLOCK]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.llm.seen_filters import seen_filters
-from claimspark.llm.text import Batches, as_batch, hashed_words, numbers, original_id, places, sequence_hashes, text_rows
+from claimspark.llm.text import Batches, as_batch, hashed_words, numbers, original_id, places, sequence_hashes, slices, text_rows
 from claimspark.session import tune
 
 # Two odd factors: together they name a word sequence by 128 bits.
@@ -71,7 +71,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
     index = docs.sparkSession.sparkContext.broadcast(seen_filters(rows.select("text"), indexed, filter_bits))
 
     def probe(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches, 4096):
             ids, twins = numbers(batch, "id"), numbers(batch, "twin")
             order = np.lexsort([twins, ids])
             texts = batch.column("text").to_pylist()

@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 NO_ID = -(2**63)
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -39,6 +41,13 @@ def original_id(column: str = "id") -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
+def slices(batches: Batches, rows: int = 1024) -> Batches:
+    """The same rows in smaller batches, which bounds what their arrays take at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
@@ -79,4 +88,3 @@ def as_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-Batches = Iterator[pa.RecordBatch]
