@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from claimspark.llm.text import NO_ID, UPPER, original_id
 from claimspark.session import store, tune
 
-ODD_END = F.lit(NO_ID)
-
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
@@ -63,7 +61,7 @@ def _name_pairs(parts: DataFrame) -> DataFrame:
     """Name the pairs of adjacent parts of each document."""
     pairs = parts.groupBy("id", "twin", F.shiftright("part", 1).alias("part")).agg(
         F.max(F.when(F.col("part") % 2 == 0, F.col("name"))).alias("left"),
-        F.coalesce(F.max(F.when(F.col("part") % 2 == 1, F.col("name"))), ODD_END).alias("right"),
+        F.coalesce(F.max(F.when(F.col("part") % 2 == 1, F.col("name"))), F.lit(NO_ID)).alias("right"),
     )
     names = store(pairs.select("left", "right").distinct().withColumn("name", F.monotonically_increasing_id()), "pair-names")
     return store(pairs.join(names, ["left", "right"]).select("id", "twin", "part", "name"), "named-pairs")

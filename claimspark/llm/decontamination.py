@@ -14,7 +14,7 @@ their benchmark words' numbers; all later steps read that small table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import batched, repeat
+from itertools import batched, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +116,7 @@ def latent_directions(rows: DataFrame, none: int, word_type: np.dtype, seed: int
             order = np.argsort(words.astype(word_type), kind="stable")
             order = order[: np.searchsorted(words[order], none)]
             starts = np.flatnonzero(np.diff(words[order], prepend=-1))
-            for start, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
+            for start, end in pairwise([*starts.tolist(), len(order)]):
                 total[words[order[start]]] += back[order[start:end] // HALF].sum(axis=0)
 
         product = summed(rows, multiply, found.shape) * weight

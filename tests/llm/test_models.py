@@ -1,0 +1,171 @@
+"""Language identification, benchmark matches, personal data and the source mix."""
+
+import os
+import random
+import re
+from collections import defaultdict
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from claimspark.llm import decontamination, language_id, personal_data, source_mix
+
+
+def test_gradients_match_small_changes():
+    model = language_id.ByteGru(["a", "b"])
+    rows, _, lengths = language_id.stretches([b"some text", b"other words " * 8])
+    targets = np.array([0, 1, 1])
+
+    def loss():
+        steps = rows.T
+        found = model._probabilities(model._run("ahead", steps), model._run("behind", steps))
+        right = -np.log(found[:, np.arange(3), targets].astype(np.float64))
+        return (right * (np.arange(language_id.STRETCH)[:, None] < lengths)).sum() / lengths.sum()
+
+    slopes = model.gradients(rows, lengths, targets)
+    for name, place in (("ahead_into", (ord("o"), 3)), ("behind_into", (ord("e"), 12)), ("ahead_back", (2, 20)), ("behind_back", (1, 5)), ("bias", (0,))):
+        weight, size = model.weights[name], np.float32(1e-2)
+        weight[place] += size
+        up = loss()
+        weight[place] -= 2 * size
+        down = loss()
+        weight[place] += size
+        assert slopes[name][place] == pytest.approx((up - down) / (2 * size), rel=0.05, abs=1e-4)
+
+
+def test_held_out_documents_are_recognised(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    model = language_id.train_language_model(docs)
+    judged = docs.filter(language_id.held_out()).select("lang", language_id.language(model, F.col("text"))["lang"].alias("found"))
+    assert judged.filter("found = lang").count() >= 0.98 * judged.filter("lang is not null and found != 'und'").count()
+
+
+def test_texts_without_letters_have_no_language(documents, nothing):
+    model = language_id.train_language_model(documents, updates=2)
+    found = documents.select("text", language_id.language(model, F.col("text")).alias("l")).collect()
+    assert all((r.l.lang == "und") == (not re.search(r"[^\W\d_]", r.text or "")) and 0 <= r.l.score <= 1 for r in found)
+    assert language_id.train_language_model(nothing) is None
+    assert language_id.with_known_language(nothing).count() == 0
+    assert language_id.with_known_language(documents, updates=2).columns == documents.columns
+
+
+def test_copied_and_reworded_items_are_found(spark, documents, nothing):
+    draw = random.Random(3)
+    common, rare = [f"c{i}" for i in range(30)], [f"r{i}" for i in range(4000)]
+    prose = lambda n: [draw.choice(common if draw.random() < 0.5 else rare) for _ in range(n)]
+    items = [prose(40) for _ in range(20)]
+    rows, expected = [], set()
+    for doc in range(300):
+        words = prose(draw.randrange(30, 400))
+        if doc % 10 == 0:
+            item = doc // 10 % 20
+            copy = list(items[item])
+            if doc % 20 == 0:  # reworded: a quarter of the words, but not the answer
+                for place in draw.sample(range(30), 10):
+                    copy[place] = "other"
+            at = draw.randrange(len(words))
+            words[at:at] = copy
+            expected.add((doc, item))
+        rows.append((doc, " ".join(words).upper() if doc % 3 else " ".join(words)))
+    benchmark = spark.createDataFrame([(i, " ".join(w), " ".join(w[-3:])) for i, w in enumerate(items)] + [(99, None, None)], "item_id long, text string, answer string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, benchmark, items_at_once=11)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert decontamination.without_benchmark(docs, benchmark).count() == 300 - len(expected)
+    kept = decontamination.without_benchmark(documents, benchmark)
+    assert kept.columns == documents.columns and kept.count() == documents.count()
+    assert decontamination.benchmark_matches(nothing, benchmark).count() == 0
+    assert decontamination.benchmark_matches(docs, benchmark.filter("false")).count() == 0
+
+
+# Addresses and numbers made up for the test.
+PERSONAL = [
+    "a@b.comfoo@c.de x", "a@b.c._x@d.e x@y a@b..c %@a.b", "1.2.3.4.5.6.7.8 256.1.1.1 001.002.003.0255 99999999999999999999.1.1.1",
+    "4111 1111 1111 1111, 4111-1111-1111-1111 4111  1111 1111 1111 1 2 3", "+1 (234) 555-7777. +1 2 +999999999999999999 ++12345678",
+    "é" * 10 + "a@b.co ü 1.1.1.1", "", None, "1" * 30_000, "a" * 60_000, "@" * 1000, "a.b@" * 2000, "x@y.z@w.v-_+k@l.m",
+]
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def holds(kind, found):
+    digits = [int(c) for c in found if c in "0123456789"]
+    luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+    return {
+        "email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in found.split(".")),
+        "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15,
+    }[kind]
+
+
+def test_certain_spans_are_those_of_the_patterns(spark, documents, nothing):
+    docs = spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string")
+    found = {r.doc_id: r.found for r in personal_data.personal_data(docs).select("doc_id", personal_data.described("base").alias("found")).collect()}
+    for i, text in enumerate(PERSONAL):
+        spans = [f"{k}:{m.start()}:{m.end()}" for k, p in PATTERNS.items() for m in re.finditer(p, text or "") if holds(k, m[0])]
+        assert found[i] == ",".join(spans)
+    assert personal_data.personal_data(documents).count() == documents.count()
+    assert personal_data.personal_data(nothing).count() == 0
+
+
+def test_similar_numbers_are_added(spark):
+    draw = random.Random(4)
+
+    def card(gap):
+        digits = [draw.randrange(10) for _ in range(15)]
+        last = next(d for d in range(10) if holds("card", "".join(map(str, [*digits, d]))))
+        text = "".join(map(str, [*digits, last]))
+        return gap.join(text[i : i + 4] for i in range(0, 16, 4))
+
+    rows = [(i, f"pay {card(draw.choice(' -'))} now or {draw.randrange(10**15, 10**16 - 1)} then") for i in range(400)]
+    rows += [(1000 + i, f"pay {card('.')} now") for i in range(5)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    added = {r.doc_id for r in found if len(r.spans) > len(r.base)}
+    assert {1000, 1001, 1002, 1003, 1004} <= added
+    assert all(set(r.base) <= set(r.spans) for r in found)
+
+
+def shares(sizes, weights, passes=3):
+    target, held = {}, set()
+    while True:
+        left = sum(sizes.values()) - sum(passes * sizes[s] for s in held)
+        free = {s: w for s, w in weights.items() if s not in held}
+        target = {s: passes * sizes[s] if s in held else left * weights[s] / sum(free.values()) for s in sizes}
+        over = {s for s in free if target[s] > passes * sizes[s] + 1e-6}
+        if not over:
+            return target
+        held |= over
+
+
+def test_sources_meet_their_targets(spark, documents, nothing):
+    draw = random.Random(5)
+    sources = ["b", "é", "a", None, "z", "Z"]
+    rows = [(i, "w " * draw.randrange(60), draw.choices(sources, (50, 1, 20, 5, 1, 10))[0]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in source_mix.curriculum(docs).collect()}
+    sizes, taken = defaultdict(int), defaultdict(int)
+    for i, text, source in rows:
+        sizes[source] += len(text.split())
+        taken[source] += found[i].taken
+        assert found[i].size == len(text.split()) and found[i].taken <= 3 * found[i].size
+        assert all(0 <= p <= 1 for p in found[i].positions)
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    target = shares(sizes, {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)})
+    for i, _, source in rows:
+        assert found[i].target == pytest.approx(target[source]) and found[i].source_size == sizes[source]
+    assert all(abs(taken[s] - target[s]) <= 30 for s in sizes)
+    assert {r.doc_id: r for r in source_mix.curriculum(docs.repartition(7)).collect()} == found
+    mixed = source_mix.mixed_documents(docs)
+    assert mixed.count() == sum(len(r.positions) for r in found.values())
+    assert source_mix.mixed_documents(documents).columns == documents.columns
+    assert source_mix.curriculum(documents).count() == documents.count()
+    assert source_mix.mixed_documents(nothing).count() == 0
+
+
+def test_heavier_weight_comes_when_it_is_due(spark):
+    due = spark.range(5).select(source_mix.due(F.col("id") / 4, F.lit(0.5)).alias("late"), source_mix.due(F.col("id") / 4, F.lit(-0.5)).alias("early")).collect()
+    for i, r in enumerate(due):
+        assert 0.5 * r.late + 0.5 * r.late**2 == pytest.approx(i / 4)
+        assert 1.5 * r.early - 0.5 * r.early**2 == pytest.approx(i / 4)
