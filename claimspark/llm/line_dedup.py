@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm.seen_filters import seen_filters
-from claimspark.llm.text import Batches, as_batch, numbers, original_id, text_rows
+from claimspark.llm.text import Batches, as_batch, numbers, original_id, slices, text_rows
 from claimspark.session import store, tune
 
 SUSPECTS = pa.schema([("id", pa.int64()), ("twin", pa.int32()), ("line", pa.binary())])
@@ -55,7 +55,7 @@ def drop_repeated_lines(
     seen = docs.sparkSession.sparkContext.broadcast(seen_filters(rows.select("text"), hashes, filter_bits))
 
     def suspects(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches):
             per_doc = [_keys(text, min_chars) for text in batch.column("text").to_pylist()]
             keys = [k for own in per_doc for k in own]
             owner = np.repeat(np.arange(len(per_doc)), [len(own) for own in per_doc])
@@ -74,7 +74,7 @@ def drop_repeated_lines(
     )
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches):
             out: dict[str, list] = {"text": [], "n_lines": [], "n_dropped": []}
             for text, repeated in zip(batch.column("text").to_pylist(), batch.column("repeated").to_pylist(), strict=True):
                 lines = text.split(b"\n")

@@ -71,7 +71,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
     index = docs.sparkSession.sparkContext.broadcast(seen_filters(rows.select("text"), indexed, filter_bits))
 
     def probe(batches: Batches) -> Batches:
-        for batch in slices(batches, 4096):
+        for batch in slices(batches, 2048):
             ids, twins = numbers(batch, "id"), numbers(batch, "twin")
             order = np.lexsort([twins, ids])
             texts = batch.column("text").to_pylist()
@@ -118,7 +118,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, filter_bits: int =
     )
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches):
             out: dict[str, list] = {"text": [], "n_words": [], "n_removed": []}
             for text, starts, windows in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "windows")), strict=True):
                 words = text.split()
