@@ -1,9 +1,9 @@
 """Money and numeric text.
 
 Sums and means of amounts are computed over a fixed-point decimal and only
-then turned back into doubles.  The result is the exact total of the written
-cents, so it does not depend on how rows are split over partitions or in what
-order partial sums are combined.
+then turned back into doubles, so the result does not depend on how rows are
+split over partitions or in what order partial sums are combined.  Amounts that
+do not fit the decimal are summed as doubles, together with all others.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point type for money aggregation: 34 integer digits, 4 decimals.
-MONEY_DECIMAL = "decimal(38,4)"
+# Fixed-point type for money aggregation: 26 integer digits, 12 decimals.
+MONEY_DECIMAL = "decimal(38,12)"
+
+# A number as JSON writes it.
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -24,7 +27,8 @@ def _col(c) -> Column:
 
 def to_amount(c) -> Column:
     """Numeric text (a JSON number or a quoted number) to double; else null."""
-    return F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
 
 
 def is_plain_decimal(c) -> Column:
@@ -33,10 +37,12 @@ def is_plain_decimal(c) -> Column:
 
 def exact_sum(c) -> Column:
     """Sum ignoring nulls, null when every input is null."""
-    return F.sum(_col(c).try_cast(MONEY_DECIMAL)).cast("double")
+    amount = _col(c).cast("double")
+    exact = amount.try_cast(MONEY_DECIMAL)
+    total = F.try_sum(exact).cast("double")
+    return F.when(F.count(exact) == F.count(amount), F.coalesce(total, F.sum(amount))).otherwise(F.sum(amount))
 
 
 def exact_avg(c) -> Column:
     """Mean ignoring nulls, null when every input is null."""
-    col = _col(c)
-    return F.try_divide(F.sum(col.try_cast(MONEY_DECIMAL)).cast("double"), F.count(col))
+    return F.try_divide(exact_sum(c), F.count(_col(c)))

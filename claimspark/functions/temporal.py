@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BARE_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_NO_OFFSET = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
+_NO_OFFSET = _TIME + "$"
+_OFFSET = _TIME + r"\s?(Z|[+-]\d{2}:?\d{2})$"
 
 
 def _col(c) -> Column:
@@ -25,7 +27,7 @@ def parse_instant(c) -> Column:
     normalised = (
         F.when(text.rlike(_BARE_DATE), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(_NO_OFFSET), F.concat(text, F.lit("Z")))
-        .otherwise(text)
+        .when(text.rlike(_OFFSET), text)
     )
     return normalised.try_cast("timestamp")
 
@@ -35,11 +37,20 @@ def written_date(c) -> Column:
     return _col(c).try_cast("date")
 
 
-def utc_text(ts, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render an instant as UTC wall-clock text, independent of the session zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+def _utc_clock(ts) -> Column:
+    """The UTC wall clock of an instant.
+
+    Counted from the epoch, because a zone's own clock skips and repeats hours.
+    """
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(24,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def utc_text(ts) -> Column:
+    """Render an instant as UTC text to the second, independent of the session zone."""
+    return F.left(_utc_clock(ts).cast("string"), F.lit(19))
 
 
 def utc_date(ts) -> Column:
     """The UTC calendar date of an instant, independent of the session zone."""
-    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    return _utc_clock(ts).cast("date")

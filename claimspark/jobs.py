@@ -243,6 +243,13 @@ def landing_unzip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(root).select("family", "archive_path", "member", "size", "content")
 
 
+def landing_unzip_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives that do not open, and members whose bytes cannot be recovered, with the reason."""
+    from claimspark.sources import landing
+
+    return landing.landing_failures(_lakehouse(spark, tables_dir).archive_expansion)
+
+
 def landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed path with its byte size and landing time."""
     return _lakehouse(spark, tables_dir).landing_inventory
@@ -432,7 +439,7 @@ def claim_anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _publish_root(spark: SparkSession) -> str:
-    return os.path.join(checkpoint_root(spark), "claims_lakehouse")
+    return os.path.join(checkpoint_root(spark), "published")
 
 
 def claims_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

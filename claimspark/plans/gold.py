@@ -36,7 +36,7 @@ def fact_claim(dedup: DataFrame) -> DataFrame:
         parse_instant(F.col("c.created")).alias("claim_created_ts"),
         to_amount(F.col("c.total.value")).alias("claim_total_amount"),
         F.col("c.total.currency").alias("claim_total_currency"),
-        F.coalesce(F.size("c.item"), F.lit(0)).cast("int").alias("claim_line_count"),
+        F.coalesce(F.array_size("c.item"), F.lit(0)).cast("int").alias("claim_line_count"),
         F.col("c.patient").cast("string").alias("patient_reference_raw"),
         F.col("c.provider").cast("string").alias("provider_reference_raw"),
         "_ingest_ts",

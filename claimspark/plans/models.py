@@ -107,6 +107,14 @@ def fraud_label_model(mart: DataFrame, reviews: DataFrame, model_dir: str, seed:
     frame = materialize(model_frame(mart))
     input_cols = [c for c in frame.columns if c not in ("claim_id", "type_code", "status_code", "fold")]
     labelled = materialize(frame.join(review_labels(reviews), "claim_id", "inner"))
+    classes = labelled.groupBy("fold", "label").count().collect()
+    if any(len({r.label for r in classes if r.fold != k}) < 2 for k in range(FOLDS)):
+        # Too few labels of one class to train on: every claim gets the share of confirmed fraud.
+        share = sum(r["count"] for r in classes if r.label == 1) / max(sum(r["count"] for r in classes), 1)
+        known = labelled.select("claim_id", F.lit(True).alias("_known"))
+        return frame.join(known, "claim_id", "left").select(
+            "claim_id", F.lit(share).alias("fraud_score"), F.coalesce("_known", F.lit(False)).alias("labelled")
+        )
 
     oof_parts = []
     for k in range(FOLDS):

@@ -86,8 +86,17 @@ def claims_passing(extract: DataFrame) -> DataFrame:
 
 
 def claim_dedup(passing: DataFrame, run_ts=None) -> DataFrame:
-    """Latest version of each claim id with its version count and dedup status."""
-    deduped = latest_per_key(passing, "claim_id", LATEST_KEYS, "_duplicate_count")
+    """Latest version of each claim id with its version count and dedup status.
+
+    Rows that are deduplicated already count as the versions they stand for, so
+    applying this to its own result changes only ``_dedup_ts``.
+    """
+    versions = F.col("_duplicate_count") if "_duplicate_count" in passing.columns else F.lit(1)
+    rows = passing.select("claim_id", "claim_payload", "_entry_index", *LINEAGE, versions.cast("bigint").alias("_versions"))
+    winner = F.max_by(F.struct("claim_payload", "_entry_index", *LINEAGE), F.struct(*LATEST_KEYS))
+    deduped = rows.groupBy("claim_id").agg(F.sum("_versions").alias("_duplicate_count"), winner.alias("w")).select(
+        "claim_id", "_duplicate_count", "w.*"
+    )
     return deduped.select(
         "claim_id",
         "claim_payload",

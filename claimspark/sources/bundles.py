@@ -33,7 +33,13 @@ def landed_files(bundle_files: DataFrame, family: str | None = None) -> DataFram
 
 
 def _parsed_envelope(content: Column) -> Column:
-    return F.from_json(content, schemas.BUNDLE_ENVELOPE, _PARSE_OPTIONS)
+    """The file's one JSON object, or null if the text holds anything before or after it.
+
+    The text is read as the only element of an array, because the parser stops
+    at the end of the first object otherwise.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"ARRAY<STRUCT<{schemas.BUNDLE_ENVELOPE}>>", _PARSE_OPTIONS)
+    return F.when(F.array_size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def parses_as_bundle(envelope: Column) -> Column:
@@ -62,7 +68,7 @@ def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4") -> DataFram
         parsed("resourceType").alias("resourceType"),
         parsed("id").alias("id"),
         parsed("type").alias("type"),
-        F.when(ok, F.coalesce(F.size(F.col("b.entry")), F.lit(0))).cast("int").alias("entry_count"),
+        F.when(ok, F.coalesce(F.array_size(F.col("b.entry")), F.lit(0))).cast("int").alias("entry_count"),
         parsed("entry").alias("entry"),
         F.when(~ok, F.col("content")).alias("_corrupt_record"),
         F.col("landed_ts").alias("_ingest_ts"),

@@ -46,8 +46,11 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with zf:
                 chunk = []
                 for info in infos:
-                    data = zf.read(info)
-                    chunk.append((family, path, info.filename, len(data), data, fetched, None))
+                    try:
+                        data = zf.read(info)
+                        chunk.append((family, path, info.filename, len(data), data, fetched, None))
+                    except Exception as exc:  # the other members are still good
+                        chunk.append((family, path, info.filename, None, None, fetched, f"{type(exc).__name__}: {exc}"))
                     if len(chunk) >= CHUNK_ROWS:
                         yield pd.DataFrame(chunk, columns=_MEMBER_COLUMNS)
                         chunk = []
@@ -56,7 +59,7 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
-    """One row per member of every archive, or one error row per damaged archive."""
+    """One row per member of every archive, with an error if it is damaged; one error row per archive that does not open."""
     rows = archives.select("family", "archive_path", "fetched_ts", "content")
     return rows.mapInPandas(_expand, MEMBER_SCHEMA)
 
@@ -69,8 +72,10 @@ def landing_members(expanded: DataFrame) -> DataFrame:
 
 
 def landing_failures(expanded: DataFrame) -> DataFrame:
-    """Archives that could not be opened, with the reason."""
-    return expanded.filter(F.col("error").isNotNull()).select("family", "archive_path", "error")
+    """Archives that could not be opened (member null) and members that could not be read, with the reason."""
+    return expanded.filter(F.col("error").isNotNull()).select(
+        "family", "archive_path", "member", "fetched_ts", F.col("error").alias("reason")
+    )
 
 
 def write_landing(expanded: DataFrame, root: str) -> None:
@@ -129,20 +134,26 @@ def _decode(data) -> str:
 def member_header(expanded: DataFrame, member: str) -> list[str]:
     """Column names of one member type, in first-seen order across archives.
 
-    Reads only the first line of each archive's member: one short row per
-    archive reaches the driver.
+    Headers are read from the whole first record, in the tasks; one row per
+    distinct header reaches the driver.
     """
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first = [next(csv.reader(io.StringIO(_decode(content), newline="")), []) for content in batch["content"]]
+            yield pd.DataFrame({"archive_path": batch["archive_path"], "header": first})
+
     heads = (
         expanded.filter(F.col("error").isNull() & (F.col("member") == F.lit(member)))
-        .select(F.substring(F.col("content"), 1, 1 << 16).alias("head"), "archive_path")
-        .orderBy("archive_path")
+        .select("archive_path", "content")
+        .mapInPandas(headers, "archive_path string, header array<string>")
+        .groupBy("header").agg(F.min("archive_path").alias("first"))
+        .orderBy("first")
         .collect()
     )
     names: list[str] = []
     for row in heads:
-        text = _decode(row.head).splitlines()
-        first = next(csv.reader(io.StringIO(text[0]))) if text else []
-        for name in first:
+        for name in row.header:
             if name not in names:
                 names.append(name)
     return names

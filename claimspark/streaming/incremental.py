@@ -10,6 +10,7 @@ all batches the tables equal the full batch jobs' results.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from claimspark.operators import first_per_key
 from claimspark.plans import silver
 from claimspark.sources import bundles, extracts
-from claimspark.streaming.claim_store import ClaimStore, LayeredLog, LayeredTable
+from claimspark.streaming.claim_store import ClaimStore
 
 
 def extract_claims(bundle_files: DataFrame) -> DataFrame:
@@ -44,36 +45,35 @@ def claim_upsert_incremental(spark: SparkSession, bundle_files: DataFrame, root:
 
 
 class ProcedureStore:
-    """Conformed procedures, one row per key; files insert their unseen keys."""
+    """Conformed procedures, one row per key; a key keeps the row of the earliest file that holds it.
+
+    Each file's first rows per key are stored in a folder of the file's own.
+    Merging a file reads nothing that is stored already, and merging it again
+    writes the same rows to the same place.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = LayeredTable(
-            spark, os.path.join(root, "procedures"), "procedure_id", unique_keys=True
-        )
-        self.log = LayeredLog(spark, os.path.join(root, "merged"))
-
-    def current(self) -> DataFrame | None:
-        return self.table.current()
+        self.root = os.path.join(root, "procedures")
 
-    def merge(self, source_file: str, layer: int, rows: DataFrame) -> bool:
-        if source_file in self.log.done():
-            return False
+    def merge(self, source_file: str, rows: DataFrame) -> None:
         typed = silver.typed_procedures(extracts.bronze_csv_procedures(rows))
         first = first_per_key(typed, "procedure_id", silver.earliest_procedure_first())
-        seen = self.table.current(before=layer)
-        if seen is not None:
-            first = first.join(seen.select("procedure_id"), "procedure_id", "left_anti")
-        self.table.write(first.select(*silver.procedure_conform_columns()), layer)
-        self.log.record(source_file)
-        return True
+        target = os.path.join(self.root, f"file={quote(source_file, safe='')}")
+        first.select(*silver.procedure_conform_columns()).write.mode("overwrite").parquet(target)
+
+    def table(self) -> DataFrame:
+        stored = self.spark.read.parquet(os.path.join(self.root, "file=*"))
+        return first_per_key(stored, "procedure_id", [F.col("_source_file")])
 
 
 def procedure_upsert_incremental(spark: SparkSession, procedure_rows: DataFrame, root: str) -> DataFrame:
     """Merge every procedures file in file order and return the final table."""
     store = ProcedureStore(spark, root)
-    # The delivered file names: one short row per file.
-    files = sorted(r.source_file for r in procedure_rows.select("source_file").distinct().collect())
-    for layer, name in enumerate(files):
-        store.merge(name, layer, procedure_rows.filter(F.col("source_file") == F.lit(name)))
-    return store.current().drop("layer").select(*silver.procedure_conform_columns())
+    # Split by file once, so that each merge reads only its own rows.
+    split = os.path.join(root, "split")
+    procedure_rows.withColumn("file", F.col("source_file")).write.partitionBy("file").parquet(split)
+    by_file = spark.read.schema(procedure_rows.withColumn("file", F.col("source_file")).schema).parquet(split)
+    for row in by_file.select("file").distinct().orderBy("file").collect():
+        store.merge(row.file, by_file.filter(F.col("file") == row.file).drop("file"))
+    return store.table()

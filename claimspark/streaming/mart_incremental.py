@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimspark.functions import is_blank
 from claimspark.plans import features, gold, silver
-from claimspark.streaming.claim_store import ClaimStore, LayeredTable
+from claimspark.streaming.claim_store import ClaimStore, LayeredLog, LayeredTable
 from claimspark.streaming.incremental import extract_claims
 
 
@@ -36,13 +36,19 @@ class FeatureMartIncremental:
         self.patients = LayeredTable(spark, os.path.join(root, "patient_stats"), "patient_id")
         self.providers = LayeredTable(spark, os.path.join(root, "provider_stats"), "provider_id")
         self.mart = LayeredTable(spark, os.path.join(root, "mart"), "claim_id")
+        self.log = LayeredLog(spark, os.path.join(root, "applied"))
 
     def apply(self, bundle_files: DataFrame, delivery_id: int) -> bool:
+        """Bring the mart up to date with a delivery; False if that was done before.
+
+        The delivery is logged once the mart is written.  After a stop before
+        that, applying it again redoes every table's layer.
+        """
         layer = int(delivery_id)
-        files = bundle_files.filter(F.col("delivery_id") == F.lit(delivery_id))
-        merged = self.claims.merge(f"delivery={delivery_id}", layer, extract_claims(files))
-        if not merged:
+        if str(layer) in self.log.done():
             return False
+        files = bundle_files.filter(F.col("delivery_id") == F.lit(delivery_id))
+        self.claims.merge(f"delivery={delivery_id}", layer, extract_claims(files))
         changed = (
             self.claims.changed(layer)
             .withColumn("_dedup_status", F.lit(None).cast("string"))
@@ -68,29 +74,32 @@ class FeatureMartIncremental:
         facts_now = self.facts.current().drop("layer").persist()
         patients = patients.persist()
         providers = providers.persist()
-        self.patients.write(
-            features.patient_stats(facts_now.join(patients, "patient_id", "left_semi")), layer
-        )
-        self.providers.write(
-            features.provider_stats(facts_now.join(providers, "provider_id", "left_semi")), layer
-        )
+        try:
+            self.patients.write(
+                features.patient_stats(facts_now.join(patients, "patient_id", "left_semi")), layer
+            )
+            self.providers.write(
+                features.provider_stats(facts_now.join(providers, "provider_id", "left_semi")), layer
+            )
 
-        target = (
-            ids.select("claim_id")
-            .unionByName(facts_now.join(patients, "patient_id", "left_semi").select("claim_id"))
-            .unionByName(facts_now.join(providers, "provider_id", "left_semi").select("claim_id"))
-            .distinct()
-        )
-        base = facts_now.join(target, "claim_id", "left_semi")
-        rows = features.assemble_mart(
-            base,
-            self.lines.current().drop("layer"),
-            self.patients.current().drop("layer"),
-            self.providers.current().drop("layer"),
-        )
-        self.mart.write(rows, layer)
-        for df in (facts_now, patients, providers):
-            df.unpersist()
+            target = (
+                ids.select("claim_id")
+                .unionByName(facts_now.join(patients, "patient_id", "left_semi").select("claim_id"))
+                .unionByName(facts_now.join(providers, "provider_id", "left_semi").select("claim_id"))
+                .distinct()
+            )
+            base = facts_now.join(target, "claim_id", "left_semi")
+            rows = features.assemble_mart(
+                base,
+                self.lines.current().drop("layer"),
+                self.patients.current().drop("layer"),
+                self.providers.current().drop("layer"),
+            )
+            self.mart.write(rows, layer)
+        finally:
+            for df in (facts_now, patients, providers):
+                df.unpersist()
+        self.log.record(str(layer))
         return True
 
     def current(self) -> DataFrame:

@@ -71,7 +71,7 @@ def test_instants_apply_offsets_whatever_the_session_zone(spark):
     try:
         for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            got = [r.u for r in df.select(utc_text(parse_instant("t"), "yyyy-MM-dd HH:mm:ss").alias("u")).collect()]
+            got = [r.u for r in df.select(utc_text(parse_instant("t")).alias("u")).collect()]
             want = [e.strftime("%Y-%m-%d %H:%M:%S") if e else None for e in expected]
             assert got == want, zone
     finally:
