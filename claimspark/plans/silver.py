@@ -21,7 +21,7 @@ from claimspark.functions import (
     utc_text,
     written_date,
 )
-from claimspark.operators import first_per_key, first_failing_rule, latest_per_key
+from claimspark.operators import first_per_key, first_failing_rule
 from claimspark.operators.dedup import rows_of_repeated_keys
 
 # Latest delivered version first: newest ingest time, then greatest source
@@ -91,10 +91,9 @@ def claim_dedup(passing: DataFrame, run_ts=None) -> DataFrame:
     Rows that are deduplicated already count as the versions they stand for, so
     applying this to its own result changes only ``_dedup_ts``.
     """
-    versions = F.col("_duplicate_count") if "_duplicate_count" in passing.columns else F.lit(1)
-    rows = passing.select("claim_id", "claim_payload", "_entry_index", *LINEAGE, versions.cast("bigint").alias("_versions"))
+    versions = F.sum("_duplicate_count") if "_duplicate_count" in passing.columns else F.count(F.lit(1))
     winner = F.max_by(F.struct("claim_payload", "_entry_index", *LINEAGE), F.struct(*LATEST_KEYS))
-    deduped = rows.groupBy("claim_id").agg(F.sum("_versions").alias("_duplicate_count"), winner.alias("w")).select(
+    deduped = passing.groupBy("claim_id").agg(versions.alias("_duplicate_count"), winner.alias("w")).select(
         "claim_id", "_duplicate_count", "w.*"
     )
     return deduped.select(
