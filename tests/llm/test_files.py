@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from claimspark.llm import token_files, warc
@@ -32,7 +33,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, nothing, to
 
 def test_one_document_is_read_alone_and_checked():
     out = io.BytesIO()
-    out.close, whole = lambda: None, out
+    out.close = lambda: None
     writer = token_files.TokenFileWriter(out, "<u2")
     for doc in range(5):
         writer.add(doc * 10, np.arange(doc * 100, dtype="<u2").tobytes())
@@ -42,12 +43,12 @@ def test_one_document_is_read_alone_and_checked():
         def size(self):
             return len(self.getvalue())
 
-    file = token_files.TokenFile(Source(whole.getvalue()))
+    file = token_files.TokenFile(Source(out.getvalue()))
     assert file.docs.tolist() == [0, 10, 20, 30, 40]
     assert file.tokens(3).tolist() == list(range(300)) and len(file.tokens(0)) == 0
-    damaged = bytearray(whole.getvalue())
+    damaged = bytearray(out.getvalue())
     damaged[int(file.starts[4]) - 3] ^= 255
-    with pytest.raises(Exception):  # noqa: B017
+    with pytest.raises((ValueError, zstandard.ZstdError)):
         token_files.TokenFile(Source(bytes(damaged))).tokens(3)
 
 
