@@ -166,26 +166,32 @@ def claim_anomaly_score(mart: DataFrame) -> DataFrame:
     """Unsupervised anomaly score per claim: the largest robust z-score
     (distance from the median in units of scaled median absolute deviation)
     over a few amount, ratio and duration features, with the feature that
-    drives it.  Medians come from one approximate-percentile pass; the scores
-    are a per-row projection."""
+    drives it.  Where more than half of the claims share the median, the mean
+    absolute deviation takes the place of the median one.  The few input
+    columns are stored once; medians come from one approximate-percentile pass
+    and the scores are a per-row projection."""
+    mart = materialize(mart.select("claim_id", *ANOMALY_FEATURES))
     cols = {c: F.col(c).cast("double") for c in ANOMALY_FEATURES}
     medians = mart.agg(
         *[F.percentile_approx(v, 0.5, 10000).alias(c) for c, v in cols.items()]
     ).first()
     deviations = mart.agg(
         *[
-            F.percentile_approx(F.abs(v - F.lit(medians[c])), 0.5, 10000).alias(c)
+            F.struct(
+                (1.4826 * F.percentile_approx(F.abs(v - F.lit(medians[c])), 0.5, 10000)).alias("median"),
+                (1.2533 * F.avg(F.abs(v - F.lit(medians[c])))).alias("mean"),
+            ).alias(c)
             for c, v in cols.items()
             if medians[c] is not None
         ]
-    ).first()
+    ).first() if any(m is not None for m in medians) else None
     scores = []
     for c, v in cols.items():
         med = medians[c]
-        mad = deviations[c] if med is not None and c in deviations.asDict() else None
-        if med is None or not mad:
+        spread = med is not None and (deviations[c]["median"] or deviations[c]["mean"])
+        if not spread:  # all claims are alike, or none has a value
             continue
-        z = F.abs(v - F.lit(med)) / F.lit(1.4826 * mad)
+        z = F.abs(v - F.lit(med)) / F.lit(spread)
         scores.append(F.struct(F.coalesce(z, F.lit(0.0)).alias("z"), F.lit(c).alias("feature")))
     if not scores:
         return mart.select("claim_id", F.lit(0.0).alias("anomaly_score"), F.lit(None).cast("string").alias("top_feature"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimspark.functions import exact_avg, exact_sum, to_amount
 from claimspark.functions.temporal import parse_instant, utc_date, utc_text
 from claimspark.operators.graph import bipartite_components
-from claimspark.plans import silver
+from claimspark.plans import models, silver
 from claimspark.sources import bundles, landing
 from claimspark.streaming.mart_incremental import FeatureMartIncremental
 
@@ -104,3 +104,21 @@ def test_a_stopped_delivery_is_redone(spark, data_root, tmp_path, monkeypatch):
                 stopped.apply(files, delivery)
         assert stopped.apply(files, delivery)
         assert stopped.current().exceptAll(whole.current()).count() == 0 == whole.current().exceptAll(stopped.current()).count()
+
+
+def test_a_feature_that_most_claims_share_still_counts(spark):
+    rows = [(str(i), *[float(i % 7)] * 5, 500.0 if i == 3 else 0.0) for i in range(100)]
+    mart = spark.createDataFrame(rows, ", ".join(["claim_id string", *(f"{c} double" for c in models.ANOMALY_FEATURES)]))
+    top = models.claim_anomaly_score(mart).orderBy(F.desc("anomaly_score")).first()
+    assert (top.claim_id, top.top_feature) == ("3", "claim_vs_line_amount_difference")
+    assert models.claim_anomaly_score(mart.filter("false")).count() == 0
+
+
+def test_fraud_scores_without_enough_labels(spark, data_root, tmp_path):
+    from claimspark.plans import Lakehouse
+
+    mart = Lakehouse(spark, f"{data_root}/sf0.001").claim_features
+    reviews = spark.read.parquet(f"{data_root}/sf0.001/claim_reviews.parquet")
+    for some, score in ((reviews.filter("false"), 0.0), (reviews.filter("outcome = 'not_fraud'"), 0.0)):
+        found = models.fraud_label_model(mart, some, str(tmp_path)).collect()
+        assert len(found) == mart.count() and {r.fraud_score for r in found} == {score}
