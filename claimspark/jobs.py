@@ -1,9 +1,9 @@
 """Job entry points: each takes a session and the folder of landed input tables
 (``<name>.parquet`` per table) and returns the job's result as a DataFrame.
 
-The functions only describe the work; Spark runs it when the result is
-written or collected.  Jobs that must store tables (publishing, incremental
-merges, streams) write under the session's checkpoint folder.
+Inputs that a job reads more than once are computed and stored while the job
+is being put together; the rest runs when the result is written or collected.
+Stored tables lie under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -442,15 +442,16 @@ def _publish_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "published")
 
 
-def claims_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def claims_mart_refresh(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
     """Full refresh from landed files to published tables, reports and governance.
 
     Tables go to the layer namespaces (bronze, silver, gold, reporting,
-    governance), stored under the checkpoint folder when a namespace is new.
+    governance), stored under the checkpoint folder when a namespace is new;
+    ``prefix`` goes before their names, to keep environments apart.
     Returns one row per published table with its row count.
     """
     tune(spark)
-    return publish.refresh(spark, tables_dir, _publish_root(spark))
+    return publish.refresh(spark, tables_dir, _publish_root(spark), prefix=prefix)
 
 
 def feature_access_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,4 +496,4 @@ def claim_intake_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     many arrived more than 30 days after creation (the batch form of the
     streaming daily intake, for reconciling the two)."""
     lh = _lakehouse(spark, tables_dir)
-    return bundle_stream.claim_intake_daily(lh.fact_claim, lh.deduplicated_claims)
+    return bundle_stream.claim_intake_daily(lh.fact_claim)

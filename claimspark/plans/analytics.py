@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimspark import schemas
 from claimspark.functions import (
     exact_avg,
     exact_sum,
@@ -16,9 +17,13 @@ from claimspark.functions import (
     utc_date,
 )
 from claimspark.functions.amounts import MONEY_DECIMAL
+from claimspark.operators import first_failing_rule
+from claimspark.operators.dedup import rows_of_repeated_keys
 from claimspark.operators.graph import bipartite_components, component_summary
 from claimspark.operators.joins import left_join_spread_nulls
 from claimspark.operators.sequence import number_within_key
+from claimspark.plans.silver import LATEST_KEYS, claim_rules
+from claimspark.session import store
 
 # Log2 of the HLL sketch size used for distinct-count estimates: 2^14 buckets
 # give a relative standard error of about 0.8%, and small sets are counted
@@ -189,15 +194,25 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
     return valid_rows.unionByName(no_prior)
 
 
-def claim_reference_integrity(
-    facts: DataFrame, patients: DataFrame, practitioners: DataFrame, organizations: DataFrame
-) -> DataFrame:
-    """Resolve each claim's patient and provider ids against conformed entities."""
-    p = patients.select(F.col("patient_id"), F.lit(True).alias("_patient"))
-    pr = practitioners.select(F.col("provider_id"), F.lit(True).alias("_practitioner"))
-    o = organizations.select(
-        F.col("organization_id").alias("provider_id"), F.lit(True).alias("_organization")
+def claim_reference_integrity(facts: DataFrame, split: DataFrame) -> DataFrame:
+    """Resolve each claim's patient and provider ids against the delivered entities.
+
+    The distinct ids of all three entity types come from one pass over the
+    resource split and are stored once.
+    """
+    entities = store(
+        split.filter(F.col("resource_type").isin("Patient", "Practitioner", "Organization") & F.col("resource_id").isNotNull())
+        .select("resource_type", "resource_id").distinct(),
+        "entity-ids",
     )
+
+    def ids(resource_type: str, key: str, found: str) -> DataFrame:
+        rows = entities.filter(F.col("resource_type") == F.lit(resource_type))
+        return rows.select(F.col("resource_id").alias(key), F.lit(True).alias(found))
+
+    p = ids("Patient", "patient_id", "_patient")
+    pr = ids("Practitioner", "provider_id", "_practitioner")
+    o = ids("Organization", "provider_id", "_organization")
     claims = facts.select("claim_id", "patient_id", "provider_id")
     with_patients = left_join_spread_nulls(claims, p, "patient_id", "claim_id")
     with_practitioners = left_join_spread_nulls(with_patients, pr, "provider_id", "claim_id")
@@ -223,56 +238,63 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     )
 
 
-def source_file_yield(
-    bronze: DataFrame, extract: DataFrame, quarantine: DataFrame, dedup: DataFrame
-) -> DataFrame:
+def source_file_yield(bronze: DataFrame) -> DataFrame:
     """Per landed R4 file: parsed or not, and its claims extracted, quarantined
-    and surviving deduplication."""
-
-    def per_file(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("_source_file").agg(F.count(F.lit(1)).cast("bigint").alias(name))
+    and surviving deduplication.
 
-    files = bronze.select(
-        F.col("_source_file"), F.col("_corrupt_record").isNull().alias("parsed")
+    One pass over the files stores a narrow row per claim, and one per file at
+    position 0; the counts and the surviving versions are taken from those.
+    """
+    header = F.from_json(F.col("e.resource"), schemas.RESOURCE_HEADER)
+    entries = bronze.select(
+        "_source_file", "_ingest_ts", F.col("_corrupt_record").isNull().alias("parsed"),
+        F.posexplode(F.concat(F.array(F.lit(None)), F.coalesce("entry", F.array()))).alias("_entry_index", "e"),
     )
-    joined = (
-        files.join(per_file(extract, "extracted"), "_source_file", "left")
-        .join(per_file(quarantine, "quarantined"), "_source_file", "left")
-        .join(per_file(dedup, "surviving"), "_source_file", "left")
+    rows = store(
+        entries.select(
+            "_source_file", "_ingest_ts", "parsed", "_entry_index",
+            header.getField("resourceType").alias("resource_type"),
+            header.getField("id").alias("claim_id"), F.col("e.resource").alias("claim_payload"),
+        )
+        .filter((F.col("_entry_index") == 0) | (F.col("resource_type") == F.lit("Claim")))
+        .select("*", first_failing_rule(claim_rules()).isNotNull().alias("bad")).drop("claim_payload", "resource_type"),
+        "claim-entries",
     )
-    return joined.select(
-        F.col("_source_file").alias("file_path"),
-        "parsed",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("extracted", "quarantined", "surviving")],
+    is_claim = F.col("_entry_index") > 0
+    files = rows.groupBy("_source_file").agg(
+        F.first("parsed").alias("parsed"),
+        F.count_if(is_claim).cast("bigint").alias("extracted"),
+        F.count_if(is_claim & F.col("bad")).cast("bigint").alias("quarantined"),
+    )
+    winners = rows.filter(is_claim & ~F.col("bad")).groupBy("claim_id").agg(
+        F.max(F.struct(*LATEST_KEYS)).alias("latest")
+    )
+    surviving = winners.groupBy(F.col("latest._source_file").alias("_source_file")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("surviving")
+    )
+    return files.join(surviving, "_source_file", "left").select(
+        F.col("_source_file").alias("file_path"), "parsed", "extracted", "quarantined",
+        F.coalesce("surviving", F.lit(0)).cast("bigint").alias("surviving"),
     )
 
 
-def claim_revision_history(duplicates: DataFrame, passing: DataFrame) -> DataFrame:
+def claim_revision_history(passing: DataFrame) -> DataFrame:
     """Every delivered version of re-sent claims, oldest first, with the change
     in status and amount from the previous version.
 
-    Versions are numbered over range-partitioned segments of each claim id,
-    so a claim id with a very large share of the rows never lands in one task.
+    The few fields needed are parsed and stored once.  Versions are numbered
+    over range-partitioned segments of each claim id, so a claim id with a very
+    large share of the rows never lands in one task.
     """
-    payloads = passing.select("_source_file", "_entry_index", "claim_payload")
-    rows = duplicates.join(payloads, ["_source_file", "_entry_index"], "inner")
-    parsed = rows.select(
-        "claim_id",
-        "_ingest_ts",
-        "_source_file",
-        "_entry_index",
-        "_duplicate_count",
+    fields = passing.select(
+        "claim_id", "_ingest_ts", "_source_file", "_entry_index",
         F.from_json("claim_payload", "status STRING, total STRUCT<value: STRING>").alias("c"),
     ).select(
-        "claim_id",
-        "_ingest_ts",
-        "_source_file",
-        "_entry_index",
-        "_duplicate_count",
+        "claim_id", "_ingest_ts", "_source_file", "_entry_index",
         F.col("c.status").alias("claim_status"),
         to_amount(F.col("c.total.value")).alias("claim_total_amount"),
     )
+    parsed = rows_of_repeated_keys(store(fields, "claim-versions"), "claim_id", "_duplicate_count")
     versions = number_within_key(
         parsed,
         "claim_id",

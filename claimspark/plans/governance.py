@@ -8,6 +8,7 @@ aggregates, one tiny final task); results are stacked with ``unionByName``.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,61 +174,49 @@ def contract_violations(contract: DataFrame, mart: DataFrame) -> DataFrame:
     return types.unionByName(stacked).withColumn("passed", F.col("violations") == 0)
 
 
-def check_result(frame: DataFrame, check_id: str, name: str, layer: str, severity: str,
-                 observed: Column, pass_when_positive: bool = False) -> DataFrame:
-    """One check as a one-row result: observed value from one aggregation, and its verdict."""
-    row = frame.agg(observed.cast("bigint").alias("observed"))
-    passed = F.col("observed") > 0 if pass_when_positive else F.col("observed") == 0
-    return row.select(
-        F.lit(check_id).alias("check_id"),
-        F.lit(name).alias("name"),
-        F.lit(layer).alias("layer"),
-        F.lit(severity).alias("severity"),
-        F.coalesce(F.col("observed"), F.lit(0)).cast("bigint").alias("observed"),
-        F.coalesce(passed, F.lit(False)).alias("passed"),
-    )
-
-
-def null_count(column: str) -> Column:
-    """Observed value of a not-null check: rows where the column is null."""
-    return F.count_if(F.col(column).isNull())
-
-
-def grain_violations(key: str) -> Column:
-    """Observed value of a grain check: rows minus distinct non-null keys, so a
-    repeated or a null key counts against the grain."""
-    return F.count(F.lit(1)) - F.count_distinct(key)
+class Check(NamedTuple):
+    """A declared check: its observed value, and whether zero or a positive value passes."""
 
+    check_id: str
+    name: str
+    layer: str
+    severity: str
+    observed: Column
+    positive_passes: bool = False
 
-def negative_count(column: str) -> Column:
-    """Observed value of a non-negative check: rows below zero (nulls pass)."""
-    return F.count_if(F.col(column) < 0)
 
+def check_not_null(column: str, check_id: str, layer: str, severity: str = "critical", name: str | None = None) -> Check:
+    """Observes the rows where ``column`` is null."""
+    return Check(check_id, name or f"{column}_not_null", layer, severity, F.count_if(F.col(column).isNull()))
 
-def row_count() -> Column:
-    """Observed value of a non-empty check: the table's rows (passes when positive)."""
-    return F.count(F.lit(1))
 
+def check_grain(key: str, check_id: str, layer: str, severity: str = "critical", name: str | None = None) -> Check:
+    """Observes rows minus distinct keys, so a repeated or a null key counts against the grain."""
+    return Check(check_id, name or f"{key}_unique", layer, severity, F.count(F.lit(1)) - F.count_distinct(key))
 
-def check_not_null(frame: DataFrame, column: str, check_id: str = "NOT-NULL", layer: str = "",
-                   severity: str = "critical") -> DataFrame:
-    return check_result(frame, check_id, f"{column}_not_null", layer, severity, null_count(column))
 
+def check_non_negative(column: str, check_id: str, layer: str, severity: str = "high", name: str | None = None) -> Check:
+    """Observes the rows where ``column`` is below zero; nulls pass."""
+    return Check(check_id, name or f"{column}_non_negative", layer, severity, F.count_if(F.col(column) < 0))
 
-def check_grain(frame: DataFrame, key: str, check_id: str = "GRAIN", layer: str = "",
-                severity: str = "critical") -> DataFrame:
-    return check_result(frame, check_id, f"{key}_unique", layer, severity, grain_violations(key))
 
+def check_non_empty(name: str, check_id: str, layer: str, severity: str = "high") -> Check:
+    """Observes the table's rows, and passes if there are any."""
+    return Check(check_id, name, layer, severity, F.count(F.lit(1)), positive_passes=True)
 
-def check_non_negative(frame: DataFrame, column: str, check_id: str = "NON-NEGATIVE", layer: str = "",
-                       severity: str = "high") -> DataFrame:
-    return check_result(frame, check_id, f"{column}_non_negative", layer, severity, negative_count(column))
 
-
-def check_non_empty(frame: DataFrame, name: str, check_id: str = "NON-EMPTY", layer: str = "",
-                    severity: str = "high") -> DataFrame:
-    return check_result(frame, check_id, f"{name}_exists", layer, severity, row_count(),
-                        pass_when_positive=True)
+def run_checks(frame: DataFrame, *checks: Check) -> DataFrame:
+    """One row per check with its observed value and verdict, from a single aggregation of ``frame``."""
+    seen = frame.agg(*[c.observed.cast("bigint").alias(f"c{i}") for i, c in enumerate(checks)])
+    rows = [
+        F.struct(
+            *[F.lit(getattr(c, f)).alias(f) for f in ("check_id", "name", "layer", "severity")],
+            F.col(f"c{i}").alias("observed"),
+            (F.col(f"c{i}") > 0 if c.positive_passes else F.col(f"c{i}") == 0).alias("passed"),
+        )
+        for i, c in enumerate(checks)
+    ]
+    return seen.select(F.inline(F.array(*rows)))
 
 
 def governance_suite(
@@ -238,25 +227,26 @@ def governance_suite(
     dq: DataFrame,
 ) -> DataFrame:
     """The eight declared checks with layer, severity, observed value and verdict."""
-    checks = [
-        check_result(dedup, "SIL-001", "claim_id_not_null", "silver", "critical",
-                     null_count("claim_id")),
-        check_result(dedup, "SIL-002", "claim_dedup_unique", "silver", "critical",
-                     grain_violations("claim_id")),
-        check_result(facts, "GLD-001", "fact_claim_unique", "gold", "critical",
-                     grain_violations("claim_id")),
-        check_result(mart, "AI-002", "ai_materialized_view_unique_claim", "gold", "critical",
-                     grain_violations("claim_id")),
-        check_result(mart, "AI-001", "ai_materialized_view_exists", "gold", "critical",
-                     row_count(), pass_when_positive=True),
-        check_result(dictionary, "GOV-001", "governance_dictionary_exists", "governance", "high",
-                     row_count(), pass_when_positive=True),
-        check_result(dq, "GOV-002", "governance_dq_exists", "governance", "high",
-                     row_count(), pass_when_positive=True),
-        check_result(facts, "AI-003", "claim_amount_non_negative", "gold", "high",
-                     negative_count("claim_total_amount")),
+    results = [
+        run_checks(
+            dedup,
+            check_not_null("claim_id", "SIL-001", "silver"),
+            check_grain("claim_id", "SIL-002", "silver", name="claim_dedup_unique"),
+        ),
+        run_checks(
+            facts,
+            check_grain("claim_id", "GLD-001", "gold", name="fact_claim_unique"),
+            check_non_negative("claim_total_amount", "AI-003", "gold", name="claim_amount_non_negative"),
+        ),
+        run_checks(
+            mart,
+            check_grain("claim_id", "AI-002", "gold", name="ai_materialized_view_unique_claim"),
+            check_non_empty("ai_materialized_view_exists", "AI-001", "gold", severity="critical"),
+        ),
+        run_checks(dictionary, check_non_empty("governance_dictionary_exists", "GOV-001", "governance")),
+        run_checks(dq, check_non_empty("governance_dq_exists", "GOV-002", "governance")),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName, results)
 
 
 def feature_quality_profile(mart: DataFrame) -> DataFrame:

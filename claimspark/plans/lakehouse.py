@@ -1,9 +1,10 @@
 """Wiring of every dataset from the landed input tables.
 
-``Lakehouse`` builds each dataset lazily from its inputs, exactly once per
-instance, so a job that needs several datasets shares one logical plan for
-their common inputs (Spark then reuses the shared shuffles).  Nothing is
-executed until a result is written or collected.
+``Lakehouse`` builds each dataset from its inputs, exactly once per instance,
+so a job that needs several datasets shares their common inputs.  Inputs that
+several branches read (the deduplicated claims, the claim facts) are computed
+and stored when first needed; everything else runs when a result is written or
+collected.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspark.plans import analytics, gold, governance, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
-from claimspark.session import materialize, new_work_dir
+from claimspark.session import new_work_dir, store
 from claimspark.sources.tables import read_input
 
 
@@ -23,10 +24,10 @@ class Lakehouse:
     """All datasets of the claims model over one set of landed input tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, run_ts=None, store_claims: bool = True):
-        """``store_claims`` computes the deduplicated claims once into the
-        checkpoint folder when a dataset downstream of them is first needed,
-        so every later branch (facts, lines, statistics) starts from stored
-        rows instead of parsing the bundles again."""
+        """``store_claims`` writes the deduplicated claims and the claim facts
+        to the checkpoint folder when a dataset downstream of them is first
+        needed, so that later branches (lines, statistics) read the few columns
+        they use instead of parsing the bundles again."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.run_ts = run_ts
@@ -87,7 +88,9 @@ class Lakehouse:
         )
 
     def bronze_csv_member(self, member: str) -> DataFrame:
-        return landing.bronze_csv_member(self.archive_expansion, member)
+        """Rows of one CSV member; only that member is unpacked, and only once."""
+        unpacked = store(landing.expand_archives(self.landing_archives, member), "archive-member")
+        return landing.bronze_csv_member(unpacked, member)
 
     @cached_property
     def bronze_csv_procedures(self) -> DataFrame:
@@ -120,7 +123,8 @@ class Lakehouse:
 
     @cached_property
     def claim_duplicates(self) -> DataFrame:
-        return silver.claim_duplicates(self.claims_passing, self.run_ts)
+        narrow = store(self.claims_passing.drop("claim_payload"), "claim-versions")
+        return silver.claim_duplicates(narrow, self.run_ts)
 
     @cached_property
     def patient_conform(self) -> DataFrame:
@@ -141,9 +145,7 @@ class Lakehouse:
     @cached_property
     def deduplicated_claims(self) -> DataFrame:
         """The deduplicated claims that facts and lines are built from."""
-        if self.store_claims:
-            return materialize(self.claim_dedup)
-        return self.claim_dedup
+        return store(self.claim_dedup, "claims") if self.store_claims else self.claim_dedup
 
     @cached_property
     def claim_lines(self) -> DataFrame:
@@ -164,7 +166,8 @@ class Lakehouse:
     # -------------------------------------------------------------- gold
     @cached_property
     def fact_claim(self) -> DataFrame:
-        return gold.fact_claim(self.deduplicated_claims)
+        facts = gold.fact_claim(self.deduplicated_claims)
+        return store(facts, "claim-facts") if self.store_claims else facts
 
     @cached_property
     def fact_claim_transaction(self) -> DataFrame:
@@ -277,7 +280,7 @@ class Lakehouse:
     # -------------------------------------------------------- governance
     @cached_property
     def dq_governance(self) -> DataFrame:
-        return governance.dq_governance(self.fact_claim, self.claim_dedup, self.run_ts)
+        return governance.dq_governance(self.fact_claim, self.deduplicated_claims, self.run_ts)
 
     @cached_property
     def data_dictionary(self) -> DataFrame:
@@ -285,7 +288,9 @@ class Lakehouse:
 
     @cached_property
     def contract_coverage(self) -> DataFrame:
-        return governance.contract_coverage(self.feature_contract, self.claim_features)
+        # Only the mart's column names are read, so no claim needs to be stored.
+        unstored = Lakehouse(self.spark, self.tables_dir, self.run_ts, store_claims=False)
+        return governance.contract_coverage(self.feature_contract, unstored.claim_features)
 
     @cached_property
     def contract_violations(self) -> DataFrame:
@@ -294,7 +299,7 @@ class Lakehouse:
     @cached_property
     def governance_suite(self) -> DataFrame:
         return governance.governance_suite(
-            self.claim_dedup,
+            self.deduplicated_claims,
             self.fact_claim,
             self.claim_features,
             self.data_dictionary,
@@ -328,9 +333,7 @@ class Lakehouse:
 
     @cached_property
     def claim_reference_integrity(self) -> DataFrame:
-        return analytics.claim_reference_integrity(
-            self.fact_claim, self.patient_conform, self.provider_conform, self.organization_conform
-        )
+        return analytics.claim_reference_integrity(self.fact_claim, self.resource_split)
 
     @cached_property
     def quarantine_summary(self) -> DataFrame:
@@ -338,13 +341,11 @@ class Lakehouse:
 
     @cached_property
     def source_file_yield(self) -> DataFrame:
-        return analytics.source_file_yield(
-            self.bronze_fhir_r4, self.claim_extract, self.claim_quarantine, self.claim_dedup
-        )
+        return analytics.source_file_yield(self.bronze_fhir_r4)
 
     @cached_property
     def claim_revision_history(self) -> DataFrame:
-        return analytics.claim_revision_history(self.claim_duplicates, self.claims_passing)
+        return analytics.claim_revision_history(self.claims_passing)
 
     @cached_property
     def key_collision_audit(self) -> DataFrame:

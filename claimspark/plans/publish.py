@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.plans import features, gold, governance, reports, silver
+from claimspark.session import store
 from claimspark.sources import bundles, extracts, landing
 from claimspark.sources.tables import read_input
 
@@ -30,9 +31,12 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_layers(spark: SparkSession, root: str) -> None:
-    """Create the layer namespaces if missing, each stored under ``root/<layer>``."""
-    for layer in LAYERS:
+def ensure_layers(spark: SparkSession, root: str, prefix: str = "") -> None:
+    """Create the layer namespaces if missing, each stored under ``root/<prefix><layer>``.
+
+    A prefix such as ``test_`` keeps several environments apart in one metastore.
+    """
+    for layer in (prefix + name for name in LAYERS):
         location = os.path.join(root, layer)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_quote(location)}")
 
@@ -69,28 +73,29 @@ def publish_table(
     return spark.table(full)
 
 
-def publish_feature_view(spark: SparkSession, mart_table: str = f"gold.{FEATURE_MART}") -> DataFrame:
+def publish_feature_view(spark: SparkSession, mart_table: str | None = None, prefix: str = "") -> DataFrame:
     """Create or replace the consumer view over the stored mart: all columns,
     no masking, no row filter.  The view reads the mart by name, so it shows
     each refresh without being recreated."""
     spark.sql(
-        f"CREATE OR REPLACE VIEW reporting.{FEATURE_VIEW} "
+        f"CREATE OR REPLACE VIEW {prefix}reporting.{FEATURE_VIEW} "
         f"COMMENT {_quote('Claim features for fraud and anomaly analysis; one row per claim.')} "
-        f"AS SELECT * FROM {mart_table}"
+        f"AS SELECT * FROM {mart_table or f'{prefix}gold.{FEATURE_MART}'}"
     )
-    return spark.table(f"reporting.{FEATURE_VIEW}")
+    return spark.table(f"{prefix}reporting.{FEATURE_VIEW}")
 
 
-def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None) -> DataFrame:
+def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None, prefix: str = "") -> DataFrame:
     """Rebuild every bronze, silver, gold, feature, report and governance table.
 
-    Returns one row per published table: ``(layer, table_name, row_count)``.
+    Namespaces are named ``<prefix><layer>``.  Returns one row per published
+    table: ``(layer, table_name, row_count)``.
     """
-    ensure_layers(spark, root)
+    ensure_layers(spark, root, prefix)
     published: list[tuple[str, str]] = []
 
     def put(layer: str, name: str, comment: str, build: Callable[[], DataFrame], **kw) -> DataFrame:
-        stored = publish_table(build(), layer, name, comment, **kw)
+        stored = publish_table(build(), prefix + layer, name, comment, **kw)
         published.append((layer, name))
         return stored
 
@@ -108,7 +113,7 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None) -> Dat
         lambda: bundles.bronze_bundles(bundle_files, "fhir_dstu2"))
     put("bronze", "bronze_ccda_raw", "C-CDA documents, one row per physical line.",
         lambda: landing.bronze_ccda(read("ccda_documents")))
-    expanded = landing.expand_archives(read("landing_archives"))
+    expanded = store(landing.expand_archives(read("landing_archives")), "archive-members")
     for member in ("patients", "encounters", "providers", "organizations", "conditions"):
         put("bronze", f"bronze_csv_{member}_raw", f"Rows of {member}.csv from the landing archives.",
             lambda m=member: landing.bronze_csv_member(expanded, f"csv/{m}.csv"))
@@ -177,7 +182,7 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None) -> Dat
         lambda: reports.report_claim_trends(facts))
     put("reporting", "report_data_quality", "Claim fact row and null counts.",
         lambda: reports.report_data_quality(facts))
-    publish_feature_view(spark)
+    publish_feature_view(spark, prefix=prefix)
     published.append(("reporting", FEATURE_VIEW))
 
     # governance
@@ -190,13 +195,13 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None) -> Dat
     put("governance", "governance_checks", "Results of the declared governance checks.",
         lambda: governance.governance_suite(dedup, facts, mart, dictionary, dq))
 
-    return published_counts(spark, published)
+    return published_counts(spark, published, prefix)
 
 
-def published_counts(spark: SparkSession, published: list[tuple[str, str]]) -> DataFrame:
+def published_counts(spark: SparkSession, published: list[tuple[str, str]], prefix: str = "") -> DataFrame:
     """One row per published table with its current row count."""
     counts = [
-        spark.table(f"{layer}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        spark.table(f"{prefix}{layer}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         for layer, name in published
     ]

@@ -2,17 +2,20 @@
 
 A landed bundle file is one row of ``(file_path, family, delivery_id,
 sender_id, landed_ts, content)``.  A path listed twice is the same file, so
-files are made distinct on their path before anything is counted.  The whole
-file is one JSON document; parsing is a per-row expression, so files spread
-over tasks like any other rows and no file is ever split.
+files are made distinct on their path before anything is counted; the paths
+alone are shuffled for that, not the files' text.  The whole file is one JSON
+document; parsing is a per-row expression, so files spread over tasks like any
+other rows and no file is ever split.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark import schemas
+from claimspark.session import store
 
 # Source system tags stamped on bronze rows, by landed family.
 RECORD_SOURCES = {
@@ -25,11 +28,32 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_r
 
 
 def landed_files(bundle_files: DataFrame, family: str | None = None) -> DataFrame:
-    """Distinct landed files (one row per ``file_path``), optionally of one family."""
+    """Distinct landed files (one row per ``file_path``), optionally of one family.
+
+    Rows read from Parquet are told apart by their position in storage: the
+    paths listed more than once are stored with the position of their first
+    row, and the other rows of those paths are left out of the scan.  Rows
+    without such a position (a stream's batch, rows built in memory) are
+    grouped by path.
+    """
     files = bundle_files
     if family is not None:
         files = files.filter(F.col("family") == F.lit(family))
-    return files.dropDuplicates(["file_path"])
+    try:
+        placed = files.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return files.dropDuplicates(["file_path"])
+    repeated = store(
+        placed.groupBy(F.col("file_path").alias("_path"))
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > 1).select("_path", "_first"),
+        "repeated-files",
+    )
+    return (
+        placed.join(repeated, F.col("file_path").eqNullSafe(F.col("_path")), "left")
+        .filter(F.col("_first").isNull() | (F.col("_first") == F.col("_place")))
+        .select(*files.columns)
+    )
 
 
 def _parsed_envelope(content: Column) -> Column:

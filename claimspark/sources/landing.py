@@ -31,14 +31,14 @@ _MEMBER_COLUMNS = ["family", "archive_path", "member", "size", "content", "fetch
 CHUNK_ROWS = 256
 
 
-def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _expand(batches: Iterator[pd.DataFrame], wanted: str | None = None) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for family, path, fetched, content in zip(
             batch["family"], batch["archive_path"], batch["fetched_ts"], batch["content"]
         ):
             try:
                 zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                infos = [i for i in zf.infolist() if not i.is_dir()]
+                infos = [i for i in zf.infolist() if not i.is_dir() and wanted in (None, i.filename)]
             except Exception as exc:  # a damaged archive is reported, not fatal
                 error = f"{type(exc).__name__}: {exc}"
                 yield pd.DataFrame([(family, path, None, None, None, fetched, error)], columns=_MEMBER_COLUMNS)
@@ -58,10 +58,13 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame(chunk, columns=_MEMBER_COLUMNS)
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """One row per member of every archive, with an error if it is damaged; one error row per archive that does not open."""
+def expand_archives(archives: DataFrame, member: str | None = None) -> DataFrame:
+    """One row per member of every archive, with an error if it is damaged; one error row per archive that does not open.
+
+    With ``member``, only members of that name are unpacked.
+    """
     rows = archives.select("family", "archive_path", "fetched_ts", "content")
-    return rows.mapInPandas(_expand, MEMBER_SCHEMA)
+    return rows.mapInPandas(lambda batches: _expand(batches, member), MEMBER_SCHEMA)
 
 
 def landing_members(expanded: DataFrame) -> DataFrame:

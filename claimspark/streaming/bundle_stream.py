@@ -6,7 +6,7 @@ micro-batch).  Each micro-batch, identified by its epoch id:
 
 * appends the bronze rows of files not seen in earlier batches (a file
   listed twice counts once) as the epoch's bronze layer;
-* merges their claims into the layered claim store (claims without id are
+* merges their claims into the claim store (claims without id are
   quarantined, not stored);
 * for the daily intake view, appends per-day deltas: the replaced versions of
   re-sent claims are subtracted and the winning versions added, so late files
@@ -91,7 +91,7 @@ class BundleStream:
         bronze = self.spark.read.parquet(self.bronze_path).filter(F.col("layer") == F.lit(epoch_id))
         extracted = silver.claim_extract(bundles.resource_split(bronze.drop("layer")))
 
-        self.claims.merge(f"epoch={epoch_id}", epoch_id, extracted)
+        self.claims.merge(epoch_id, extracted)
         # Recomputed from the stored layers, so a replayed epoch writes the same deltas.
         self._update_daily(epoch_id)
 
@@ -149,7 +149,7 @@ def bundle_stream_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     """Run the stream to the end of the landed files; return the claim table."""
     stream = BundleStream(spark, state_dir)
     stream.run(landing_dir, files_per_trigger)
-    return stream.claims.table()
+    return stream.claims.current()
 
 
 def claim_intake_daily_stream(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -160,15 +160,10 @@ def claim_intake_daily_stream(spark: SparkSession, landing_dir: str, state_dir:
     return stream.daily()
 
 
-def claim_intake_daily(facts: DataFrame, dedup: DataFrame) -> DataFrame:
+def claim_intake_daily(facts: DataFrame) -> DataFrame:
     """The batch definition of the daily intake over deduplicated claims."""
-    joined = facts.select("claim_id", "claim_created_ts", "claim_total_amount").join(
-        dedup.select("claim_id", "_ingest_ts"), "claim_id"
-    )
-    late = joined["_ingest_ts"] > joined["claim_created_ts"] + F.expr(
-        f"INTERVAL {LATE_AFTER_DAYS} DAYS"
-    )
-    return joined.groupBy(utc_date("claim_created_ts").alias("created_date")).agg(
+    late = F.col("_ingest_ts") > F.col("claim_created_ts") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    return facts.groupBy(utc_date("claim_created_ts").alias("created_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("claims"),
         F.sum(F.col("claim_total_amount").try_cast(MONEY_DECIMAL)).cast("double").alias("total_amount"),
         F.count_if(F.coalesce(late, F.lit(False))).cast("bigint").alias("late_claims"),

@@ -1,42 +1,23 @@
-"""Incrementally maintained claim tables stored as append-only layers.
-
-A merge never rewrites the whole table.  Each merged batch (a weekly
-delivery, or one micro-batch of a stream) appends one *layer*: the rows of
-the claims it changed, each carrying the claim's complete current state (the
-winning version and the running version count).  The current table is the
-row of each claim from its latest layer; periodic snapshots keep reads from
-growing with the number of layers.  Every merge is recorded in a log;
-merging a batch that is already logged does nothing, and a merge interrupted
-before its log entry is simply redone (its layer is overwritten).
-
-Winners follow the deduplication order of the batch job (latest ingest
-time, then greatest source file, then greatest entry position), which is a
-total order, so the final table does not depend on how the input was split
-into batches.
+"""Tables that grow batch by batch.
+
+A batch (a weekly delivery, or one micro-batch of a stream) writes only its own
+rows, into a folder of its own, and reads nothing that is stored already.  The
+current table is one aggregation over all batches.  A batch that is merged
+again, or was stopped half-way, overwrites its folder with the same rows.
 """
 
 from __future__ import annotations
 
 import os
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators import latest_per_key
-from claimspark.plans.silver import LATEST_KEYS
-
-CLAIM_COLUMNS = ["claim_id", "claim_payload", "_entry_index", "_ingest_ts", "_record_source", "_source_file"]
-
-_STATE_SCHEMA = (
-    "claim_id string, claim_payload string, _entry_index int, _ingest_ts timestamp, "
-    "_record_source string, _source_file string, _duplicate_count bigint, layer bigint"
-)
+from claimspark.plans import silver
 
 
 def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
@@ -46,203 +27,87 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_layer(df: DataFrame, path: str, layer: int) -> None:
-    """Write (or rewrite) one layer of a layered table: the folder ``layer=<n>``.
-
-    Rewriting a layer replaces exactly the rows an earlier, interrupted
-    attempt of the same batch may have left.
-    """
+    """Write (or rewrite) the rows of one batch: the folder ``layer=<n>`` under ``path``."""
     df.write.mode("overwrite").parquet(os.path.join(path, f"layer={int(layer)}"))
 
 
-class LayeredLog:
-    """Names of merged batches, kept as one empty marker file per batch.
-
-    Markers are written through the cluster file system after the batch's
-    data is committed, so a batch counts as merged only once its layer is
-    complete.
-    """
+class MergeLog:
+    """The batches whose rows are complete, as one empty marker file each."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    @staticmethod
-    def _marker(batch: str) -> str:
-        return quote(batch, safe="")
+    def __contains__(self, layer: int) -> bool:
+        return _exists(self.spark, os.path.join(self.path, str(int(layer))))
 
-    def done(self) -> set[str]:
-        fs, hpath = _fs_path(self.spark, self.path)
-        if not fs.exists(hpath):
-            return set()
-        return {unquote(st.getPath().getName()) for st in fs.listStatus(hpath)}
-
-    def record(self, batch: str) -> None:
-        fs, _ = _fs_path(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(self.path, self._marker(batch))
+    def record(self, layer: int) -> None:
+        fs, marker = _fs_path(self.spark, os.path.join(self.path, str(int(layer))))
         fs.create(marker, True).close()
 
 
-class LayeredTable:
-    """A keyed table stored as layers, read as the latest layer's row per key.
-
-    Layers live in ``<path>/layers/layer=<n>``.  Every ``compact_every``
-    layers the current state is written once more as a snapshot in
-    ``<path>/snapshots/snapshot=<n>``; reads then take the newest snapshot
-    below the requested layer plus the few layers after it, so the cost of a
-    read does not grow with the number of merged batches.  Snapshots and
-    layers are only ever added, never removed.
-    """
+class LatestTable:
+    """A keyed table in which a key's row from the latest batch counts."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: str | None = None,
-                 compact_every: int = 16, unique_keys: bool = False):
-        """``unique_keys`` declares that a key is written by one layer only
-        (insert-only tables), so reads need no latest-per-key aggregation."""
+    def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark = spark
+        self.path = path
         self.key = key
-        self.unique_keys = unique_keys
-        self.schema = schema
-        self.compact_every = compact_every
-        self.layers_path = os.path.join(path, "layers")
-        self.snapshots_path = os.path.join(path, "snapshots")
-
-    def _numbers(self, path: str, prefix: str) -> list[int]:
-        fs, hpath = _fs_path(self.spark, path)
-        if not fs.exists(hpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
-
-    def layers(self) -> list[int]:
-        return self._numbers(self.layers_path, "layer")
-
-    def _read(self, path: str) -> DataFrame:
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(self.schema)
-        return reader.parquet(path)
 
     def layer(self, n: int) -> DataFrame:
-        """The rows written by layer ``n``."""
-        rows = self._read(os.path.join(self.layers_path, f"layer={int(n)}"))
-        return rows.withColumn("layer", F.lit(int(n)).cast("bigint"))
+        return self.spark.read.parquet(os.path.join(self.path, f"layer={int(n)}"))
 
     def write(self, df: DataFrame, layer: int) -> None:
-        write_layer(df, self.layers_path, layer)
-        snaps = self._numbers(self.snapshots_path, "snapshot")
-        newer = [n for n in self.layers() if not snaps or n > snaps[-1]]
-        if len(newer) >= self.compact_every:
-            self.compact(layer)
-
-    def compact(self, upto: int) -> None:
-        """Store the state as of layer ``upto`` (inclusive) as a snapshot."""
-        state = self.current(before=upto + 1)
-        if state is not None:
-            state.write.mode("overwrite").parquet(
-                os.path.join(self.snapshots_path, f"snapshot={int(upto)}")
-            )
+        write_layer(df, self.path, layer)
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        """One row per key from the latest layer below ``before`` (all layers by default)."""
-        snaps = [n for n in self._numbers(self.snapshots_path, "snapshot")
-                 if before is None or n < before]
-        base = snaps[-1] if snaps else None
-        wanted = [n for n in self.layers()
-                  if (base is None or n > base) and (before is None or n < before)]
-        parts = []
-        if base is not None:
-            snap = self.spark.read.parquet(os.path.join(self.snapshots_path, f"snapshot={base}"))
-            parts.append(snap.withColumn("layer", F.col("layer").cast("bigint")))
-        if wanted:
-            rows = self._read(self.layers_path)
-            if self.schema is None:
-                rows = rows.withColumn("layer", F.col("layer").cast("bigint"))
-            rows = rows.filter(F.col("layer").isin(wanted))
-            parts.append(rows)
-        if not parts:
+        """One row per key, from the batches numbered below ``before`` (by default all); None if nothing is stored."""
+        if not _exists(self.spark, self.path):
             return None
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        if self.unique_keys:
-            return rows
-        cols = [c for c in rows.columns if c not in (self.key, "layer")]
-        latest = rows.groupBy(self.key).agg(
-            F.max_by(F.struct(*cols, "layer"), F.col("layer")).alias("s")
-        )
-        return latest.select(self.key, *[F.col(f"s.{c}").alias(c) for c in cols + ["layer"]])
+        rows = self.spark.read.parquet(self.path)
+        if before is not None:
+            rows = rows.filter(F.col("layer") < F.lit(before))
+        values = [c for c in rows.columns if c not in (self.key, "layer")]
+        return rows.groupBy(self.key).agg(F.max_by(F.struct(*values), "layer").alias("s")).select(self.key, "s.*")
 
 
 class ClaimStore:
-    """The deduplicated claim table, merged one batch at a time."""
+    """The deduplicated claim table, merged one batch at a time.
+
+    Each batch stores its own winner per claim id with the number of versions
+    it saw.  Deduplicating those winners gives the same table as deduplicating
+    all claims at once, however the input was split into batches.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.claims = LayeredTable(spark, os.path.join(root, "claims"), "claim_id", _STATE_SCHEMA)
+        self.claims_path = os.path.join(root, "claims")
         self.quarantine_path = os.path.join(root, "quarantine")
-        self.log = LayeredLog(spark, os.path.join(root, "merged"))
+        self.log = MergeLog(spark, os.path.join(root, "merged"))
 
-    def changed(self, layer: int) -> DataFrame:
-        """The claims a batch added or replaced, with their new state."""
-        return self.claims.layer(layer)
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """One row per claim id: its state from the latest layer that touched it
-        (among layers numbered below ``before``, when given)."""
-        state = self.claims.current(before)
-        if state is None:
-            return self.spark.createDataFrame([], _STATE_SCHEMA)
-        return state
-
-    def table(self) -> DataFrame:
-        """The current table with the columns of the batch deduplication job."""
-        cur = self.current()
-        return cur.select(
-            "claim_id",
-            "_duplicate_count",
-            F.when(F.col("_duplicate_count") > 1, F.lit("DUPLICATE_RESOLVED"))
-            .otherwise(F.lit("UNIQUE"))
-            .alias("_dedup_status"),
-            "_ingest_ts",
-            "_source_file",
-            "_entry_index",
-            "claim_payload",
-            F.current_timestamp().alias("_dedup_ts"),
-            "_record_source",
-        )
-
-    def quarantined(self) -> DataFrame | None:
-        if not _exists(self.spark, self.quarantine_path):
-            return None
-        return self.spark.read.parquet(self.quarantine_path)
-
-    def merge(self, batch: str, layer: int, extracted: DataFrame) -> bool:
+    def merge(self, layer: int, extracted: DataFrame) -> bool:
         """Merge the extracted claim rows of one batch; False if already merged."""
-        if batch in self.log.done():
+        if layer in self.log:
             return False
         extracted = extracted.persist()
-        bad = extracted.filter(F.col("claim_id").isNull() | F.col("claim_payload").isNull())
-        write_layer(bad, self.quarantine_path, layer)
-        good = extracted.filter(F.col("claim_id").isNotNull() & F.col("claim_payload").isNotNull())
-        incoming = latest_per_key(good.select(*CLAIM_COLUMNS), "claim_id", LATEST_KEYS, "_duplicate_count")
-        prior = (
-            self.current(before=layer)
-            .join(incoming.select("claim_id"), "claim_id", "left_semi")
-            .drop("layer")
-        )
-        both = prior.select(*incoming.columns).unionByName(incoming)
-        payload = [c for c in CLAIM_COLUMNS if c != "claim_id"]
-        merged = both.groupBy("claim_id").agg(
-            F.sum("_duplicate_count").cast("bigint").alias("_duplicate_count"),
-            F.max_by(F.struct(*payload), F.struct(*LATEST_KEYS)).alias("w"),
-        )
-        rows = merged.select(
-            "claim_id",
-            *[F.col(f"w.{c}").alias(c) for c in payload],
-            "_duplicate_count",
-        )
-        self.claims.write(rows, layer)
+        write_layer(silver.claim_quarantine(extracted), self.quarantine_path, layer)
+        write_layer(silver.claim_dedup(silver.claims_passing(extracted)), self.claims_path, layer)
         extracted.unpersist()
-        self.log.record(batch)
+        self.log.record(layer)
         return True
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The deduplicated claims of the batches numbered below ``before`` (by default all)."""
+        rows = self.spark.read.parquet(self.claims_path)
+        if before is not None:
+            rows = rows.filter(F.col("layer") < F.lit(before))
+        return silver.claim_dedup(rows)
+
+    def changed(self, layer: int) -> DataFrame:
+        """The claims that a batch delivered, in their state after it."""
+        rows = self.spark.read.parquet(self.claims_path)
+        ids = rows.filter(F.col("layer") == F.lit(layer)).select("claim_id")
+        return silver.claim_dedup(rows.filter(F.col("layer") <= F.lit(layer)).join(ids, "claim_id", "left_semi"))
+
+    def quarantined(self) -> DataFrame:
+        return self.spark.read.parquet(self.quarantine_path)

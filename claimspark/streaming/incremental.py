@@ -10,6 +10,8 @@ all batches the tables equal the full batch jobs' results.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,20 @@ from claimspark.sources import bundles, extracts
 from claimspark.streaming.claim_store import ClaimStore
 
 
+# Batches merged at the same time: one small batch alone leaves most of a cluster idle.
+MERGES_AT_ONCE = 8
+
+
+def merge_each(merge: Callable, batches: Iterable) -> None:
+    """Merge every batch in a run of its own, several runs at a time.
+
+    Batches are started in order.  None reads what another has written, so the
+    stored table does not depend on which run ends first.
+    """
+    with ThreadPoolExecutor(MERGES_AT_ONCE) as pool:
+        list(pool.map(merge, batches))
+
+
 def extract_claims(bundle_files: DataFrame) -> DataFrame:
     """Claim rows of the R4 files in ``bundle_files`` (one row per Claim entry)."""
     bronze = bundles.bronze_bundles(bundle_files, "fhir_r4")
@@ -30,7 +46,7 @@ def extract_claims(bundle_files: DataFrame) -> DataFrame:
 def merge_claim_delivery(store: ClaimStore, bundle_files: DataFrame, delivery_id: int) -> bool:
     """Merge one delivery's claims into ``store``; False when it was merged before."""
     files = bundle_files.filter(F.col("delivery_id") == F.lit(delivery_id))
-    return store.merge(f"delivery={delivery_id}", int(delivery_id), extract_claims(files))
+    return store.merge(int(delivery_id), extract_claims(files))
 
 
 def claim_upsert_incremental(spark: SparkSession, bundle_files: DataFrame, root: str) -> DataFrame:
@@ -39,9 +55,8 @@ def claim_upsert_incremental(spark: SparkSession, bundle_files: DataFrame, root:
     r4 = bundle_files.filter(F.col("family") == F.lit("fhir_r4"))
     # The delivery numbers: one small row per weekly delivery.
     deliveries = sorted(r.delivery_id for r in r4.select("delivery_id").distinct().collect())
-    for delivery_id in deliveries:
-        merge_claim_delivery(store, r4, delivery_id)
-    return store.table()
+    merge_each(lambda delivery_id: merge_claim_delivery(store, r4, delivery_id), deliveries)
+    return store.current()
 
 
 class ProcedureStore:
@@ -74,6 +89,6 @@ def procedure_upsert_incremental(spark: SparkSession, procedure_rows: DataFrame,
     split = os.path.join(root, "split")
     procedure_rows.withColumn("file", F.col("source_file")).write.partitionBy("file").parquet(split)
     by_file = spark.read.schema(procedure_rows.withColumn("file", F.col("source_file")).schema).parquet(split)
-    for row in by_file.select("file").distinct().orderBy("file").collect():
-        store.merge(row.file, by_file.filter(F.col("file") == row.file).drop("file"))
+    names = [row.file for row in by_file.select("file").distinct().orderBy("file").collect()]
+    merge_each(lambda name: store.merge(name, by_file.filter(F.col("file") == name).drop("file")), names)
     return store.table()

@@ -9,8 +9,8 @@ recomputed:
 * the mart rows of the changed claims and of every claim of an affected
   patient or provider, whose peer ratios move with the statistics.
 
-Each of these tables is stored as layers (one per delivery) and read as the
-latest row per key, like the claim store.  After the last delivery the mart
+Each delivery writes its rows of these tables to a folder of its own, and the
+latest row per key counts.  After the last delivery the mart
 equals a full build over all deliveries.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimspark.functions import is_blank
 from claimspark.plans import features, gold, silver
-from claimspark.streaming.claim_store import ClaimStore, LayeredLog, LayeredTable
+from claimspark.streaming.claim_store import ClaimStore, LatestTable, MergeLog
 from claimspark.streaming.incremental import extract_claims
 
 
@@ -31,12 +31,12 @@ class FeatureMartIncremental:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.claims = ClaimStore(spark, os.path.join(root, "claim_store"))
-        self.facts = LayeredTable(spark, os.path.join(root, "fact_claim"), "claim_id")
-        self.lines = LayeredTable(spark, os.path.join(root, "line_stats"), "claim_id")
-        self.patients = LayeredTable(spark, os.path.join(root, "patient_stats"), "patient_id")
-        self.providers = LayeredTable(spark, os.path.join(root, "provider_stats"), "provider_id")
-        self.mart = LayeredTable(spark, os.path.join(root, "mart"), "claim_id")
-        self.log = LayeredLog(spark, os.path.join(root, "applied"))
+        self.facts = LatestTable(spark, os.path.join(root, "fact_claim"), "claim_id")
+        self.lines = LatestTable(spark, os.path.join(root, "line_stats"), "claim_id")
+        self.patients = LatestTable(spark, os.path.join(root, "patient_stats"), "patient_id")
+        self.providers = LatestTable(spark, os.path.join(root, "provider_stats"), "provider_id")
+        self.mart = LatestTable(spark, os.path.join(root, "mart"), "claim_id")
+        self.log = MergeLog(spark, os.path.join(root, "applied"))
 
     def apply(self, bundle_files: DataFrame, delivery_id: int) -> bool:
         """Bring the mart up to date with a delivery; False if that was done before.
@@ -45,15 +45,11 @@ class FeatureMartIncremental:
         that, applying it again redoes every table's layer.
         """
         layer = int(delivery_id)
-        if str(layer) in self.log.done():
+        if layer in self.log:
             return False
         files = bundle_files.filter(F.col("delivery_id") == F.lit(delivery_id))
-        self.claims.merge(f"delivery={delivery_id}", layer, extract_claims(files))
-        changed = (
-            self.claims.changed(layer)
-            .withColumn("_dedup_status", F.lit(None).cast("string"))
-            .withColumn("_dedup_ts", F.lit(None).cast("timestamp"))
-        )
+        self.claims.merge(layer, extract_claims(files))
+        changed = self.claims.changed(layer)
         old_facts = self.facts.current(before=layer)
         new_facts = gold.fact_claim(changed)
         self.facts.write(new_facts, layer)
@@ -71,7 +67,7 @@ class FeatureMartIncremental:
         providers = moved.filter(~is_blank("provider_id")).select("provider_id").distinct()
 
         # Read several times below; kept for the duration of this delivery only.
-        facts_now = self.facts.current().drop("layer").persist()
+        facts_now = self.facts.current().persist()
         patients = patients.persist()
         providers = providers.persist()
         try:
@@ -91,15 +87,15 @@ class FeatureMartIncremental:
             base = facts_now.join(target, "claim_id", "left_semi")
             rows = features.assemble_mart(
                 base,
-                self.lines.current().drop("layer"),
-                self.patients.current().drop("layer"),
-                self.providers.current().drop("layer"),
+                self.lines.current(),
+                self.patients.current(),
+                self.providers.current(),
             )
             self.mart.write(rows, layer)
         finally:
             for df in (facts_now, patients, providers):
                 df.unpersist()
-        self.log.record(str(layer))
+        self.log.record(layer)
         return True
 
     def current(self) -> DataFrame:

@@ -31,7 +31,7 @@ def test_claim_upsert_equals_dedup_and_rerun_is_noop(spark, data_root):
     r4 = files.filter(F.col("family") == "fhir_r4")
     first = sorted(r.delivery_id for r in r4.select("delivery_id").distinct().collect())[0]
     assert incremental.merge_claim_delivery(store, r4, first) is False
-    assert _sorted(store.table(), KEYS) == _sorted(expected, KEYS)
+    assert _sorted(store.current(), KEYS) == _sorted(expected, KEYS)
 
 
 def test_procedure_upsert_keeps_conform_keys(spark, data_root):

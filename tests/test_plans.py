@@ -23,8 +23,8 @@ def test_bundle_scan_prunes_columns_and_pushes_family_filter(spark, sf001):
     plan = _plan(Lakehouse(spark, sf001).claim_extract)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "EqualTo(family,fhir_r4)" in scan
-    read_schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
-    assert "delivery_id" not in read_schema and "sender_id" not in read_schema
+    columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
+    assert "content" in columns and "delivery_id" not in columns and "sender_id" not in columns
 
 
 def test_claim_dedup_shuffles_claims_once_with_partial_aggregation(spark, sf001):
