@@ -27,18 +27,20 @@ RECORD_SOURCES = {
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def landed_files(bundle_files: DataFrame, family: str | None = None) -> DataFrame:
+def landed_files(bundle_files: DataFrame, family: str | None = None, stored: bool = True) -> DataFrame:
     """Distinct landed files (one row per ``file_path``), optionally of one family.
 
     Rows read from Parquet are told apart by their position in storage: the
     paths listed more than once are stored with the position of their first
     row, and the other rows of those paths are left out of the scan.  Rows
-    without such a position (a stream's batch, rows built in memory) are
-    grouped by path.
+    without such a position are grouped by path; ``stored=False`` says at once
+    that they have none, as in a stream's batch.
     """
     files = bundle_files
     if family is not None:
         files = files.filter(F.col("family") == F.lit(family))
+    if not stored:
+        return files.dropDuplicates(["file_path"])
     try:
         placed = files.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
     except AnalysisException:
@@ -71,7 +73,7 @@ def parses_as_bundle(envelope: Column) -> Column:
     return envelope.isNotNull() & envelope.getField("_corrupt_record").isNull()
 
 
-def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4") -> DataFrame:
+def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4", stored: bool = True) -> DataFrame:
     """Raw bundle table: one row per distinct file of ``family``.
 
     ``entry`` keeps each entry's ``resource`` and ``request`` as compact JSON
@@ -79,7 +81,7 @@ def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4") -> DataFram
     A file that does not parse keeps its text in ``_corrupt_record`` and has
     null parsed columns.
     """
-    files = landed_files(bundle_files, family).select("file_path", "landed_ts", "content")
+    files = landed_files(bundle_files, family, stored).select("file_path", "landed_ts", "content")
     env = files.select(
         "file_path", "landed_ts", "content", _parsed_envelope(F.col("content")).alias("b")
     )

@@ -87,7 +87,7 @@ class BundleStream:
         seen = self._seen_files(epoch_id)
         if seen is not None:
             files = files.join(seen, "file_path", "left_anti")
-        _overwrite_layer(bundles.bronze_bundles(files, "fhir_r4"), self.bronze_path, epoch_id)
+        _overwrite_layer(bundles.bronze_bundles(files, "fhir_r4", stored=False), self.bronze_path, epoch_id)
         bronze = self.spark.read.parquet(self.bronze_path).filter(F.col("layer") == F.lit(epoch_id))
         extracted = silver.claim_extract(bundles.resource_split(bronze.drop("layer")))
 
