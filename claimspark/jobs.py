@@ -438,6 +438,46 @@ def claim_anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lakehouse(spark, tables_dir).claim_anomaly_score
 
 
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar over the span of the claims' service dates, one row per day."""
+    return _lakehouse(spark, tables_dir).dim_date
+
+
+def provider_peer_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers whose mean amount for a claim type lies far above that of their peers."""
+    return _lakehouse(spark, tables_dir).provider_peer_outliers
+
+
+def repeat_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services billed to one patient for overlapping days in more than one active claim."""
+    return _lakehouse(spark, tables_dir).repeat_billing
+
+
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's claims, encounters and procedures as one numbered history."""
+    return _lakehouse(spark, tables_dir).patient_timeline
+
+
+def patient_source_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient with the sources that know them and whether their birth dates agree."""
+    return _lakehouse(spark, tables_dir).patient_source_index
+
+
+def reviewed_claim_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review with the claim version it was about, and whether the claim has changed since."""
+    return _lakehouse(spark, tables_dir).reviewed_claim_versions
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each numeric mart feature moved from one year to the next."""
+    return _lakehouse(spark, tables_dir).feature_drift
+
+
+def claim_score_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The features that drive each claim's anomaly score most."""
+    return _lakehouse(spark, tables_dir).claim_score_explanations
+
+
 def _publish_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "published")
 
@@ -454,6 +494,18 @@ def claims_mart_refresh(spark: SparkSession, tables_dir: str, prefix: str = "")
     return publish.refresh(spark, tables_dir, _publish_root(spark), prefix=prefix)
 
 
+def gated_mart_release(
+    spark: SparkSession, tables_dir: str, candidate: str = "candidate_", live: str = "live_"
+) -> DataFrame:
+    """Full refresh into namespaces prefixed ``candidate``, released to those
+    prefixed ``live`` only if no critical governance check fails.
+
+    Returns the checks, whether this run released, and the claims in the live mart.
+    """
+    tune(spark)
+    return publish.gated_release(spark, tables_dir, _publish_root(spark), candidate, live)
+
+
 def feature_access_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the feature mart and its consumer view, and read the view."""
     lh = _lakehouse(spark, tables_dir)

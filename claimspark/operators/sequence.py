@@ -76,3 +76,27 @@ def number_within_key(
         (F.col("__offset") + F.col(_LOCAL)).cast("int").alias(position),
         *previous,
     )
+
+
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[str], segments: int | None = None
+) -> DataFrame:
+    """Replace each column in ``totals`` by its sum over the key's rows up to and including this one.
+
+    As with ``number_within_key``, ``order`` must make the rows of a key
+    distinct, and a key with many rows is summed in several tasks.
+    """
+    n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *keys, *order).withColumn(_SEG, F.spark_partition_id()))
+    across = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(_SEG, *keys).agg(*[F.sum(c).alias(c) for c in totals])
+        .select(_SEG, *keys, *[F.coalesce(F.sum(c).over(across), F.lit(0)).alias(f"__before_{c}") for c in totals])
+    )
+    local = Window.partitionBy(_SEG, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.select(
+        _SEG, *[c for c in df.columns if c not in totals], *[F.sum(c).over(local).alias(c) for c in totals]
+    )
+    return summed.join(offsets, [_SEG, *keys]).select(
+        *[(F.col(c) + F.col(f"__before_{c}")).alias(c) if c in totals else F.col(c) for c in df.columns]
+    )

@@ -6,8 +6,6 @@ No history is kept and no fact is joined to a dimension here.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,25 +93,21 @@ def dim_claim_type(facts: DataFrame) -> DataFrame:
     return types.select("claim_type", F.sha2("claim_type", 256).alias("claim_type_key"))
 
 
-def dim_date(
-    spark: SparkSession,
-    start: dt.date = dt.date(2015, 1, 1),
-    end: dt.date = dt.date(2035, 12, 31),
-) -> DataFrame:
-    """Calendar, one row per day in ``[start, end]``.
+def dim_date(facts: DataFrame) -> DataFrame:
+    """Calendar from the earliest to the latest service date of the claims, one row per day.
 
     ``week_of_year`` is the ISO week while ``year`` is the calendar year, so
     early-January days can fall in week 52 or 53.
     """
-    days = spark.range(1).select(
-        F.explode(
-            F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
-        ).alias("calendar_date")
+    span = facts.agg(
+        F.min(F.least("service_start_date", "service_end_date")).alias("first"),
+        F.max(F.greatest("service_start_date", "service_end_date")).alias("last"),
     )
+    days = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("calendar_date"))
     d = F.col("calendar_date")
     return days.select(
         d,
-        F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"),
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_key"),
         F.year(d).alias("year"),
         F.quarter(d).alias("quarter"),
         F.month(d).alias("month"),

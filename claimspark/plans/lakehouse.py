@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.plans import analytics, gold, governance, models, reports, silver
+from claimspark.plans import analytics, gold, governance, investigation, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
 from claimspark.session import new_work_dir, store
@@ -205,7 +205,7 @@ class Lakehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.spark)
+        return gold.dim_date(self.fact_claim)
 
     @cached_property
     def dim_source(self) -> DataFrame:
@@ -373,6 +373,41 @@ class Lakehouse:
     def provider_shared_patient_components(self) -> DataFrame:
         return analytics.provider_shared_patient_components(self.fact_claim)
 
+    # ----------------------------------------------------- investigation
+    @cached_property
+    def provider_peer_outliers(self) -> DataFrame:
+        return investigation.provider_peer_outliers(self.fact_claim)
+
+    @cached_property
+    def repeat_billing(self) -> DataFrame:
+        return investigation.repeat_billing(self.claim_lines, self.fact_claim)
+
+    @cached_property
+    def patient_timeline(self) -> DataFrame:
+        return investigation.patient_timeline(self.fact_claim, self.encounter_conform, self.procedure_conform)
+
+    @cached_property
+    def patient_source_index(self) -> DataFrame:
+        bronze = {"fhir_r4": self.bronze_fhir_r4, "fhir_stu3": self.bronze_fhir_stu3, "fhir_dstu2": self.bronze_fhir_dstu2}
+        member = "csv/patients.csv"
+        extract = landing.bronze_csv_member(
+            landing.expand_archives(self.landing_archives, member), member, ["Id", "BIRTHDATE"]
+        )
+        return investigation.patient_source_index(
+            {name: investigation.bundle_patients(bundles.resource_split(files)) for name, files in bronze.items()}
+            | {"ccda": investigation.document_patients(self.ccda_documents), "csv": investigation.extract_patients(extract)}
+        )
+
+    @cached_property
+    def reviewed_claim_versions(self) -> DataFrame:
+        return investigation.reviewed_claim_versions(
+            self.claim_reviews, self.table("review_versions"), self.claims_passing, self.bundle_files
+        )
+
+    @cached_property
+    def feature_drift(self) -> DataFrame:
+        return investigation.feature_drift(self.claim_features)
+
     # ------------------------------------------------------------ models
     def fraud_label_model(self, model_dir: str | None = None) -> DataFrame:
         target = model_dir or new_work_dir(self.spark, "fraud-model")
@@ -381,3 +416,7 @@ class Lakehouse:
     @cached_property
     def claim_anomaly_score(self) -> DataFrame:
         return models.claim_anomaly_score(self.claim_features)
+
+    @cached_property
+    def claim_score_explanations(self) -> DataFrame:
+        return models.claim_score_explanations(self.claim_features)

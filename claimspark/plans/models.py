@@ -15,7 +15,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.plans.features import FEATURES
@@ -162,14 +162,15 @@ ANOMALY_FEATURES = [
 ]
 
 
-def claim_anomaly_score(mart: DataFrame) -> DataFrame:
-    """Unsupervised anomaly score per claim: the largest robust z-score
-    (distance from the median in units of scaled median absolute deviation)
-    over a few amount, ratio and duration features, with the feature that
-    drives it.  Where more than half of the claims share the median, the mean
-    absolute deviation takes the place of the median one.  The few input
-    columns are stored once; medians come from one approximate-percentile pass
-    and the scores are a per-row projection."""
+def _deviations(mart: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The stored anomaly features, and per feature a struct of its robust
+    z-score, name, value and median.
+
+    A z-score is the distance from the median in units of the scaled median
+    absolute deviation.  Where more than half of the claims share the median,
+    the mean absolute deviation takes the place of the median one.  Features
+    without any spread are left out.
+    """
     mart = materialize(mart.select("claim_id", *ANOMALY_FEATURES))
     cols = {c: F.col(c).cast("double") for c in ANOMALY_FEATURES}
     medians = mart.agg(
@@ -192,10 +193,42 @@ def claim_anomaly_score(mart: DataFrame) -> DataFrame:
         if not spread:  # all claims are alike, or none has a value
             continue
         z = F.abs(v - F.lit(med)) / F.lit(spread)
-        scores.append(F.struct(F.coalesce(z, F.lit(0.0)).alias("z"), F.lit(c).alias("feature")))
+        scores.append(F.struct(
+            F.coalesce(z, F.lit(0.0)).alias("z"), F.lit(c).alias("feature"), v.alias("value"), F.lit(med).cast("double").alias("typical")
+        ))
+    return mart, scores
+
+
+def claim_anomaly_score(mart: DataFrame) -> DataFrame:
+    """Unsupervised anomaly score per claim: the largest robust z-score over a
+    few amount, ratio and duration features, with the feature that drives it.
+    The few input columns are stored once; medians come from one
+    approximate-percentile pass and the scores are a per-row projection."""
+    mart, scores = _deviations(mart)
     if not scores:
         return mart.select("claim_id", F.lit(0.0).alias("anomaly_score"), F.lit(None).cast("string").alias("top_feature"))
     top = F.greatest(*scores) if len(scores) > 1 else scores[0]
     return mart.select("claim_id", top.alias("t")).select(
         "claim_id", F.col("t.z").alias("anomaly_score"), F.col("t.feature").alias("top_feature")
     )
+
+
+def claim_score_explanations(mart: DataFrame, features: int = 3) -> DataFrame:
+    """The ``features`` that drive each claim's anomaly score most, strongest first.
+
+    One row per claim and feature: its rank, the claim's value, the value of a
+    typical claim and how far the two lie apart (``deviation``, a robust
+    z-score; that of rank 1 is the claim's anomaly score).  Features in which a
+    claim is typical explain nothing and give no row.
+    """
+    mart, scores = _deviations(mart)
+    if not scores:
+        return mart.limit(0).select(
+            "claim_id", F.lit(0).alias("rank"), F.lit("").alias("feature"),
+            *[F.lit(0.0).alias(c) for c in ("value", "typical_value", "deviation")],
+        )
+    strongest = F.slice(F.sort_array(F.array(*scores), asc=False), 1, features)
+    return mart.select("claim_id", F.posexplode(strongest).alias("pos", "s")).filter(F.col("s.z") > 0).select(
+        "claim_id", (F.col("pos") + 1).alias("rank"), "s.feature", "s.value",
+        F.col("s.typical").alias("typical_value"), F.col("s.z").alias("deviation"),
+    )

@@ -167,7 +167,7 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None, prefix
     put("gold", "dim_encounter", "Encounter dimension.",
         lambda: gold.keyed_dimension(encounters, "encounter_id", "encounter_key"))
     put("gold", "dim_payer", "Payer dimension, rows as delivered.", lambda: payers)
-    put("gold", "dim_date", "Calendar, one row per day.", lambda: gold.dim_date(spark))
+    put("gold", "dim_date", "Calendar, one row per day.", lambda: gold.dim_date(facts))
     put("gold", "dim_claim_type", "Distinct claim types.", lambda: gold.dim_claim_type(facts))
     put("gold", "dim_source", "Source systems.", lambda: gold.dim_source(spark))
     mart = put("gold", FEATURE_MART, "Claim feature mart; one row per claim.",
@@ -198,6 +198,44 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None, prefix
     return published_counts(spark, published, prefix)
 
 
+def release(spark: SparkSession, root: str, candidate: str, live: str) -> None:
+    """Replace the tables of the ``live`` namespaces by those of the ``candidate`` ones.
+
+    The layers follow one another as in a refresh.  A release that was stopped
+    is completed by running it again.
+    """
+    ensure_layers(spark, root, live)
+    for layer in LAYERS:
+        for table in spark.catalog.listTables(candidate + layer):
+            if table.tableType == "VIEW":
+                continue
+            name = f"{candidate}{layer}.{table.name}"
+            partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+            publish_table(spark.table(name), live + layer, table.name, table.description or "", partitions)
+    publish_feature_view(spark, prefix=live)
+
+
+def gated_release(spark: SparkSession, tables_dir: str, root: str, candidate: str, live: str, run_ts=None) -> DataFrame:
+    """Refresh into the ``candidate`` namespaces and release them unless a critical check fails.
+
+    One row per check: ``(check_id, severity, observed, passed, released,
+    live_claims)``; the last is null while there is no live mart.
+    """
+    if candidate == live:
+        raise ValueError("candidate and live need different prefixes")
+    refresh(spark, tables_dir, root, run_ts, candidate)
+    checks = spark.table(f"{candidate}governance.governance_checks")
+    released = checks.filter((F.col("severity") == "critical") & ~F.col("passed")).isEmpty()
+    if released:
+        release(spark, root, candidate, live)
+    mart = f"{live}gold.{FEATURE_MART}"
+    claims = spark.table(mart).count() if spark.catalog.tableExists(mart) else None
+    return checks.select(
+        "check_id", "severity", "observed", "passed",
+        F.lit(released).alias("released"), F.lit(claims).cast("bigint").alias("live_claims"),
+    )
+
+
 def published_counts(spark: SparkSession, published: list[tuple[str, str]], prefix: str = "") -> DataFrame:
     """One row per published table with its current row count."""
     counts = [
@@ -214,5 +252,7 @@ __all__ = [
     "publish_table",
     "publish_feature_view",
     "refresh",
+    "release",
+    "gated_release",
     "published_counts",
 ]

@@ -27,7 +27,10 @@ def test_refresh_publishes_all_layers_and_is_idempotent(spark, data_root):
     first = {(r.layer, r.table_name): r.row_count for r in publish.refresh(spark, tables_dir, root).collect()}
     assert {layer for layer, _ in first} == set(publish.LAYERS)
     assert len(first) == 47  # 11 bronze, 12 silver, 15 gold, 5 reporting, 4 governance
-    assert first[("gold", "dim_date")] == 7670
+    span = spark.table("gold.fact_claim").selectExpr(
+        "datediff(max(greatest(service_start_date, service_end_date)), min(least(service_start_date, service_end_date))) + 1 AS days"
+    ).first()
+    assert first[("gold", "dim_date")] == span.days
     assert first[("gold", "dim_source")] == 5 and first[("governance", "data_dictionary")] == 9
     assert first[("governance", "ai_feature_contract")] == 39
     assert first[("reporting", "ai_claim_features")] == first[("gold", "mv_ai_claim_features")]
@@ -56,3 +59,27 @@ def test_feature_view_follows_the_mart_without_being_recreated(spark):
     publish.publish_table(second, "gold", "view_probe_mart", "probe mart")
     again = spark.table("reporting.ai_claim_features")
     assert sorted(tuple(r) for r in again.collect()) == [("c2", 2.0), ("c3", 3.0)]
+
+
+def test_release_is_held_back_by_a_critical_failure(spark, data_root, monkeypatch):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="run-release-")
+
+    def candidate(claims, passed):
+        """Stands in for a full refresh: a mart of ``claims`` rows and two checks."""
+        def refresh(session, tables, where, run_ts, prefix):
+            publish.ensure_layers(session, where, prefix)
+            publish.publish_table(session.range(claims).selectExpr("id AS claim_id"), f"{prefix}gold", publish.FEATURE_MART, "mart")
+            checks = session.createDataFrame(
+                [("A", "critical", 0, passed), ("B", "high", 3, False)], "check_id string, severity string, observed bigint, passed boolean"
+            )
+            publish.publish_table(checks, f"{prefix}governance", "governance_checks", "checks")
+        monkeypatch.setattr(publish, "refresh", refresh)
+        rows = publish.gated_release(spark, tables_dir, root, "next_", "now_").collect()
+        return {(r.released, r.live_claims) for r in rows}
+
+    assert candidate(4, passed=False) == {(False, None)}
+    assert candidate(5, passed=True) == {(True, 5)}
+    assert candidate(6, passed=False) == {(False, 5)}
+    assert candidate(7, passed=True) == {(True, 7)}
+    assert spark.table("now_reporting.ai_claim_features").count() == 7
