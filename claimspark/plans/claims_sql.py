@@ -236,8 +236,7 @@ CLAIM_RECONCILIATION_REPORT_SQL = _with(
     "SELECT claim_id, provider_id, claim_total_amount, line_net_amount_total, "
     "claim_vs_line_amount_difference, "
     "CASE WHEN claim_total_amount <> 0 THEN claim_vs_line_amount_difference / claim_total_amount END "
-    "AS relative_gap FROM mart WHERE claim_vs_line_amount_difference IS NOT NULL "
-    "AND abs(claim_vs_line_amount_difference) >= 0.01"
+    "AS relative_gap FROM mart WHERE round(claim_vs_line_amount_difference, 2) <> 0"
 )
 
 PROVIDER_MONTHLY_TRENDS_SQL = _with(

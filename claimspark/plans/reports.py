@@ -87,10 +87,10 @@ def top_providers_by_amount(pstats: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def claim_reconciliation_report(mart: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Claims whose header total and line nets differ by at least ``tolerance``."""
+def claim_reconciliation_report(mart: DataFrame) -> DataFrame:
+    """Claims whose header total and line nets differ, in whole cents."""
     gap = F.col("claim_vs_line_amount_difference")
-    return mart.filter(gap.isNotNull() & (F.abs(gap) >= F.lit(tolerance))).select(
+    return mart.filter(F.round(gap, 2) != 0).select(
         "claim_id",
         "provider_id",
         "claim_total_amount",
