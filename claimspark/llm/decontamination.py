@@ -13,6 +13,9 @@ their benchmark words' numbers; all later steps read that small table.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import batched, pairwise, repeat
 
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.text import NO_ID, Batches, as_batch, original_id, slices, text_rows
+from claimspark.llm.text import NO_ID, UPPER, Batches, as_batch, original_id, slices, text_rows
 from claimspark.session import store, tune
 
 HALF = 24  # words; a passage is two halves, and passages overlap by one
@@ -35,6 +38,26 @@ MATCHES = pa.schema([
 MATCH_COLUMNS = "id long, twin int, item_id long, similarity double, words_in_order int, item_words int, has_answer boolean"
 
 
+def _punctuation() -> tuple[bytes, re.Pattern[bytes]]:
+    """A table that lower-cases A-Z and blanks ASCII punctuation, and a pattern of all other punctuation in UTF-8."""
+    marks = [chr(c).encode() for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)).startswith("P")]
+    ascii_marks = b"".join(m for m in marks if len(m) == 1)
+    endings: dict[bytes, bytes] = {}
+    for mark in marks:
+        if len(mark) > 1:
+            endings[mark[:-1]] = endings.get(mark[:-1], b"") + mark[-1:]
+    others = b"|".join(re.escape(start) + b"[" + re.escape(ends) + b"]" for start, ends in endings.items())
+    return bytes.maketrans(UPPER.encode() + ascii_marks, UPPER.lower().encode() + b" " * len(ascii_marks)), re.compile(others)
+
+
+PLAIN, OTHER_MARKS = _punctuation()
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text without punctuation, with A-Z in lower case."""
+    return (text if text.isascii() else OTHER_MARKS.sub(b" ", text)).translate(PLAIN).split()
+
+
 def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, int]) -> np.ndarray:
     """The sum over all rows of a matrix that ``add`` adds a batch to.
 
@@ -142,13 +165,19 @@ def _places(words: list[int]) -> dict[int, int]:
     return places
 
 
+def last_sentence(text: str) -> list[bytes]:
+    """The words of the last sentence; of a text of one sentence, the last third of its words."""
+    sentences = [words for part in re.split(r"(?<=[.!?])[^\w\s]*\s|\n", text) if (words := plain_words(part.encode()))]
+    return sentences[-1] if len(sentences) > 1 else [w for words in sentences for w in words[2 * len(words) // 3 :]]
+
+
 def _items(benchmark: DataFrame) -> Iterator[tuple[int, list[bytes], list[bytes]]]:
     """Id, words and answer words of each item; without an ``answer`` column its last sentence is the answer."""
-    answer = F.col("answer") if "answer" in benchmark.columns else F.regexp_extract("text", r"([^.!?\n]+)[.!?\s]*$", 1)
-    rows = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(NO_ID)), F.coalesce("text", F.lit("")), F.coalesce(answer, F.lit("")))
-    for item, text, last in rows.toLocalIterator():
-        if words := text.encode().lower().split():
-            yield item, words, last.encode().lower().split()
+    answered = "answer" in benchmark.columns
+    answer = F.coalesce(F.col("answer").cast("string") if answered else F.lit(""), F.lit(""))
+    for item, text, last in benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(NO_ID)), F.coalesce("text", F.lit("")), answer).toLocalIterator():
+        if words := plain_words(text.encode()):
+            yield item, words, plain_words(last.encode()) if answered else last_sentence(text)
 
 
 def benchmark_matches(
@@ -160,7 +189,9 @@ def benchmark_matches(
     A document holds an item if some passage is close to it in the latent space
     (cosine of ``min_similarity`` or more) and, around that passage, a share of
     ``min_copied`` of the item's words stands in the item's order; or a share of
-    ``min_reworded`` and the item's answer too.  Words ignore the case of A-Z.
+    ``min_reworded`` and the item's answer too.  Without an ``answer`` column,
+    the answer is the item's last sentence, or the last third of its words if it
+    has only one.  Words ignore punctuation and the case of A-Z.
 
     Returns a row per document and item: ``doc_id``, ``twin`` (tells rows apart
     that share an id but not the text), ``item_id``, ``similarity``,
@@ -185,7 +216,7 @@ def _search(docs: DataFrame, items: list, min_similarity: float, min_copied: flo
     def number(batches: Batches) -> Batches:
         schema = pa.schema([("id", pa.int64()), ("twin", pa.int32()), ("words", pa.binary())])
         for batch in batches:
-            split = (text.lower().split() for text in batch.column("text").to_pylist())
+            split = (plain_words(text) for text in batch.column("text").to_pylist())
             words = [np.fromiter(map(known.value.get, own, repeat(none)), word_type, len(own)).tobytes() for own in split]
             yield as_batch(schema, id=batch.column("id"), twin=batch.column("twin"), words=words)
 

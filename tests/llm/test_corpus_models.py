@@ -79,6 +79,26 @@ def test_copied_and_reworded_items_are_found(spark, documents, nothing):
     assert decontamination.benchmark_matches(docs, benchmark.filter("false")).count() == 0
 
 
+@pytest.mark.parametrize("sentences", [1, 2])
+def test_reworded_items_are_found_by_their_last_words_whatever_the_punctuation(spark, sentences):
+    draw = random.Random(5)
+    prose = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items, rows = [prose(40) for _ in range(20)], []
+    for doc in range(100):
+        words = prose(150)
+        if doc < 20:  # three words of ten are others, but not those of the answer
+            copy = list(items[doc])
+            for place in draw.sample(range(26), 12):
+                copy[place] = "other"
+            words[60:60] = [*copy[:-1], copy[-1] + ("”," if doc % 2 else "")]
+        rows.append((doc, " ".join(words)))
+    ends = {1: lambda w: " ".join(w) + ".", 2: lambda w: f"{' '.join(w[:30])}? “{' '.join(w[30:])}.”"}
+    benchmark = spark.createDataFrame([(i, ends[sentences](w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)}
+    assert all(r.has_answer and r.words_in_order < 0.8 * r.item_words for r in found)
+
+
 # Addresses and numbers made up for the test.
 PERSONAL = [
     "a@b.comfoo@c.de x", "a@b.c._x@d.e x@y a@b..c %@a.b", "1.2.3.4.5.6.7.8 256.1.1.1 001.002.003.0255 99999999999999999999.1.1.1",
