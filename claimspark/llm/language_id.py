@@ -167,6 +167,10 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 300, bytes_pe
     return ByteGru(sorted({r.lang for r in rows})).train([bytes(r.text) for r in rows], [r.lang for r in rows], updates)
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language(model: ByteGru | None, text: Column) -> Column:
     """The language of a text and its score from 0 to 1, as a struct ``(lang, score)``.
 
@@ -182,13 +186,17 @@ def language(model: ByteGru | None, text: Column) -> Column:
         found = model.document_probabilities([t or b"" for t in texts])
         return pd.DataFrame({"lang": np.array(model.languages, object)[found.argmax(axis=1)], "score": np.minimum(found.max(axis=1), 1.0)})
 
-    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(has_letter, predict.asNondeterministic()(text.cast("binary"))).otherwise(unknown)
+    return F.when(has_letter(text), predict.asNondeterministic()(text.cast("binary"))).otherwise(unknown)
 
 
 def with_known_language(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language can be told."""
+    """The rows of ``docs``, with all their columns, whose language can be told.
+
+    If no document has a label to learn from, only texts without letters are dropped.
+    """
     tune(docs.sparkSession)
     model = train_language_model(docs, **options)
+    if model is None:
+        return docs.filter(has_letter(F.col("text")))
     judged = docs.select(F.struct("*").alias("row"), language(model, F.col("text"))["lang"].alias("language"))
     return judged.filter(F.col("language") != UNKNOWN).select("row.*")

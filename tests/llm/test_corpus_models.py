@@ -50,6 +50,13 @@ def test_texts_without_letters_have_no_language(documents, nothing):
     assert language_id.with_known_language(documents, updates=2).columns == documents.columns
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.with_known_language(unlabelled)
+    assert kept.columns == documents.columns
+    assert kept.count() == documents.filter(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
 def test_copied_and_reworded_items_are_found(spark, documents, nothing):
     draw = random.Random(3)
     common, rare = [f"c{i}" for i in range(30)], [f"r{i}" for i in range(4000)]
