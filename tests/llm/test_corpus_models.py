@@ -137,15 +137,16 @@ def test_certain_spans_are_those_of_the_patterns(spark, documents, nothing):
     assert personal_data.personal_data(nothing).count() == 0
 
 
-def test_similar_numbers_are_added(spark):
-    draw = random.Random(4)
+def made_up_card(draw, gap):
+    digits = [draw.randrange(10) for _ in range(15)]
+    last = next(d for d in range(10) if holds("card", "".join(map(str, [*digits, d]))))
+    text = "".join(map(str, [*digits, last]))
+    return gap.join(text[i : i + 4] for i in range(0, 16, 4))
 
-    def card(gap):
-        digits = [draw.randrange(10) for _ in range(15)]
-        last = next(d for d in range(10) if holds("card", "".join(map(str, [*digits, d]))))
-        text = "".join(map(str, [*digits, last]))
-        return gap.join(text[i : i + 4] for i in range(0, 16, 4))
 
+def test_similar_numbers_are_added(spark):
+    draw = random.Random(4)
+    card = lambda gap: made_up_card(draw, gap)
     rows = [(i, f"pay {card(draw.choice(' -'))} now or {draw.randrange(10**15, 10**16 - 1)} then") for i in range(400)]
     rows += [(1000 + i, f"pay {card('.')} now") for i in range(5)]
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -154,6 +155,20 @@ def test_similar_numbers_are_added(spark):
     assert all(set(r.base) <= set(r.spans) for r in found)
 
 
+def test_numbers_next_to_others_are_added(spark):
+    draw = random.Random(6)
+    phone = lambda: f"+1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+    rows = [f"pay {made_up_card(draw, draw.choice(['', ' ', '-']))} now or {draw.randrange(10**15, 10**16 - 1)} then" for _ in range(400)]
+    rows += [f"call {phone()} now or {draw.randrange(10**9, 10**10 - 1)} then, from 190.137.{draw.randrange(256)}.204" for _ in range(400)]
+    cards, phones = [(made_up_card(draw, ""), made_up_card(draw, "")) for _ in range(5)], [phone() for _ in range(5)]
+    first = len(rows)
+    rows += [f"pay {a} {b} now" for a, b in cards] + [f"call {p} 190.137.223.204 now" for p in phones]
+    wanted = [["card:4:20", "card:21:37"]] * 5 + [["ip:23:38", "phone:5:22"]] * 5
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = personal_data.personal_data(docs).filter(F.col("doc_id") >= first).orderBy("doc_id")
+    assert [r.found.split(",") for r in found.select(personal_data.described("spans").alias("found")).collect()] == wanted
+
+
 def shares(sizes, weights, passes=3):
     target, held = {}, set()
     while True:
