@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm import block_naming, decontamination, language_id, line_dedup, personal_data, simhash, source_mix, substring_dedup, token_files, warc
+from claimspark.llm import block_naming, decontamination, language_id, line_dedup, neighbours, personal_data, simhash, source_mix, substring_dedup, token_files, vector_codes, warc
 from claimspark.session import new_work_dir
 
 END_ID = 2
@@ -92,3 +92,14 @@ def source_curriculum(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = source_mix.curriculum(table(spark, tables_dir, "documents"), weights=(5, 2, 1), passes=3)
     first = F.when(F.size("positions") > 0, F.element_at("positions", 1))
     return plan.select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all vectors, of every hundredth one."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of eight parts for all vectors, and the error that they leave."""
+    return vector_codes.vector_codes(table(spark, tables_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096).drop("label")
