@@ -35,6 +35,16 @@ def is_plain_decimal(c) -> Column:
     return F.coalesce(F.trim(_col(c)).rlike(_PLAIN_DECIMAL), F.lit(False))
 
 
+def amount_parts(c) -> tuple[Column, Column]:
+    """An amount as a decimal, or, where it is too large to be summed as one, as a double; the other part is null.
+
+    For sums that are built up in steps; the total is the sum of both parts' sums.
+    """
+    amount = _col(c).cast("double")
+    small = F.abs(amount) < 1e15
+    return F.when(small, amount.try_cast(MONEY_DECIMAL)), F.when(~small, amount)
+
+
 def exact_sum(c) -> Column:
     """Sum ignoring nulls, null when every input is null."""
     amount = _col(c).cast("double")

@@ -15,6 +15,7 @@ _BARE_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
 _NO_OFFSET = _TIME + "$"
 _OFFSET = _TIME + r"\s?(Z|[+-]\d{2}:?\d{2})$"
+_DATE_FIRST = r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\s?(Z|[+-]\d{2}:?\d{2})?)?)?)?$"
 
 
 def _col(c) -> Column:
@@ -33,8 +34,9 @@ def parse_instant(c) -> Column:
 
 
 def written_date(c) -> Column:
-    """The calendar date written at the start of ISO text; a bare year is 1 January."""
-    return _col(c).try_cast("date")
+    """The calendar date written at the start of ISO text; a bare year is 1 January, other text null."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(_DATE_FIRST), F.left(text, F.lit(10)).try_cast("date"))
 
 
 def _utc_clock(ts) -> Column:

@@ -8,6 +8,7 @@ Stored tables lie under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,14 +232,14 @@ def bronze_ccda(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_unzip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member of every landing archive that opens, with its bytes.
 
-    Members are stored by family (a rerun replaces only the families it
-    expands), damaged archives are listed under ``_failures`` beside them,
-    and the stored members are returned.
+    Members are stored by family, in one landing folder per folder of input
+    tables: a rerun replaces the families it expands.  Damaged archives are
+    listed under ``_failures`` beside them, and the stored members are returned.
     """
     from claimspark.sources import landing
 
     lh = _lakehouse(spark, tables_dir)
-    root = new_work_dir(spark, "landing")
+    root = os.path.join(checkpoint_root(spark), "landing", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
     landing.write_landing(lh.archive_expansion, root)
     return spark.read.parquet(root).select("family", "archive_path", "member", "size", "content")
 

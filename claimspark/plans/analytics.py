@@ -16,7 +16,7 @@ from claimspark.functions import (
     to_amount,
     utc_date,
 )
-from claimspark.functions.amounts import MONEY_DECIMAL
+from claimspark.functions.amounts import amount_parts
 from claimspark.operators import first_failing_rule
 from claimspark.operators.dedup import rows_of_repeated_keys
 from claimspark.operators.graph import bipartite_components, component_summary
@@ -125,6 +125,7 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
         "claim_total_amount",
         valid.alias("_valid"),
     )
+    exact, large = amount_parts("claim_total_amount")
     claims = base.filter("_valid").select(
         "claim_id",
         "patient_id",
@@ -132,7 +133,8 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
         "claim_total_amount",
         utc_date(ts).alias("_day"),
         F.unix_micros(ts).alias("_us"),
-        F.col("claim_total_amount").try_cast(MONEY_DECIMAL).alias("_amt"),
+        exact.alias("_amt"),
+        large.alias("_large"),
     )
 
     # Earlier claims of the same patient and day.
@@ -143,7 +145,8 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
         "*",
         F.count(F.lit(1)).over(same_day).alias("_d_n"),
         F.sum("_amt").over(same_day).alias("_d_sum"),
-        F.count("_amt").over(same_day).alias("_d_nn"),
+        F.sum("_large").over(same_day).alias("_d_large"),
+        F.count("claim_total_amount").over(same_day).alias("_d_nn"),
         F.max("claim_total_amount").over(same_day).alias("_d_max"),
         F.max("claim_created_ts").over(same_day).alias("_d_last"),
     )
@@ -152,7 +155,8 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
     days = claims.groupBy("patient_id", "_day").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("_amt").alias("s"),
-        F.count("_amt").alias("nn"),
+        F.sum("_large").alias("large"),
+        F.count("claim_total_amount").alias("nn"),
         F.max("claim_total_amount").alias("mx"),
         F.max("claim_created_ts").alias("last"),
     )
@@ -164,6 +168,7 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
         "_day",
         F.sum("n").over(earlier).alias("_p_n"),
         F.sum("s").over(earlier).alias("_p_sum"),
+        F.sum("large").over(earlier).alias("_p_large"),
         F.sum("nn").over(earlier).alias("_p_nn"),
         F.max("mx").over(earlier).alias("_p_max"),
         F.max("last").over(earlier).alias("_p_last"),
@@ -171,9 +176,10 @@ def patient_prior_claim_features(facts: DataFrame) -> DataFrame:
 
     joined = within.join(before, ["patient_id", "_day"], "left")
     n = F.coalesce(F.col("_d_n"), F.lit(0)) + F.coalesce(F.col("_p_n"), F.lit(0))
-    total = F.coalesce(F.col("_d_sum"), F.lit(0)) + F.coalesce(F.col("_p_sum"), F.lit(0))
+    either = lambda c: F.coalesce(F.col(f"_d_{c}"), F.lit(0)) + F.coalesce(F.col(f"_p_{c}"), F.lit(0))
+    total = either("sum").cast("double") + either("large")
     nn = F.coalesce(F.col("_d_nn"), F.lit(0)) + F.coalesce(F.col("_p_nn"), F.lit(0))
-    avg = F.when(nn > 0, F.try_divide(total.cast("double"), nn))
+    avg = F.when(nn > 0, F.try_divide(total, nn))
     last = F.coalesce(F.col("_d_last"), F.col("_p_last"))
     valid_rows = joined.select(
         "claim_id",

@@ -6,7 +6,7 @@ No history is kept and no fact is joined to a dimension here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark import schemas
@@ -93,6 +93,18 @@ def dim_claim_type(facts: DataFrame) -> DataFrame:
     return types.select("claim_type", F.sha2("claim_type", 256).alias("claim_type_key"))
 
 
+MONTHS = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+DAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
+
+def _named(names: list[str], number: Column) -> Column:
+    """A name by its number, so that the session's time zone and language have no say."""
+    return F.element_at(F.array(*map(F.lit, names)), number)
+
+
 def dim_date(facts: DataFrame) -> DataFrame:
     """Calendar from the earliest to the latest service date of the claims, one row per day.
 
@@ -111,10 +123,10 @@ def dim_date(facts: DataFrame) -> DataFrame:
         F.year(d).alias("year"),
         F.quarter(d).alias("quarter"),
         F.month(d).alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"),
+        _named(MONTHS, F.month(d)).alias("month_name"),
         F.weekofyear(d).alias("week_of_year"),
         F.dayofmonth(d).alias("day_of_month"),
-        F.date_format(d, "EEEE").alias("day_name"),
+        _named(DAYS, F.dayofweek(d)).alias("day_name"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     )
 

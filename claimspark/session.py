@@ -62,28 +62,17 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.master.startswith("local")
-    except Exception:
-        return False
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for materialised intermediate results and job state.
 
     Read from the session's ``spark.checkpoint.dir`` (a folder every executor
-    can reach).  Only a single-machine ``local`` session without one gets a
-    fresh private folder; on a cluster the setting is required.
+    can reach).  A session without one uses a folder beside its tables, in the
+    warehouse, which executors have to reach in any case.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a shared folder for intermediate tables"
-            )
-        root = tempfile.mkdtemp(prefix="claimspark-")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         sc.setCheckpointDir(root)
     return root
 

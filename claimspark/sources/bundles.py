@@ -30,11 +30,15 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_r
 def landed_files(bundle_files: DataFrame, family: str | None = None, stored: bool = True) -> DataFrame:
     """Distinct landed files (one row per ``file_path``), optionally of one family.
 
-    Rows read from Parquet are told apart by their position in storage: the
-    paths listed more than once are stored with the position of their first
-    row, and the other rows of those paths are left out of the scan.  Rows
-    without such a position are grouped by path; ``stored=False`` says at once
-    that they have none, as in a stream's batch.
+    A table with many more scan tasks than the session has cores is read in place:
+    rows are told apart by their position in storage, so only paths are
+    shuffled.  The paths listed more than once are stored with the position of
+    their first row, and the other rows of those paths are left out of the scan.
+
+    The text of a smaller table, which would keep only a few tasks busy with
+    parsing, is spread by path over all cores, and so are rows without a
+    position in storage.  ``stored=False`` says at once that they have none, as
+    in a stream's batch.
     """
     files = bundle_files
     if family is not None:
@@ -45,6 +49,9 @@ def landed_files(bundle_files: DataFrame, family: str | None = None, stored: boo
         placed = files.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
     except AnalysisException:
         return files.dropDuplicates(["file_path"])
+    # Up to about one task per core, scans also plan tasks that find no storage block of their own.
+    if files.select("file_path").rdd.getNumPartitions() <= 2 * files.sparkSession.sparkContext.defaultParallelism:
+        return files.dropDuplicates(["file_path"])
     repeated = store(
         placed.groupBy(F.col("file_path").alias("_path"))
         .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))

@@ -24,8 +24,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.functions import parse_instant, to_amount, utc_date
-from claimspark.functions.amounts import MONEY_DECIMAL
+from claimspark.functions import exact_sum, parse_instant, to_amount, utc_date
+from claimspark.functions.amounts import amount_parts
 from claimspark.plans import silver
 from claimspark.sources import bundles
 from claimspark.streaming.claim_store import ClaimStore, _exists, write_layer
@@ -49,14 +49,16 @@ def _intake_rows(claims: DataFrame, sign: int) -> DataFrame:
         "_ingest_ts",
     )
     created = parse_instant(F.col("c.created"))
-    amount = to_amount(F.col("c.total.value")).try_cast(MONEY_DECIMAL)
+    amount = to_amount(F.col("c.total.value"))
+    exact, large = amount_parts(amount)
     late = F.coalesce(
         F.col("_ingest_ts") > created + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"), F.lit(False)
     )
     return c.select(
         utc_date(created).alias("created_date"),
         F.lit(sign).alias("d_claims"),
-        (amount * F.lit(sign)).alias("d_amount"),
+        (exact * F.lit(sign)).alias("d_amount"),
+        (large * F.lit(sign)).alias("d_large"),
         F.when(amount.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("d_amount_n"),
         F.when(late, F.lit(sign)).otherwise(F.lit(0)).alias("d_late"),
     )
@@ -105,6 +107,7 @@ class BundleStream:
         per_day = deltas.groupBy("created_date").agg(
             F.sum("d_claims").cast("bigint").alias("d_claims"),
             F.sum("d_amount").alias("d_amount"),
+            F.sum("d_large").alias("d_large"),
             F.sum("d_amount_n").cast("bigint").alias("d_amount_n"),
             F.sum("d_late").cast("bigint").alias("d_late"),
         )
@@ -132,14 +135,15 @@ class BundleStream:
         """Claims per UTC creation date, total amount and late arrivals."""
         sums = self.spark.read.parquet(self.daily_path).groupBy("created_date").agg(
             F.sum("d_claims").cast("bigint").alias("claims"),
-            F.sum("d_amount").alias("amount"),
+            F.coalesce(F.sum("d_amount").cast("double"), F.lit(0)).alias("amount"),
+            F.coalesce(F.sum("d_large"), F.lit(0)).alias("large"),
             F.sum("d_amount_n").alias("amount_n"),
             F.sum("d_late").cast("bigint").alias("late_claims"),
         )
         return sums.filter(F.col("claims") > 0).select(
             "created_date",
             "claims",
-            F.when(F.col("amount_n") > 0, F.col("amount").cast("double")).alias("total_amount"),
+            F.when(F.col("amount_n") > 0, F.col("amount") + F.col("large")).alias("total_amount"),
             "late_claims",
         )
 
@@ -165,6 +169,6 @@ def claim_intake_daily(facts: DataFrame) -> DataFrame:
     late = F.col("_ingest_ts") > F.col("claim_created_ts") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     return facts.groupBy(utc_date("claim_created_ts").alias("created_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("claims"),
-        F.sum(F.col("claim_total_amount").try_cast(MONEY_DECIMAL)).cast("double").alias("total_amount"),
+        exact_sum("claim_total_amount").alias("total_amount"),
         F.count_if(F.coalesce(late, F.lit(False))).cast("bigint").alias("late_claims"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimspark.functions import (
@@ -20,6 +21,9 @@ from claimspark.functions import (
     utc_text,
     written_date,
 )
+from claimspark.plans.analytics import patient_prior_claim_features
+from claimspark.plans.gold import dim_date
+from claimspark.streaming.bundle_stream import claim_intake_daily
 
 
 def _sha(text: str) -> str:
@@ -103,3 +107,33 @@ def test_exact_sums_do_not_depend_on_partitioning(spark):
         assert abs(row.m - expected_sum / sum(v is not None for v in values)) < 1e-9
     empty = df.filter("v is null").agg(exact_sum("v").alias("s"), exact_avg("v").alias("m")).first()
     assert empty.s is None and empty.m is None
+
+
+def test_only_iso_text_is_a_date(spark):
+    texts = ["2019-03-01", "2019-03", "2019", " 2019-03-01 ", "2019-03-01T23:30:00-05:00", "2019031", "2019-03-01Tjunk", "2019-02-30", "junk", "", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", written_date("t").alias("d"))
+    dates = [str(r.d) if r.d else None for r in found.orderBy("i").collect()]
+    assert dates == ["2019-03-01", "2019-03-01", "2019-01-01", "2019-03-01", "2019-03-01", None, None, None, None, None, None]
+
+
+def test_calendar_names_ignore_the_session_zone(spark):
+    facts = spark.sql("SELECT DATE'2011-12-30' AS service_start_date, DATE'2012-01-01' AS service_end_date")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")  # a zone that skipped 30 December 2011
+        days = {str(r.calendar_date): (r.day_name, r.month_name) for r in dim_date(facts).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == {"2011-12-30": ("Friday", "December"), "2011-12-31": ("Saturday", "December"), "2012-01-01": ("Sunday", "January")}
+
+
+def test_amounts_beyond_the_decimal_type_count(spark):
+    """A mean over earlier claims and a daily total that hold an amount of 1e30."""
+    rows = [("a", 1e30, 1), ("b", 2.0, 2), ("c", None, 3), ("d", 1.0, 26), ("e", 5.0, 30)]
+    facts = spark.createDataFrame(rows, "claim_id string, claim_total_amount double, hour int").selectExpr(
+        "claim_id", "'p' AS patient_id", "claim_total_amount",
+        "timestamp_seconds(3600 * hour) AS claim_created_ts", "timestamp_seconds(0) AS _ingest_ts",
+    )
+    prior = {r.claim_id: r.prior_avg_amount for r in patient_prior_claim_features(facts).collect()}
+    assert prior == {"a": None, "b": 1e30, "c": 5e29, "d": 5e29, "e": pytest.approx(1e30 / 3)}
+    assert {str(r.created_date): r.total_amount for r in claim_intake_daily(facts).collect()} == {"1970-01-01": 1e30, "1970-01-02": 6.0}
