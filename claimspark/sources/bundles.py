@@ -88,9 +88,13 @@ def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4", stored: boo
     A file that does not parse keeps its text in ``_corrupt_record`` and has
     null parsed columns.
     """
-    files = landed_files(bundle_files, family, stored).select("file_path", "landed_ts", "content")
+    return parsed_bundles(landed_files(bundle_files, family, stored), F.lit(RECORD_SOURCES.get(family, family)))
+
+
+def parsed_bundles(files: DataFrame, record_source: Column) -> DataFrame:
+    """The raw bundle row of every row of ``files (file_path, landed_ts, content)``."""
     env = files.select(
-        "file_path", "landed_ts", "content", _parsed_envelope(F.col("content")).alias("b")
+        "file_path", "landed_ts", "content", record_source.alias("source"), _parsed_envelope(F.col("content")).alias("b")
     )
     ok = parses_as_bundle(F.col("b"))
 
@@ -105,7 +109,7 @@ def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4", stored: boo
         parsed("entry").alias("entry"),
         F.when(~ok, F.col("content")).alias("_corrupt_record"),
         F.col("landed_ts").alias("_ingest_ts"),
-        F.lit(RECORD_SOURCES.get(family, family)).alias("_record_source"),
+        F.col("source").alias("_record_source"),
         F.col("file_path").alias("_source_file"),
     )
 

@@ -29,6 +29,10 @@ def bronze_csv_procedures(procedure_rows: DataFrame, load_ts=None) -> DataFrame:
 
 
 def bronze_csv_payers(payer_rows: DataFrame, load_ts=None, file_name: str = "payers.csv") -> DataFrame:
-    """Raw payers extract with lineage, one row per delivered row."""
-    rows = payer_rows.select(*[F.col(c).cast("string").alias(c) for c in schemas.PAYER_COLUMNS])
-    return lineage_stamp(rows, CSV_SOURCE, _load_ts(load_ts), file_name)
+    """Raw payers extract with lineage, one row per delivered row.
+
+    ``file_name`` is the delivered file, or a column of ``payer_rows`` that holds it.
+    """
+    source = file_name if isinstance(file_name, Column) else F.lit(file_name)
+    rows = payer_rows.select(*[F.col(c).cast("string").alias(c) for c in schemas.PAYER_COLUMNS], source.alias("_file"))
+    return lineage_stamp(rows, CSV_SOURCE, _load_ts(load_ts), F.col("_file")).drop("_file")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from claimspark.sources.extracts import CSV_SOURCE
 
+CCDA_SOURCE = "SOURCE_CCDA"
+
 MEMBER_SCHEMA = (
     "family string, archive_path string, member string, size bigint, content binary, "
     "fetched_ts timestamp, error string"
@@ -223,6 +225,6 @@ def bronze_ccda(documents: DataFrame) -> DataFrame:
         "value",
         (F.col("pos") + 1).cast("bigint").alias("line_number"),
         F.col("landed_ts").alias("_ingest_ts"),
-        F.lit("SOURCE_CCDA").alias("_record_source"),
+        F.lit(CCDA_SOURCE).alias("_record_source"),
         F.col("file_path").alias("_source_file"),
     )

@@ -87,3 +87,32 @@ def test_unpacking_again_replaces_the_earlier_output(spark, tmp_path):
         spark.createDataFrame([(path, "csv", None, archive.getvalue())], schema).write.mode("overwrite").parquet(target)
         for _ in range(2):
             assert [(r.archive_path, r.member) for r in jobs.landing_unzip(spark, str(tmp_path)).collect()] == [(path, "csv/patients.csv")]
+
+
+def test_raw_tables_of_loose_files(spark, tmp_path):
+    root = tmp_path / "landed here+now"
+    made = {
+        "fhir_r4/delivery=0043/a b.json": '{"resourceType": "Bundle", "entry": [{"resource": {}}, {"resource": {}}]}',
+        "fhir_stu3/x.json": '{"resourceType": "Bundle"}',
+        "fhir_dstu2/empty.json": "",
+        "ccda/50% off.xml": "<a>\n</a>\n",
+        "ccda/empty.xml": "",
+        "csv/delivery=0001/procedures.csv": ",".join(PROCEDURE_COLUMNS) + '\n2020-01-01,p,,007,"a\r\nb",1,,\n2020-01-01,p,,007,"a\r\nb",1,,\n',
+        "csv/delivery=0002/procedures.csv": ",".join(PROCEDURE_COLUMNS) + "\n",
+        "payers.csv": "",
+    }
+    for name, text in made.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    target = str(tmp_path / "raw")
+    for _ in range(2):  # a second load replaces the first
+        report = {r.file_path: (r.record_source, r.records) for r in folders.load_raw_tables(spark, str(root), target).collect()}
+    assert report == {
+        "fhir_r4/delivery=0043/a b.json": ("SOURCE_FHIR_R4", 2), "fhir_stu3/x.json": ("SOURCE_FHIR_STU3", 0),
+        "fhir_dstu2/empty.json": ("SOURCE_FHIR_DSTU2", None), "ccda/50% off.xml": ("SOURCE_CCDA", 2), "ccda/empty.xml": ("SOURCE_CCDA", 0),
+        "csv/delivery=0001/procedures.csv": ("SOURCE_CSV", 2), "csv/delivery=0002/procedures.csv": ("SOURCE_CSV", 0),
+        "payers.csv": ("SOURCE_CSV", 0),
+    }
+    procedure = folders.raw_table(spark, target, "bronze_csv_procedures").first()
+    assert (procedure.CODE, procedure.DESCRIPTION, procedure.ENCOUNTER) == ("007", "a\r\nb", None)
+    assert folders.raw_table(spark, target, "bronze_fhir_dstu2").first()._corrupt_record == ""
