@@ -1,113 +1,234 @@
 """Feature mart kept current delivery by delivery.
 
-After a delivery is merged into the claim store, only what it can change is
-recomputed:
-
-* the claim fact and line statistics of the claims it added or replaced;
-* the statistics of every patient and provider of those claims, old and new
-  versions alike (a re-sent claim can move between patients or providers);
-* the mart rows of the changed claims and of every claim of an affected
-  patient or provider, whose peer ratios move with the statistics.
-
-Each delivery writes its rows of these tables to a folder of its own, and the
-latest row per key counts.  After the last delivery the mart
-equals a full build over all deliveries.
+Claims are parsed once, however many deliveries are waiting, and stored by
+delivery.  Applying a delivery then touches only its own keys:
+
+* a claim whose new version wins is stored with a plus sign, and the version it
+  replaces with a minus sign;
+* the signed rows are added to the stored statistics of their patients and
+  providers; a table of claim counts per provider and patient keeps the number
+  of distinct patients exact.  Only where the largest amount of a patient or
+  provider was taken away is the next largest looked up among that one's claims.
+
+Each delivery writes its rows to folders of its own, and the latest row per key
+counts.  The mart joins the current claims to the current statistics, so after
+every delivery it equals a full build over the deliveries applied so far, and it
+can be read as it stood after any of them.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions import is_blank
+from claimspark.functions.amounts import MONEY_DECIMAL, amount_parts
 from claimspark.plans import features, gold, silver
-from claimspark.streaming.claim_store import ClaimStore, LatestTable, MergeLog
-from claimspark.streaming.incremental import extract_claims
+from claimspark.session import store
+from claimspark.sources import bundles
+from claimspark.streaming.claim_store import MergeLog, _exists, write_layer
+
+STATISTICS = (
+    f"kind string, id string, patient_id string, claims long, exact_amount {MONEY_DECIMAL}, large_amount double, "
+    "amounts long, line_count long, max_amount double, patients long, layer long"
+)
+
+
+def claim_versions(bundle_files: DataFrame) -> DataFrame:
+    """The latest version of each claim in every delivery: ``delivery_id``, facts, line statistics and order."""
+    r4 = bundle_files.filter(F.col("family") == "fhir_r4")
+    deliveries = r4.groupBy(F.col("file_path").alias("_source_file")).agg(F.min("delivery_id").alias("delivery_id"))
+    claims = silver.claims_passing(silver.claim_extract(bundles.resource_split(bundles.bronze_bundles(bundle_files, "fhir_r4"))))
+    # Facts and lines are built per claim id, so each delivery's copy of a claim gets an id of its own for a while.
+    own_id = F.concat_ws(":", F.col("delivery_id").cast("string"), "claim_id")
+    versions = store(silver.claim_dedup(claims.join(deliveries, "_source_file").withColumn("claim_id", own_id)), "claim-versions")
+    facts = gold.fact_claim(versions).drop("patient_reference_raw", "provider_reference_raw")
+    place = F.instr("claim_id", F.lit(":"))
+    return (
+        facts.join(features.line_stats(silver.claim_lines(versions)), "claim_id")
+        .join(versions.select("claim_id", F.struct(*silver.LATEST_KEYS).alias("version")), "claim_id")
+        .withColumn("delivery_id", F.left("claim_id", place - 1).cast("bigint"))
+        .withColumn("claim_id", F.substring("claim_id", place + 1, F.length("claim_id")))
+    )
+
+
+def _latest(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key's row of the latest delivery."""
+    values = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "layer").alias("s")).select(*keys, "s.*")
 
 
 class FeatureMartIncremental:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.claims = ClaimStore(spark, os.path.join(root, "claim_store"))
-        self.facts = LatestTable(spark, os.path.join(root, "fact_claim"), "claim_id")
-        self.lines = LatestTable(spark, os.path.join(root, "line_stats"), "claim_id")
-        self.patients = LatestTable(spark, os.path.join(root, "patient_stats"), "patient_id")
-        self.providers = LatestTable(spark, os.path.join(root, "provider_stats"), "provider_id")
-        self.mart = LatestTable(spark, os.path.join(root, "mart"), "claim_id")
+        self.versions_path = os.path.join(root, "versions")
+        self.changes_path = os.path.join(root, "changes")
+        self.statistics_path = os.path.join(root, "statistics")
         self.log = MergeLog(spark, os.path.join(root, "applied"))
 
-    def apply(self, bundle_files: DataFrame, delivery_id: int) -> bool:
-        """Bring the mart up to date with a delivery; False if that was done before.
+    def stage(self, bundle_files: DataFrame) -> list[int]:
+        """Parse and store all claims of ``bundle_files``; returns their deliveries in order.
 
-        The delivery is logged once the mart is written.  After a stop before
-        that, applying it again redoes every table's layer.
+        Staging a delivery again replaces its stored claims.
+        """
+        rows = claim_versions(bundle_files)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(self.versions_path)
+        # The delivery numbers: one small row per weekly delivery.
+        r4 = bundle_files.filter(F.col("family") == "fhir_r4")
+        return [r.delivery_id for r in r4.select("delivery_id").distinct().orderBy("delivery_id").collect()]
+
+    @cached_property
+    def schema(self) -> str:
+        """The columns of a stored claim version."""
+        stored = self.spark.read.parquet(self.versions_path).drop("delivery_id").schema
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _changes(self) -> DataFrame:
+        return self._read(self.changes_path, self.schema + ", sign int, layer long")
+
+    def apply(self, delivery_id: int) -> bool:
+        """Bring the mart up to date with a staged delivery; False if that was done before.
+
+        The delivery is logged once all its rows are written.  After a stop
+        before that, applying it again writes the same rows to the same places.
         """
         layer = int(delivery_id)
         if layer in self.log:
             return False
-        files = bundle_files.filter(F.col("delivery_id") == F.lit(delivery_id))
-        self.claims.merge(layer, extract_claims(files))
-        changed = self.claims.changed(layer)
-        old_facts = self.facts.current(before=layer)
-        new_facts = gold.fact_claim(changed)
-        self.facts.write(new_facts, layer)
-        self.lines.write(features.line_stats(silver.claim_lines(changed)), layer)
-
-        ids = self.facts.layer(layer)
-        moved = ids.select("claim_id", "patient_id", "provider_id")
-        if old_facts is not None:
-            moved = moved.unionByName(
-                old_facts.join(ids.select("claim_id"), "claim_id", "left_semi").select(
-                    "claim_id", "patient_id", "provider_id"
-                )
-            )
-        patients = moved.filter(~is_blank("patient_id")).select("patient_id").distinct()
-        providers = moved.filter(~is_blank("provider_id")).select("provider_id").distinct()
-
-        # Read several times below; kept for the duration of this delivery only.
-        facts_now = self.facts.current().persist()
-        patients = patients.persist()
-        providers = providers.persist()
-        try:
-            self.patients.write(
-                features.patient_stats(facts_now.join(patients, "patient_id", "left_semi")), layer
-            )
-            self.providers.write(
-                features.provider_stats(facts_now.join(providers, "provider_id", "left_semi")), layer
-            )
+        self._store_changes(layer)
+        self._store_statistics(layer)
+        return True
 
-            target = (
-                ids.select("claim_id")
-                .unionByName(facts_now.join(patients, "patient_id", "left_semi").select("claim_id"))
-                .unionByName(facts_now.join(providers, "provider_id", "left_semi").select("claim_id"))
-                .distinct()
-            )
-            base = facts_now.join(target, "claim_id", "left_semi")
-            rows = features.assemble_mart(
-                base,
-                self.lines.current(),
-                self.patients.current(),
-                self.providers.current(),
-            )
-            self.mart.write(rows, layer)
-        finally:
-            for df in (facts_now, patients, providers):
-                df.unpersist()
+    def apply_in_order(self, deliveries: list[int]) -> None:
+        """Apply several staged deliveries, skipping those applied before.
+
+        The changes of a delivery do not depend on statistics, so they are
+        worked out while the statistics of the one before are merged.
+        """
+        waiting = [int(d) for d in deliveries if int(d) not in self.log]
+        with ThreadPoolExecutor(1) as ahead:
+            stored = [ahead.submit(self._store_changes, layer) for layer in waiting]
+            try:
+                for layer, changes in zip(waiting, stored, strict=True):
+                    changes.result()
+                    self._store_statistics(layer)
+            finally:
+                ahead.shutdown(cancel_futures=True)
+
+    def _store_changes(self, layer: int) -> None:
+        new = self._read(self.versions_path, self.schema + ", delivery_id long").filter(F.col("delivery_id") == layer).drop("delivery_id")
+        earlier = _exists(self.spark, self.changes_path)
+        write_layer(self._signed(new, layer) if earlier else new.withColumn("sign", F.lit(1)), self.changes_path, layer)
+
+    def _store_statistics(self, layer: int) -> None:
+        changes = self._changes().filter(F.col("layer") <= layer)
+        delta = changes.filter(F.col("layer") == layer)
+        earlier = _exists(self.spark, self.statistics_path)
+        before = self._read(self.statistics_path, STATISTICS).filter(F.col("layer") < layer) if earlier else None
+        pairs = self._pairs(delta, before)
+        write_layer(pairs.unionByName(self._entities(delta, changes, before, pairs)), self.statistics_path, layer)
         self.log.record(layer)
-        return True
 
-    def current(self) -> DataFrame:
-        return self.mart.current().select(*features.FEATURE_NAMES)
+    def _signed(self, new: DataFrame, layer: int) -> DataFrame:
+        """New versions that win, and the versions that they replace."""
+        own = self._changes().filter((F.col("layer") < layer) & (F.col("sign") == 1)).join(new.select("claim_id"), "claim_id", "left_semi")
+        row = F.struct(*new.columns)
+        old = _latest(own, "claim_id").select(F.col("claim_id"), row.alias("old"))
+        both = new.select("claim_id", row.alias("new")).join(old, "claim_id", "left")
+        won = both.filter(F.col("old").isNull() | (F.col("new.version") > F.col("old.version")))
+        sides = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")), F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")))
+        return won.select(F.explode(sides).alias("side")).select("side.row.*", "side.sign").filter(F.col("version").isNotNull())
+
+    @staticmethod
+    def _pairs(delta: DataFrame, before: DataFrame | None) -> DataFrame:
+        """Claims per provider and patient of the changed claims; ``patients`` tells whether the pair came or went."""
+        keys = ["id", "patient_id"]
+        moved = (
+            delta.filter(~is_blank("provider_id") & F.col("patient_id").isNotNull())
+            .groupBy(F.col("provider_id").alias("id"), "patient_id").agg(F.sum("sign").alias("moved"))
+        )
+        if before is None:
+            known = moved.select(*keys, F.lit(0).alias("had"))
+        else:
+            own = before.filter(F.col("kind") == "pair").select(*keys, "claims", "layer").join(moved.select(*keys), keys, "left_semi")
+            known = _latest(own, *keys).select(*keys, F.col("claims").alias("had"))
+        had = F.coalesce("had", F.lit(0))
+        now = had + F.col("moved")
+        return _statistics(moved.join(known, keys, "left"), kind=F.lit("pair"), claims=now, patients=(now > 0).cast("int") - (had > 0).cast("int"))
+
+    @staticmethod
+    def _entities(delta: DataFrame, changes: DataFrame, before: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """The statistics of every patient and provider of a changed claim, after the change."""
+        keys, sign, amount = ["kind", "id"], F.col("sign"), F.col("claim_total_amount")
+        exact, large = amount_parts(amount)
+        moved = _by_entity(delta, "claim_line_count").groupBy(*keys).agg(
+            F.sum(sign).alias("claims"), F.sum(exact * sign).alias("exact_amount"), F.sum(large * sign).alias("large_amount"),
+            F.sum(F.when(amount.isNotNull(), sign)).alias("amounts"), F.sum(F.col("claim_line_count") * sign).alias("line_count"),
+            F.max(F.when(sign > 0, amount)).alias("came"), F.max(F.when(sign < 0, amount)).alias("went"),
+        )
+        reached = pairs.groupBy(F.lit("provider").alias("kind"), "id").agg(F.sum("patients").alias("patients"))
+        moved = moved.join(reached, keys, "left")
+        sums = ["claims", "exact_amount", "large_amount", "amounts", "line_count", "patients"]
+        if before is None:
+            return _statistics(moved, max_amount=F.col("came"), **{c: F.coalesce(F.col(c), F.lit(0)) for c in sums})
+        known = _latest(before.drop("patient_id").join(moved.select(*keys), keys, "left_semi"), *keys)
+        both = moved.join(known.select(*keys, F.struct(*sums, "max_amount").alias("old")), keys, "left")
+        lost = F.col("went") >= F.col("old.max_amount")
+        left = (
+            _by_entity(changes).join(both.filter(lost).select(*keys), keys, "left_semi")
+            .groupBy(*keys, "claim_total_amount").agg(F.sum("sign").alias("rows")).filter(F.col("rows") > 0)
+            .groupBy(*keys).agg(F.max("claim_total_amount").alias("largest_left"))
+        )
+        largest = F.when(lost, F.col("largest_left")).otherwise(F.greatest("came", "old.max_amount"))
+        total = {c: F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"old.{c}"), F.lit(0)) for c in sums}
+        return _statistics(both.join(left, keys, "left"), max_amount=largest, **total)
+
+    def current(self, as_of: int | None = None) -> DataFrame:
+        """The mart after the delivery ``as_of``, by default after the last one applied."""
+        until = F.lit(True) if as_of is None else F.col("layer") <= as_of
+        claims = _latest(self._changes().filter(until & (F.col("sign") == 1)), "claim_id")
+        line_columns = ["line_count_from_detail", "line_net_amount_total", "avg_line_amount", "max_line_amount", "min_line_amount"]
+        statistics = self._read(self.statistics_path, STATISTICS).filter(until & F.col("kind").isin("patient", "provider"))
+        latest = _latest(statistics.drop("patient_id"), "kind", "id")
+        total = F.coalesce(F.col("exact_amount").cast("double"), F.lit(0)) + F.coalesce("large_amount", F.lit(0))
+
+        def named(kind: str, *more: Column) -> DataFrame:
+            return latest.filter(F.col("kind") == kind).select(
+                F.col("id").alias(f"{kind}_id"), F.col("claims").alias(f"{kind}_claim_count"), *more,
+                F.when(F.col("amounts") > 0, total).alias(f"{kind}_total_claim_amount"),
+                F.when(F.col("amounts") > 0, total / F.col("amounts")).alias(f"{kind}_avg_claim_amount"),
+                F.col("max_amount").alias(f"{kind}_max_claim_amount"),
+                F.try_divide(F.col("line_count"), F.col("claims")).alias(f"{kind}_avg_line_count"),
+            )
+
+        providers = named("provider", F.col("patients").alias("provider_unique_patient_count"))
+        mart = features.assemble_mart(claims.drop(*line_columns), claims.select("claim_id", *line_columns), named("patient"), providers)
+        return mart.select(*features.FEATURE_NAMES)
+
+
+def _by_entity(changes: DataFrame, *more: str) -> DataFrame:
+    """Signed claim rows once for their patient and once for their provider, where these are known."""
+    entity = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
+    rows = changes.select(F.inline(F.array(entity("patient"), entity("provider"))), "claim_total_amount", "sign", *more)
+    return rows.filter(~is_blank("id"))
+
+
+def _statistics(rows: DataFrame, **values: Column) -> DataFrame:
+    """Rows of the statistics table; columns that a kind has no use for are null."""
+    fields = [f.split(" ", 1) for f in STATISTICS.split(", ")][:-1]
+    own = {c: F.col(c) for c in ("kind", "id", "patient_id") if c in rows.columns} | values
+    return rows.select(*(own.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields))
 
 
 def feature_mart_incremental(spark: SparkSession, bundle_files: DataFrame, root: str) -> DataFrame:
     """Apply every delivery in order and return the final mart."""
     mart = FeatureMartIncremental(spark, root)
-    r4 = bundle_files.filter(F.col("family") == F.lit("fhir_r4"))
-    # The delivery numbers: one small row per weekly delivery.
-    deliveries = sorted(r.delivery_id for r in r4.select("delivery_id").distinct().collect())
-    for delivery_id in deliveries:
-        mart.apply(r4, delivery_id)
+    mart.apply_in_order(mart.stage(bundle_files))
     return mart.current()

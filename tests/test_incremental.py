@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -44,6 +46,45 @@ def test_procedure_upsert_keeps_conform_keys(spark, data_root):
     assert _sorted(final, cols) == _sorted(expected, cols)
 
 
+def bundle_of_claims(*claims):
+    return json.dumps({"resourceType": "Bundle", "entry": [{"resource": {"resourceType": "Claim", **c}} for c in claims]})
+
+
+def made_deliveries(spark):
+    """Claims, made up for the test, that change amount, patient and provider between deliveries, or arrive out of order."""
+    who = lambda n: {"reference": f"Patient/00000000-0000-4000-8000-{n:012d}"}
+    claim = lambda i, patient, provider, amount, items=1: {
+        "id": i, "patient": who(patient), "provider": who(provider), "total": {"value": amount}, "item": [{"net": {"value": 1.5}}] * items,
+    }
+    deliveries = [
+        (3, 10, [claim("a", 1, 7, 100), claim("b", 1, 7, 50, 2), claim("c", 2, 7, 1e30), claim("a", 1, 7, 120)]),
+        (4, 20, [claim("a", 1, 7, 10), {"id": "d"}]),  # the patient's largest amount is taken away
+        (5, 5, [claim("b", 2, 8, 999)]),  # lands before the version that is stored, so it changes nothing
+        (7, 30, [claim("b", 2, 8, 70), claim("c", 2, 8, None)]),  # to another patient and provider
+        (9, 40, [claim("a", 3, 8, 70), claim("b", 3, 7, "x", 0)]),
+    ]
+    rows = [(f"f{d}", "fhir_r4", d, "s", dt.datetime(2024, 1, 1) + dt.timedelta(days=day), bundle_of_claims(*claims)) for d, day, claims in deliveries]
+    return spark.createDataFrame(rows, "file_path string, family string, delivery_id long, sender_id string, landed_ts timestamp, content string")
+
+
+def same(left, right):
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_mart_equals_a_full_build_after_every_delivery(spark, tmp_path):
+    files = made_deliveries(spark)
+    mart = mart_incremental.FeatureMartIncremental(spark, str(tmp_path / "mart"))
+    done = []
+    for delivery in mart.stage(files):
+        assert mart.apply(delivery) and not mart.apply(delivery)
+        done.append(delivery)
+        target = tmp_path / f"until-{delivery}"
+        files.filter(F.col("delivery_id") <= delivery).write.parquet(str(target / "bundle_files.parquet"))
+        assert same(mart.current(), Lakehouse(spark, str(target)).claim_features), delivery
+    for delivery in done:
+        assert same(mart.current(as_of=delivery), Lakehouse(spark, str(tmp_path / f"until-{delivery}")).claim_features), delivery
+
+
 def test_incremental_mart_equals_full_build(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     files = read_input(spark, tables, "bundle_files")
