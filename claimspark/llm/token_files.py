@@ -9,14 +9,18 @@ zstandard tool can still decompress the file as a whole.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,38 +82,81 @@ class TokenFile:
 
     def tokens(self, place: int) -> np.ndarray:
         """The token ids of the document at a place of the file."""
-        frame = self.frames[place]
-        self.source.seek(int(self.starts[place]))
-        ids = self.unpack.decompress(self.source.read(int(frame["packed"])), max_output_size=int(frame["size"]))
-        if len(ids) != frame["size"] or xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF != frame["checksum"]:
-            raise ValueError(f"document {self.docs[place]} is damaged")
-        return np.frombuffer(ids, self.id_type)
+        return next(self.run(place, place + 1))
 
+    def run(self, first: int, end: int) -> Iterator[np.ndarray]:
+        """The token ids of documents that follow each other, fetched in one read."""
+        self.source.seek(int(self.starts[first]))
+        packed = memoryview(self.source.read(int(self.starts[end] - self.starts[first])))
+        at = (self.starts[first : end + 1] - self.starts[first]).tolist()
+        for i, frame in enumerate(self.frames[first:end]):
+            ids = self.unpack.decompress(packed[at[i] : at[i + 1]], max_output_size=int(frame["size"]))
+            if len(ids) != frame["size"] or xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF != frame["checksum"]:
+                raise ValueError(f"document {self.docs[first + i]} is damaged")
+            yield np.frombuffer(ids, self.id_type)
 
-class WordEncoder:
-    """Token ids of whole texts, with each distinct word encoded once.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are those of its words in a row.  A worker process keeps the words it knows
-    from one task to the next.
+def keeps_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer cuts texts at white space, and words before their closing punctuation.
+
+    Then the ids of a text are those of its words in a row.  Tokenizers that
+    cut by a pattern and drop the rest are recognised.
+    """
+    first = definition.get("pre_tokenizer") or {}
+    if first.get("type") == "Sequence":
+        first = first["pretokenizers"][0]
+    pattern = first.get("pattern", {}).get("Regex")
+    if first.get("type") != "Split" or first.get("behavior") != "Removed" or not first.get("invert") or not pattern:
+        return False
+    pieces = [m.group() for m in regex.finditer(pattern, "\u00e9b, c'.  1 2\n\n; -- .\td")]
+    return pieces == ["\u00e9b", ",", "c", "'.", "1", "2", ";", "--", ".", "d"]
+
+
+class TextEncoder:
+    """Token ids of whole texts, with each distinct word encoded once where the tokenizer allows it.
+
+    A word is looked up without its closing punctuation, and in lower case if
+    the tokenizer ignores case, so that fewer words have to be encoded.  A
+    worker process keeps the words it knows from one task to the next.
     """
 
     def __init__(self, definition: str, id_type: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer, self.id_type, self.known = Tokenizer.from_str(definition), id_type, {}
+        self.tokenizer, self.id_type, self.known = Tokenizer.from_str(definition), np.dtype(id_type), {}
+        parts = json.loads(definition)
+        self.by_word = keeps_words_apart(parts)
+        normal = parts.get("normalizer") or {}
+        self.ignores_case = "Lowercase" in [n["type"] for n in normal.get("normalizers", [normal]) if n]
 
     @staticmethod
     @lru_cache(maxsize=1)
-    def of_process(definition: str, id_type: str) -> WordEncoder:
-        return WordEncoder(definition, id_type)
+    def of_process(definition: str, id_type: str) -> TextEncoder:
+        return TextEncoder(definition, id_type)
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), self.id_type, sum(map(len, ids))).tobytes()
+        ends = [self.id_type.itemsize * n for n in accumulate(map(len, ids), initial=0)]
+        return [flat[a:b] for a, b in pairwise(ends)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        split = []
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(string.punctuation)
+            # Only a letter is sure to be cut from what follows it.
+            split.append((text[: len(stem)], text[len(stem) :]) if stem and stem[-1].isalpha() else (text, ""))
+        pieces = [p for p in {p for pair in split for p in pair} if p not in self.pieces]
+        self.pieces.update(zip(pieces, self._encoded(pieces), strict=True))
+        self.known.update((word, self.pieces[a] + self.pieces[b]) for word, (a, b) in zip(words, split, strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        split = [text.split() for text in texts]
-        new = [w for w in {w for words in split for w in words} if w not in self.known]
-        encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.id_type).tobytes()) for w, e in zip(new, encoded, strict=True))
+        if not self.by_word:
+            return self._encoded([text.decode() for text in texts])
+        if len(self.known) > KNOWN_WORDS or not self.known:
+            self.known, self.pieces = {}, {"": b""}
+        split = [(text.lower() if self.ignores_case else text).split() for text in texts]
+        self._learn([w for w in {w for words in split for w in words} if w not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -133,7 +180,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         tokens = 0
         for batch in batches:
             if encoder is None:
-                encoder = WordEncoder.of_process(definition.value, id_type)
+                encoder = TextEncoder.of_process(definition.value, id_type)
                 path, stream = create(folder, "tokens", ".zst")
                 file = TokenFileWriter(stream, id_type)
             for first in range(0, batch.num_rows, SLICE):
@@ -166,7 +213,7 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
                 with open_random(path) as source:
                     file = TokenFile(source)
                     for first in range(0, len(file.docs), 256):
-                        ids = [file.tokens(i).astype("<u4") for i in range(first, min(first + 256, len(file.docs)))]
+                        ids = [x.astype("<u4") for x in file.run(first, min(first + 256, len(file.docs)))]
                         counts = np.array([len(x) for x in ids])
                         yield as_batch(
                             TOKENS, id=file.docs[first : first + 256], start=start + np.cumsum(counts) - counts, n_tokens=counts,

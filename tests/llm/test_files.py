@@ -31,6 +31,21 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, nothing, to
     assert token_files.read_token_files(empty).count() == 0
 
 
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_equal_those_of_whole_texts_for_any_tokenizer(tokenizer_file, odd_texts, name, by_word):
+    path = tokenizer_file.replace("word_bpe_49k.json", name)
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.TextEncoder(f.read(), "<u4")
+    assert encoder.by_word == by_word
+    texts = [t or "" for t in odd_texts] + [
+        "It's Ann's, they'LL say: 'so'. (\u00c9t\u00e9!) end...", "a\u2026. b'. c's. e\u0301. \u039f\u03a3. I\u0307. '' 's 5's 5.5. x\u00a0y.\u2003z;", "A.B.C. \u4f60\u597d\u3002. \U0001f600! _a_ __",
+    ]
+    whole = Tokenizer.from_file(path)
+    for _ in range(2):
+        found = encoder.encode([t.encode() for t in texts])
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_one_document_is_read_alone_and_checked():
     out = io.BytesIO()
     out.close = lambda: None
