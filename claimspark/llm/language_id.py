@@ -146,20 +146,34 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train_language_model(docs: DataFrame, docs_per_language: int = 300, bytes_per_doc: int = 4096, updates: int = 400) -> ByteGru | None:
+def spread_bytes(text: Column, pieces: int, size: int) -> Column:
+    """``pieces`` runs of ``size`` bytes at even distances from the start to the end of a text; a shorter text is taken whole."""
+    room = F.octet_length(text) - size
+    taken = [F.substring(text, (F.lit(i) * room / (pieces - 1)).cast("int") + 1, F.lit(size)) for i in range(pieces)]
+    return F.when(F.octet_length(text) > pieces * size, F.concat(*taken)).otherwise(text)
+
+
+def train_language_model(
+    docs: DataFrame, docs_per_language: int = 300, bytes_per_doc: int = 4096, updates: int = 400, most_languages: int = 100
+) -> ByteGru | None:
     """A network trained on labelled ``docs (doc_id, text, lang)`` that are not held out.
 
     The sample has up to ``docs_per_language`` documents of each language, by a
-    hash of their ids, and up to ``bytes_per_doc`` bytes of each, which bounds
-    what the training process holds.  Returns None if no document has a label.
+    hash of their ids, and up to ``bytes_per_doc`` bytes of each, from all parts
+    of the text.  Of more than ``most_languages`` labels, those with the most
+    documents are learned.  Together this bounds what the training process
+    holds.  Of rows that share a doc_id, the one with the smallest label and text
+    counts.  Returns None if no document has a label.
     """
     labelled = docs.filter(~held_out() & F.col("lang").isNotNull())
+    common = labelled.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(most_languages)
+    labelled = labelled.filter(F.col("lang").isin([r.lang for r in common.collect()]))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     drawn = labelled.select("lang", "doc_id", nth.alias("nth")).filter(F.col("nth") <= docs_per_language).select("doc_id")
-    start = F.substring(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 1, bytes_per_doc)
+    text = spread_bytes(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 8, bytes_per_doc // 8)
     rows = (
-        labelled.join(F.broadcast(drawn), "doc_id", "left_semi").select("doc_id", "lang", start.alias("text"))
-        .filter(F.octet_length("text") > 0).dropDuplicates(["doc_id"]).collect()
+        labelled.join(F.broadcast(drawn), "doc_id", "left_semi").select("doc_id", "lang", text.alias("text"))
+        .filter(F.octet_length("text") > 0).groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).select("doc_id", "row.*").collect()
     )
     if not rows:
         return None

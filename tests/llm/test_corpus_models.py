@@ -41,6 +41,23 @@ def test_held_out_documents_are_recognised(spark, data_root):
     assert judged.filter("found = lang").count() >= 0.98 * judged.filter("lang is not null and found != 'und'").count()
 
 
+def test_texts_that_open_with_the_same_boilerplate_are_told_apart(spark):
+    """Documents made up for the test: 6,000 equal bytes first, then words of one of two languages."""
+    draw = random.Random(1)
+    words = {"aa": ["kato", "limo", "tuka"], "bb": ["schwer", "nicht", "zwei"]}
+    rows = [(i, "Terms apply to all. " * 300 + " ".join(draw.choices(words[lang], k=1000)), lang) for i in range(60) for lang in [("aa", "bb")[i // 2 % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs, updates=100)
+    judged = docs.select("lang", language_id.language(model, F.col("text"))["lang"].alias("found"))
+    assert judged.filter("found = lang").count() >= 57
+
+
+def test_only_the_most_common_labels_are_learned(spark):
+    rows = [(i, "some words", "en" if i % 2 else f"junk{i}") for i in range(80)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), updates=1, most_languages=3)
+    assert len(model.languages) == 3 and "en" in model.languages
+
+
 def test_texts_without_letters_have_no_language(documents, nothing):
     model = language_id.train_language_model(documents, updates=2)
     found = documents.select("text", language_id.language(model, F.col("text")).alias("l")).collect()
