@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import reduce
+from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimspark.plans import features, gold, governance, reports, silver
 from claimspark.session import store
@@ -23,6 +24,13 @@ from claimspark.sources.tables import read_input
 
 LAYERS = ["bronze", "silver", "gold", "reporting", "governance"]
 
+# Tables written at the same time: most are too small to keep a cluster busy alone.
+WRITES_AT_ONCE = 8
+
+# Released tables are kept twice; a view of one row names the set that readers see.
+SLOTS = ("a", "b")
+LIVE_SLOT = "live_slot"
+
 FEATURE_VIEW = "ai_claim_features"
 FEATURE_MART = "mv_ai_claim_features"
 
@@ -90,13 +98,44 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None, prefix
 
     Namespaces are named ``<prefix><layer>``.  Returns one row per published
     table: ``(layer, table_name, row_count)``.
+
+    Tables that do not need each other are written side by side, and rows are
+    counted while they are written.
     """
     ensure_layers(spark, root, prefix)
-    published: list[tuple[str, str]] = []
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        try:
+            counts = _publish_all(spark, tables_dir, run_ts, prefix, pool)
+            published = [(*table, rows.result()) for table, rows in counts.items()]
+        finally:
+            pool.shutdown(cancel_futures=True)
+    publish_feature_view(spark, prefix=prefix)
+    published.append(("reporting", FEATURE_VIEW, counts["gold", FEATURE_MART].result()))
+    return spark.createDataFrame(published, "layer string, table_name string, row_count long")
+
+
+def _publish_all(spark: SparkSession, tables_dir: str, run_ts, prefix: str, pool: ThreadPoolExecutor) -> dict[tuple[str, str], Future]:
+    """Start writing every table; returns the coming number of rows of each.
+
+    Tables are started in order, each after all that it reads, so a table that
+    waits for another never keeps that one from being written.
+    """
+    counts: dict[tuple[str, str], Future] = {}
+
+    def put(layer: str, name: str, comment: str, build: Callable[[], DataFrame], **kw) -> Callable[[], DataFrame]:
+        """Start writing a table; the result waits until it is stored, and reads it."""
+
+        def write() -> int:
+            seen = Observation()
+            publish_table(build().observe(seen, F.count(F.lit(1)).alias("rows")), prefix + layer, name, comment, **kw)
+            return seen.get["rows"]
+
+        counts[layer, name] = rows = pool.submit(write)
+
+        def stored() -> DataFrame:
+            rows.result()
+            return spark.table(f"{prefix}{layer}.{name}")
 
-    def put(layer: str, name: str, comment: str, build: Callable[[], DataFrame], **kw) -> DataFrame:
-        stored = publish_table(build(), prefix + layer, name, comment, **kw)
-        published.append((layer, name))
         return stored
 
     def read(name: str) -> DataFrame:
@@ -124,95 +163,137 @@ def refresh(spark: SparkSession, tables_dir: str, root: str, run_ts=None, prefix
 
     # silver
     split = put("silver", "silver_fhir_r4_resources", "Every R4 bundle entry, one row per resource.",
-                lambda: bundles.resource_split(r4), partition_by=["resource_type"])
+                lambda: bundles.resource_split(r4()), partition_by=["resource_type"])
     extract = put("silver", "silver_claim_fhir_r4", "Claim entries with payload and lineage.",
-                  lambda: silver.claim_extract(split))
+                  lambda: silver.claim_extract(split()))
     put("silver", "silver_quarantine", "Extracted claims failing validation.",
-        lambda: silver.claim_quarantine(extract, run_ts))
-    passing = silver.claims_passing(extract)
+        lambda: silver.claim_quarantine(extract(), run_ts))
+    passing = lambda: silver.claims_passing(extract())
     dedup = put("silver", "silver_claim_dedup", "Latest version of each claim id.",
-                lambda: silver.claim_dedup(passing, run_ts))
+                lambda: silver.claim_dedup(passing(), run_ts))
     put("silver", "silver_claim_duplicates", "Rows of claim ids delivered more than once.",
-        lambda: silver.claim_duplicates(passing, run_ts))
+        lambda: silver.claim_duplicates(passing(), run_ts))
     patients = put("silver", "silver_patient_fhir_r4", "Conformed patients, one row per id.",
-                   lambda: silver.patient_conform(split))
+                   lambda: silver.patient_conform(split()))
     providers = put("silver", "silver_provider_fhir_r4", "Conformed practitioners, one row per id.",
-                    lambda: silver.provider_conform(split))
+                    lambda: silver.provider_conform(split()))
     organizations = put("silver", "silver_organization_fhir_r4", "Conformed organizations, one row per id.",
-                        lambda: silver.organization_conform(split))
+                        lambda: silver.organization_conform(split()))
     encounters = put("silver", "silver_encounter_fhir_r4", "Conformed encounters, one row per id.",
-                     lambda: silver.encounter_conform(split))
+                     lambda: silver.encounter_conform(split()))
     lines = put("silver", "silver_claim_line_fhir_r4", "Claim lines, one row per item.",
-                lambda: silver.claim_lines(dedup))
+                lambda: silver.claim_lines(dedup()))
     adjudications = put("silver", "silver_claim_adjudication_fhir_r4",
                         "Claim adjudications, one row per item and adjudication.",
-                        lambda: silver.claim_adjudications(dedup))
+                        lambda: silver.claim_adjudications(dedup()))
     procedures = put("silver", "silver_procedure", "Conformed procedures, one row per procedure key.",
-                     lambda: silver.procedure_conform(procedures_raw))
+                     lambda: silver.procedure_conform(procedures_raw()))
 
     # gold
-    facts = put("gold", "fact_claim", "Claim fact; one row per claim_id.", lambda: gold.fact_claim(dedup))
-    put("gold", "fact_claim_line", "Claim-line fact.", lambda: lines)
-    put("gold", "fact_claim_adjudication", "Adjudication fact.", lambda: adjudications)
+    facts = put("gold", "fact_claim", "Claim fact; one row per claim_id.", lambda: gold.fact_claim(dedup()))
+    put("gold", "fact_claim_line", "Claim-line fact.", lambda: lines())
+    put("gold", "fact_claim_adjudication", "Adjudication fact.", lambda: adjudications())
     put("gold", "fact_claim_transaction", "Financial transaction events.",
-        lambda: gold.fact_claim_transaction(adjudications))
-    put("gold", "fact_encounter", "Encounter fact.", lambda: encounters)
-    put("gold", "fact_procedure", "Procedure fact.", lambda: gold.fact_procedure(procedures))
+        lambda: gold.fact_claim_transaction(adjudications()))
+    put("gold", "fact_encounter", "Encounter fact.", lambda: encounters())
+    put("gold", "fact_procedure", "Procedure fact.", lambda: gold.fact_procedure(procedures()))
     put("gold", "dim_patient", "Patient dimension.",
-        lambda: gold.keyed_dimension(patients, "patient_id", "patient_key"))
+        lambda: gold.keyed_dimension(patients(), "patient_id", "patient_key"))
     put("gold", "dim_provider", "Practitioner dimension.",
-        lambda: gold.keyed_dimension(providers, "provider_id", "provider_key"))
+        lambda: gold.keyed_dimension(providers(), "provider_id", "provider_key"))
     put("gold", "dim_organization", "Organization dimension.",
-        lambda: gold.keyed_dimension(organizations, "organization_id", "organization_key"))
+        lambda: gold.keyed_dimension(organizations(), "organization_id", "organization_key"))
     put("gold", "dim_encounter", "Encounter dimension.",
-        lambda: gold.keyed_dimension(encounters, "encounter_id", "encounter_key"))
-    put("gold", "dim_payer", "Payer dimension, rows as delivered.", lambda: payers)
-    put("gold", "dim_date", "Calendar, one row per day.", lambda: gold.dim_date(facts))
-    put("gold", "dim_claim_type", "Distinct claim types.", lambda: gold.dim_claim_type(facts))
+        lambda: gold.keyed_dimension(encounters(), "encounter_id", "encounter_key"))
+    put("gold", "dim_payer", "Payer dimension, rows as delivered.", lambda: payers())
+    put("gold", "dim_date", "Calendar, one row per day.", lambda: gold.dim_date(facts()))
+    put("gold", "dim_claim_type", "Distinct claim types.", lambda: gold.dim_claim_type(facts()))
     put("gold", "dim_source", "Source systems.", lambda: gold.dim_source(spark))
     mart = put("gold", FEATURE_MART, "Claim feature mart; one row per claim.",
-               lambda: features.claim_features(facts, lines))
+               lambda: features.claim_features(facts(), lines()))
 
     # reporting
     put("reporting", "report_claim_summary", "Claim fact as a report.",
-        lambda: reports.report_claim_summary(facts))
+        lambda: reports.report_claim_summary(facts()))
     put("reporting", "report_provider_summary", "Claims and amounts per provider.",
-        lambda: reports.report_provider_summary(facts))
+        lambda: reports.report_provider_summary(facts()))
     put("reporting", "report_claim_trends", "Claims and amounts per service start date.",
-        lambda: reports.report_claim_trends(facts))
+        lambda: reports.report_claim_trends(facts()))
     put("reporting", "report_data_quality", "Claim fact row and null counts.",
-        lambda: reports.report_data_quality(facts))
-    publish_feature_view(spark, prefix=prefix)
-    published.append(("reporting", FEATURE_VIEW))
-
+        lambda: reports.report_data_quality(facts()))
     # governance
     dq = put("governance", "dq_governance", "Grain and missing-value record of the run.",
-             lambda: governance.dq_governance(facts, dedup, run_ts))
+             lambda: governance.dq_governance(facts(), dedup(), run_ts))
     dictionary = put("governance", "data_dictionary", "Layer, domain and grain of core tables.",
                      lambda: governance.data_dictionary(spark))
     put("governance", "ai_feature_contract", "Contract of the feature mart.",
         lambda: features.feature_contract(spark))
     put("governance", "governance_checks", "Results of the declared governance checks.",
-        lambda: governance.governance_suite(dedup, facts, mart, dictionary, dq))
+        lambda: governance.governance_suite(dedup(), facts(), mart(), dictionary(), dq()))
 
-    return published_counts(spark, published, prefix)
+    return counts
 
 
-def release(spark: SparkSession, root: str, candidate: str, live: str) -> None:
-    """Replace the tables of the ``live`` namespaces by those of the ``candidate`` ones.
+def live_slot(spark: SparkSession, live: str) -> str | None:
+    """Which of the two sets of tables the ``live`` views show; None before the first release."""
+    name = f"{live}governance.{LIVE_SLOT}"
+    return spark.table(name).first().slot if spark.catalog.tableExists(name) else None
 
-    The layers follow one another as in a refresh.  A release that was stopped
-    is completed by running it again.
+
+def _columns(spark: SparkSession, table: str, wanted: StructType) -> str:
+    """A select list that gives a stored table the ``wanted`` columns; those that it lacks are null."""
+    own = set(spark.table(table).columns)
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    return ", ".join(
+        f"CAST({quoted(f.name) if f.name in own else 'NULL'} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in wanted
+    )
+
+
+def _show_live_slot(spark: SparkSession, live: str, layer: str, name: str, slot: str, comment: str) -> None:
+    """(Re)create the view that shows a table's rows in the slot that is live."""
+    view = f"{live}{layer}.{name}"
+    wanted = spark.table(f"{view}__{slot}").schema
+    sides = [
+        f"SELECT {_columns(spark, f'{view}__{s}', wanted)} FROM {view}__{s} WHERE (SELECT slot FROM {live}governance.{LIVE_SLOT}) = '{s}'"
+        for s in SLOTS if spark.catalog.tableExists(f"{view}__{s}")
+    ]
+    kind = spark.catalog.getTable(view).tableType if spark.catalog.tableExists(view) else None
+    if kind == "MANAGED":
+        raise ValueError(f"{view} is a table of its own; release to other namespaces, or drop it first")
+    if kind == "EXTERNAL":  # left by a refresh straight into these namespaces; dropping it keeps its files
+        spark.sql(f"DROP TABLE {view}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_quote(comment)} AS {' UNION ALL '.join(sides)}")
+
+
+def release(spark: SparkSession, root: str, candidate: str, live: str) -> None:
+    """Let the ``live`` namespaces show the tables of the ``candidate`` ones, all from the same moment on.
+
+    Live tables are views over two sets of stored tables, called slots.  The
+    candidate's tables are copied to the slot that is not shown, and one
+    statement then switches all views to it: a query reads either the old tables
+    or the new ones.  A release that stops before the switch changes nothing
+    for readers, and is completed by running it again.  The replaced tables stay
+    until the next release, so queries that still read them can finish.
     """
     ensure_layers(spark, root, live)
-    for layer in LAYERS:
-        for table in spark.catalog.listTables(candidate + layer):
-            if table.tableType == "VIEW":
-                continue
-            name = f"{candidate}{layer}.{table.name}"
-            partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-            publish_table(spark.table(name), live + layer, table.name, table.description or "", partitions)
+    shown = live_slot(spark, live)
+    slot = SLOTS[1] if shown == SLOTS[0] else SLOTS[0]
+    pointer = lambda value: spark.sql(f"CREATE OR REPLACE VIEW {live}governance.{LIVE_SLOT} AS SELECT '{value}' AS slot")
+    if shown is None:
+        pointer("none")
+    tables = [(layer, t) for layer in LAYERS for t in spark.catalog.listTables(candidate + layer) if t.tableType != "VIEW"]
+
+    def copy(layer: str, table) -> None:
+        name = f"{candidate}{layer}.{table.name}"
+        partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+        comment = table.description or ""
+        publish_table(spark.table(name), live + layer, f"{table.name}__{slot}", comment, partitions)
+        _show_live_slot(spark, live, layer, table.name, slot, comment)
+
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(copy, *zip(*tables, strict=True)))
     publish_feature_view(spark, prefix=live)
+    pointer(slot)
 
 
 def gated_release(spark: SparkSession, tables_dir: str, root: str, candidate: str, live: str, run_ts=None) -> DataFrame:
@@ -229,23 +310,13 @@ def gated_release(spark: SparkSession, tables_dir: str, root: str, candidate: st
     if released:
         release(spark, root, candidate, live)
     mart = f"{live}gold.{FEATURE_MART}"
-    claims = spark.table(mart).count() if spark.catalog.tableExists(mart) else None
+    claims = spark.table(mart).count() if live_slot(spark, live) in SLOTS else None
     return checks.select(
         "check_id", "severity", "observed", "passed",
         F.lit(released).alias("released"), F.lit(claims).cast("bigint").alias("live_claims"),
     )
 
 
-def published_counts(spark: SparkSession, published: list[tuple[str, str]], prefix: str = "") -> DataFrame:
-    """One row per published table with its current row count."""
-    counts = [
-        spark.table(f"{prefix}{layer}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-        for layer, name in published
-    ]
-    return reduce(DataFrame.unionByName, counts)
-
-
 __all__ = [
     "LAYERS",
     "ensure_layers",
@@ -254,5 +325,4 @@ __all__ = [
     "refresh",
     "release",
     "gated_release",
-    "published_counts",
 ]

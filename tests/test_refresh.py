@@ -83,3 +83,29 @@ def test_release_is_held_back_by_a_critical_failure(spark, data_root, monkeypatc
     assert candidate(6, passed=False) == {(False, 5)}
     assert candidate(7, passed=True) == {(True, 7)}
     assert spark.table("now_reporting.ai_claim_features").count() == 7
+
+
+def test_readers_see_old_or_new_tables_during_a_release(spark, monkeypatch):
+    """A query over two tables, run after each step of a release, never mixes two releases."""
+    root = tempfile.mkdtemp(prefix="run-switch-")
+    both = f"SELECT m.release, f.release, m.* FROM swap_gold.{publish.FEATURE_MART} m CROSS JOIN swap_gold.fact_claim f"
+    seen = []
+    written = publish.publish_table
+
+    def watched(df, layer, name, *rest, **more):
+        stored = written(df, layer, name, *rest, **more)
+        if layer == "swap_gold" and seen:
+            seen.append(tuple(spark.sql(both).first())[:2])
+        return stored
+
+    monkeypatch.setattr(publish, "publish_table", watched)
+    for number in range(1, 5):
+        publish.ensure_layers(spark, root, "draft_")
+        for name in (publish.FEATURE_MART, "fact_claim"):
+            extra = ["'x' AS added"] if number == 3 else []
+            written(spark.range(1).selectExpr(f"{number} AS release", *extra), "draft_gold", name, "made for the test")
+        publish.release(spark, root, "draft_", "swap_")
+        seen.append(tuple(spark.sql(both).first())[:2])
+    assert all(mart == fact for mart, fact in seen)
+    assert sorted(set(seen)) == [(n, n) for n in range(1, 5)] and seen == sorted(seen)
+    assert spark.table("swap_reporting.ai_claim_features").columns == ["release"]
