@@ -229,6 +229,21 @@ def bronze_ccda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lakehouse(spark, tables_dir).bronze_ccda
 
 
+def ccda_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The procedures that C-CDA documents report, with their patients."""
+    return _lakehouse(spark, tables_dir).ccda_procedures
+
+
+def ccda_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """C-CDA documents that are not well-formed XML, with the reason."""
+    return _lakehouse(spark, tables_dir).ccda_failures
+
+
+def provider_billing_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which each provider's billing moved most clearly to a new level."""
+    return _lakehouse(spark, tables_dir).provider_billing_shifts
+
+
 def landing_unzip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member of every landing archive that opens, with its bytes.
 

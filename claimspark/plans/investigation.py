@@ -149,6 +149,46 @@ def _document_patients(content: pd.Series) -> pd.Series:
     return content.map(ids, na_action=None)
 
 
+def provider_billing_shifts(monthly: DataFrame, min_months: int = 3) -> DataFrame:
+    """The month in which each provider's billing moved most clearly to a new level.
+
+    ``monthly`` holds ``(provider_id, month, total_amount)``; months without
+    claims or amounts count as zero from a provider's first month to its last.
+    The shift is the cut into two periods, each of ``min_months`` at least, that
+    leaves the least squared deviation from the periods' means, the earliest of
+    equally good ones.  ``strength`` is the share of the whole deviation that the
+    cut explains.  Providers with too few months or equal amounts throughout have
+    no row.
+
+    Windows run over a provider's months, however many claims it has.
+    """
+    span = monthly.groupBy("provider_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = span.select("provider_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    series = months.join(monthly.select("provider_id", "month", "total_amount"), ["provider_id", "month"], "left").select(
+        "provider_id", "month", F.coalesce("total_amount", F.lit(0.0)).alias("value")
+    )
+    provider = Window.partitionBy("provider_id")
+    until = provider.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    after = provider.orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    # Amounts are taken relative to the largest one and to their mean, so that sums of squares lose no digits.
+    largest = F.max(F.abs("value")).over(provider)
+    placed = series.select(
+        "*", F.count("*").over(provider).alias("n"), F.count("*").over(until).alias("k"), largest.alias("largest"),
+        (F.max("value").over(provider) > F.min("value").over(provider)).alias("moves"),
+        F.avg("value").over(until).alias("mean_before"), F.avg("value").over(after).alias("mean_after"),
+        F.try_divide(F.col("value") - F.avg("value").over(provider), largest).alias("apart"),
+    ).filter("moves")
+    n, k = F.col("n"), F.col("k")
+    # What a cut explains follows from the sum of the values before it.
+    explained = F.pow(F.sum("apart").over(until), F.lit(2)) * n / (k * (n - k)) / F.sum(F.col("apart") * F.col("apart")).over(provider)
+    cuts = placed.select(
+        "provider_id", F.add_months("month", 1).alias("shift_month"), "mean_before", "mean_after",
+        F.when(k < n, explained).alias("strength"), k.between(min_months, n - min_months).alias("allowed"),
+    ).filter("allowed")
+    best = cuts.withColumn("best", F.max("strength").over(provider)).filter(F.col("best") - F.col("strength") <= SAME_MEAN)
+    return first_per_key(best, "provider_id", [F.col("shift_month")]).select("provider_id", "shift_month", "mean_before", "mean_after", "strength")
+
+
 def bundle_patients(split: DataFrame) -> DataFrame:
     """Patient ids and birth dates of a family's bundle resources."""
     birth = F.from_json("resource", schemas.PATIENT).getField("birthDate")

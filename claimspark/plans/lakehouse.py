@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.plans import analytics, gold, governance, investigation, models, reports, silver
+from claimspark.plans import analytics, ccda, gold, governance, investigation, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
 from claimspark.session import new_work_dir, store
@@ -65,6 +65,14 @@ class Lakehouse:
     def bronze_ccda(self) -> DataFrame:
         return landing.bronze_ccda(self.ccda_documents)
 
+    @cached_property
+    def ccda_procedures(self) -> DataFrame:
+        return ccda.ccda_procedures(self.ccda_documents)
+
+    @cached_property
+    def ccda_failures(self) -> DataFrame:
+        return ccda.ccda_failures(self.ccda_documents)
+
     @cached_property
     def landing_archives(self) -> DataFrame:
         return self.table("landing_archives")
@@ -378,6 +386,10 @@ class Lakehouse:
     def provider_peer_outliers(self) -> DataFrame:
         return investigation.provider_peer_outliers(self.fact_claim)
 
+    @cached_property
+    def provider_billing_shifts(self) -> DataFrame:
+        return investigation.provider_billing_shifts(store(self.provider_monthly_trends, "provider-months"))
+
     @cached_property
     def repeat_billing(self) -> DataFrame:
         return investigation.repeat_billing(self.claim_lines, self.fact_claim)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimspark.operators.sequence import running_totals
-from claimspark.plans import gold, investigation, models
+from claimspark.plans import ccda, gold, investigation, models
 from claimspark.plans.features import FEATURES
 
 D = dt.date
@@ -179,3 +179,52 @@ def test_explanations_lead_with_the_score_s_own_feature(spark):
         (1, "claim_amount_log", 50.0), (2, "service_duration_days", 9.0),
     ]
     assert models.claim_score_explanations(mart.limit(0)).count() == 0
+
+
+def shift_by_hand(values, least):
+    """The best cut by trying all of them: how many months before it, and the share explained."""
+    spread = lambda v: sum((x - sum(v) / len(v)) ** 2 for x in v)
+    cuts = [(spread(values[:k]) + spread(values[k:]), k) for k in range(least, len(values) - least + 1)]
+    if not cuts or len(set(values)) == 1:
+        return None
+    left = min(cuts)[0]
+    k = next(k for s, k in cuts if s <= left + 1e-9 * spread(values))
+    return k, 1 - left / spread(values)
+
+
+def test_billing_shifts_against_all_cuts(spark):
+    rng = random.Random(4)
+    series = {f"p{i}": [rng.choice([None, 0, 10, 12, 500]) for _ in range(rng.randrange(1, 20))] for i in range(60)}
+    series |= {"level": [7.5] * 9, "step": [1e6 + 0.01] * 5 + [1e6 + 0.02] * 6, "even": [0, 0, 0, 5, 0, 0, 0], "short": [1, 2, 3, 4, 5]}
+    month = lambda i: D(2019 + i // 12, i % 12 + 1, 1)
+    built = [(p, month(i), None if v is None else float(v)) for p, vs in series.items() for i, v in enumerate(vs) if v != 0 or i in (0, len(vs) - 1)]
+    monthly = spark.createDataFrame(built, "provider_id string, month date, total_amount double")
+    found = {r.provider_id: r for r in investigation.provider_billing_shifts(monthly).collect()}
+    scaled = {r.provider_id: r.shift_month for r in investigation.provider_billing_shifts(monthly.withColumn("total_amount", F.col("total_amount") * 0.37)).collect()}
+    assert scaled == {p: r.shift_month for p, r in found.items()}
+    for provider, values in series.items():
+        values = [v or 0.0 for v in values]
+        expected = shift_by_hand(values, 3)
+        assert (provider in found) == (expected is not None), provider
+        if expected:
+            k, strength = expected
+            row = found[provider]
+            assert (row.shift_month, row.strength) == (month(k), pytest.approx(strength, abs=1e-6)), provider
+            assert (row.mean_before, row.mean_after) == pytest.approx((sum(values[:k]) / k, sum(values[k:]) / (len(values) - k)))
+    assert found["even"].shift_month == month(3) and found["step"].shift_month == month(5)
+
+
+def test_procedures_of_ccda_documents(spark):
+    head = '<c:ClinicalDocument xmlns:c="urn:hl7-org:v3" xmlns:o="urn:other">'
+    patient = "<c:recordTarget><c:patientRole><c:id extension='007'/><c:id extension='2'/><c:patient><c:name><c:family>O&apos;Néil</c:family></c:name></c:patient></c:patientRole></c:recordTarget>"
+    procedure = '<c:procedure><c:code displayName="A &amp; B" code="01"/>{}</c:procedure>'
+    documents = {
+        "nested": head + patient + procedure.format("<c:entryRelationship>" + procedure.format("") + "</c:entryRelationship>") + "</c:ClinicalDocument>",
+        "other": head + "<o:procedure><o:code code='9'/></o:procedure><c:procedure/><!-- <c:procedure><c:code/></c:procedure> --><c:procedure><c:code/></c:procedure></c:ClinicalDocument>",
+        "cut": head + patient, "empty": "", "plain": "<ClinicalDocument><procedure><code code='1'/></procedure></ClinicalDocument>",
+    }
+    table = spark.createDataFrame([(p, None, text) for p, text in documents.items()], "file_path string, landed_ts timestamp, content string")
+    assert rows(ccda.ccda_procedures(table), "_source_file", "procedure_number", "patient_id", "family_name", "procedure_code", "procedure_description") == [
+        ("nested", 1, "007", "O'Néil", "01", "A & B"), ("nested", 2, "007", "O'Néil", "01", "A & B"), ("other", 1, None, None, None, None),
+    ]
+    assert {r.file_path for r in ccda.ccda_failures(table).collect()} == {"cut", "empty"}
