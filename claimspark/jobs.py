@@ -229,6 +229,11 @@ def bronze_ccda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lakehouse(spark, tables_dir).bronze_ccda
 
 
+def fact_claim_all_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims of all FHIR versions in one fact, extracted, quarantined and deduplicated together."""
+    return _lakehouse(spark, tables_dir).fact_claim_all_versions
+
+
 def ccda_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The procedures that C-CDA documents report, with their patients."""
     return _lakehouse(spark, tables_dir).ccda_procedures

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from claimspark import schemas
 from claimspark.functions import first_uuid, hash_key_filled, parse_instant, to_amount, written_date
+from claimspark.sources.bundles import RECORD_SOURCES
 
 
-def fact_claim(dedup: DataFrame) -> DataFrame:
-    """Claim header flattened to one row per claim.
+def fact_claim(dedup: DataFrame, **more: Column) -> DataFrame:
+    """Claim header flattened to one row per claim; ``more`` adds columns worked out from ``dedup``.
 
     Patient and provider ids are the first UUID written in the reference
     object's display, else in its reference (case kept); ``Patient/123``
     style references give null.
     """
     c = dedup.select(
-        "claim_id", F.from_json("claim_payload", schemas.CLAIM).alias("c"), "_ingest_ts", "_record_source"
+        "claim_id", F.from_json("claim_payload", schemas.CLAIM).alias("c"), "_ingest_ts", "_record_source",
+        *(column.alias(name) for name, column in more.items()),
     )
     return c.select(
         "claim_id",
@@ -39,6 +41,36 @@ def fact_claim(dedup: DataFrame) -> DataFrame:
         F.col("c.provider").cast("string").alias("provider_reference_raw"),
         "_ingest_ts",
         "_record_source",
+        *more,
+    )
+
+
+def fact_claim_all_versions(dedup: DataFrame) -> DataFrame:
+    """One claim fact for deduplicated claims of every FHIR version; ``family`` tells the version.
+
+    DSTU2 has no billable period, total or status: the service dates are those
+    of the first and last item, and the amount is the sum of the items' nets,
+    null if no item has one.  ``claim_type`` is the first code of the type, which
+    DSTU2 writes as plain text.
+    """
+    family = F.create_map(*(F.lit(x) for family, source in RECORD_SOURCES.items() for x in (source, family)))
+    items = F.from_json("claim_payload", schemas.DSTU2_ITEMS)["item"]
+    nets = F.filter(F.transform(items, lambda i: to_amount(i["net"]["value"])), lambda x: x.isNotNull())
+    facts = fact_claim(
+        dedup,
+        family=family[F.col("_record_source")],
+        item_dates=F.transform(items, lambda i: written_date(i["serviceDate"])),
+        item_total=F.when(F.size(nets) > 0, F.aggregate(nets, F.lit(0.0), lambda total, x: total + x)),
+    )
+    is_dstu2 = F.col("family") == "fhir_dstu2"
+    by_version = lambda old, new: F.when(is_dstu2, old).otherwise(F.col(new)).alias(new)
+    first_code = F.get_json_object("claim_type", "$.coding[0].code")
+    return facts.select(
+        "claim_id", "family", "patient_id", "provider_id",
+        F.when(F.col("claim_type").startswith("{"), first_code).otherwise(F.col("claim_type")).alias("claim_type"),
+        by_version(F.lit(None), "claim_status"),
+        by_version(F.array_min("item_dates"), "service_start_date"), by_version(F.array_max("item_dates"), "service_end_date"),
+        "claim_created_ts", by_version(F.col("item_total"), "claim_total_amount"), "claim_line_count",
     )
 
 

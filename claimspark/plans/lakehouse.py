@@ -177,6 +177,11 @@ class Lakehouse:
         facts = gold.fact_claim(self.deduplicated_claims)
         return store(facts, "claim-facts") if self.store_claims else facts
 
+    @cached_property
+    def fact_claim_all_versions(self) -> DataFrame:
+        claims = silver.claims_passing(silver.claim_extract(bundles.resource_split(bundles.bronze_all_families(self.bundle_files))))
+        return gold.fact_claim_all_versions(silver.claim_dedup(claims, self.run_ts))
+
     @cached_property
     def fact_claim_transaction(self) -> DataFrame:
         return gold.fact_claim_transaction(self.claim_adjudications)

@@ -34,6 +34,9 @@ CLAIM = (
     f"adjudication: ARRAY<STRUCT<category: STRUCT<coding: {_CODING}>, amount: {_MONEY}>>>>"
 )
 
+# What older claims write on their items where newer ones have a claim-level field.
+DSTU2_ITEMS = "item ARRAY<STRUCT<serviceDate: STRING, net: STRUCT<value: STRING>>>"
+
 PATIENT = "id STRING, gender STRING, birthDate STRING, name STRING, address STRING"
 
 PRACTITIONER = "id STRING, name STRING, gender STRING"

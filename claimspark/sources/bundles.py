@@ -91,8 +91,14 @@ def bronze_bundles(bundle_files: DataFrame, family: str = "fhir_r4", stored: boo
     return parsed_bundles(landed_files(bundle_files, family, stored), F.lit(RECORD_SOURCES.get(family, family)))
 
 
+def bronze_all_families(bundle_files: DataFrame) -> DataFrame:
+    """The raw bundles of every family in one pass; ``_record_source`` tells them apart."""
+    sources = F.create_map(*(F.lit(x) for pair in RECORD_SOURCES.items() for x in pair))
+    return parsed_bundles(landed_files(bundle_files), sources[F.col("family")])
+
+
 def parsed_bundles(files: DataFrame, record_source: Column) -> DataFrame:
-    """The raw bundle row of every row of ``files (file_path, landed_ts, content)``."""
+    """The raw bundle row of every row of ``files``, which holds ``file_path``, ``landed_ts`` and ``content``."""
     env = files.select(
         "file_path", "landed_ts", "content", record_source.alias("source"), _parsed_envelope(F.col("content")).alias("b")
     )
