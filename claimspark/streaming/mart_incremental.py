@@ -93,7 +93,14 @@ class FeatureMartIncremental:
     def _changes(self) -> DataFrame:
         return self._read(self.changes_path, self.schema + ", sign int, layer long")
 
-    def apply(self, delivery_id: int) -> bool:
+    def apply(self, bundle_files: DataFrame, delivery_id: int) -> bool:
+        """Stage one delivery of ``bundle_files`` and bring the mart up to date with it; False if that was done before."""
+        if int(delivery_id) in self.log:
+            return False
+        self.stage(bundle_files.filter(F.col("delivery_id") == delivery_id))
+        return self.apply_staged(delivery_id)
+
+    def apply_staged(self, delivery_id: int) -> bool:
         """Bring the mart up to date with a staged delivery; False if that was done before.
 
         The delivery is logged once all its rows are written.  After a stop

@@ -14,6 +14,7 @@ from claimspark.functions.temporal import parse_instant, utc_date, utc_text
 from claimspark.operators.graph import bipartite_components
 from claimspark.plans import models, silver
 from claimspark.sources import bundles, landing
+from claimspark.streaming import mart_incremental
 from claimspark.streaming.mart_incremental import FeatureMartIncremental
 
 
@@ -96,10 +97,19 @@ def test_a_stopped_delivery_is_redone(spark, data_root, tmp_path, monkeypatch):
     delivery = files.agg(F.min("delivery_id")).first()[0]
     whole = FeatureMartIncremental(spark, str(tmp_path / "whole"))
     assert whole.apply(files, delivery) and not whole.apply(files, delivery)
-    for table in ("facts", "patients", "mart"):
+    write = mart_incremental.write_layer
+    for table in ("changes", "statistics", "log"):
         stopped = FeatureMartIncremental(spark, str(tmp_path / table))
+
+        def stop_at(df, path, layer):
+            if path.endswith(table):
+                raise RuntimeError("stopped")
+            write(df, path, layer)
+
         with monkeypatch.context() as patch:
-            patch.setattr(getattr(stopped, table), "write", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+            patch.setattr(mart_incremental, "write_layer", stop_at)
+            if table == "log":
+                patch.setattr(stopped.log, "record", lambda _: stop_at(None, table, 0))
             with pytest.raises(RuntimeError):
                 stopped.apply(files, delivery)
         assert stopped.apply(files, delivery)

@@ -76,7 +76,7 @@ def test_mart_equals_a_full_build_after_every_delivery(spark, tmp_path):
     mart = mart_incremental.FeatureMartIncremental(spark, str(tmp_path / "mart"))
     done = []
     for delivery in mart.stage(files):
-        assert mart.apply(delivery) and not mart.apply(delivery)
+        assert mart.apply_staged(delivery) and not mart.apply_staged(delivery)
         done.append(delivery)
         target = tmp_path / f"until-{delivery}"
         files.filter(F.col("delivery_id") <= delivery).write.parquet(str(target / "bundle_files.parquet"))
