@@ -489,6 +489,11 @@ def reviewed_claim_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lakehouse(spark, tables_dir).reviewed_claim_versions
 
 
+def review_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review outcomes with the mart's features as they stood at the delivery under review."""
+    return _lakehouse(spark, tables_dir).review_training_set
+
+
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each numeric mart feature moved from one year to the next."""
     return _lakehouse(spark, tables_dir).feature_drift

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.plans import analytics, ccda, gold, governance, investigation, models, reports, silver
+from claimspark.plans import analytics, ccda, gold, governance, history, investigation, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
 from claimspark.session import new_work_dir, store
@@ -421,6 +421,12 @@ class Lakehouse:
             self.claim_reviews, self.table("review_versions"), self.claims_passing, self.bundle_files
         )
 
+    @cached_property
+    def review_training_set(self) -> DataFrame:
+        return history.review_training_set(
+            self.claim_reviews, self.table("review_versions"), self.claims_passing, self.bundle_files
+        )
+
     @cached_property
     def feature_drift(self) -> DataFrame:
         return investigation.feature_drift(self.claim_features)
