@@ -494,6 +494,16 @@ def review_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lakehouse(spark, tables_dir).review_training_set
 
 
+def claim_care_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The care on record for each claim's patient during the billed days."""
+    return _lakehouse(spark, tables_dir).claim_care_evidence
+
+
+def claim_investigation_packs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each claim with its lines, versions, reviews and findings, for an investigator."""
+    return _lakehouse(spark, tables_dir).claim_investigation_packs
+
+
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each numeric mart feature moved from one year to the next."""
     return _lakehouse(spark, tables_dir).feature_drift

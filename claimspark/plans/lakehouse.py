@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.plans import analytics, ccda, gold, governance, history, investigation, models, reports, silver
+from claimspark.plans import analytics, ccda, evidence, gold, governance, history, investigation, models, reports, silver
 from claimspark.plans import features as feat
 from claimspark.sources import bundles, extracts, landing
 from claimspark.session import new_work_dir, store
@@ -427,6 +427,25 @@ class Lakehouse:
             self.claim_reviews, self.table("review_versions"), self.claims_passing, self.bundle_files
         )
 
+    @cached_property
+    def claim_care_evidence(self) -> DataFrame:
+        return evidence.claim_care_evidence(
+            self.fact_claim, self.claim_lines, silver.encounter_days(self.resource_split), self.procedure_conform
+        )
+
+    @cached_property
+    def claim_findings(self) -> DataFrame:
+        repeated = evidence.repeatedly_billed(self.claim_lines, self.fact_claim, self.repeat_billing)
+        return evidence.claim_findings(
+            self.fact_claim, self.claim_derived_measures, self.provider_peer_outliers, repeated, self.claim_reference_integrity
+        )
+
+    @cached_property
+    def claim_investigation_packs(self) -> DataFrame:
+        return evidence.claim_investigation_packs(
+            self.fact_claim, self.claim_lines, self.claim_revision_history, self.claim_reviews, self.claim_findings
+        )
+
     @cached_property
     def feature_drift(self) -> DataFrame:
         return investigation.feature_drift(self.claim_features)

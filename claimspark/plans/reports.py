@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions import exact_avg, exact_sum
@@ -87,10 +87,15 @@ def top_providers_by_amount(pstats: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def amounts_differ() -> Column:
+    """Whether a claim's header total and line nets differ in whole cents."""
+    return F.round("claim_vs_line_amount_difference", 2) != 0
+
+
 def claim_reconciliation_report(mart: DataFrame) -> DataFrame:
     """Claims whose header total and line nets differ, in whole cents."""
     gap = F.col("claim_vs_line_amount_difference")
-    return mart.filter(F.round(gap, 2) != 0).select(
+    return mart.filter(amounts_differ()).select(
         "claim_id",
         "provider_id",
         "claim_total_amount",

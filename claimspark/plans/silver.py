@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimspark import schemas
 from claimspark.functions import (
     first_coding,
+    first_uuid,
     hash_key,
     hash_key_filled,
     is_blank,
@@ -187,6 +188,16 @@ def encounter_conform(split: DataFrame) -> DataFrame:
     )
 
 
+def encounter_days(split: DataFrame) -> DataFrame:
+    """``(patient_id, first_day, last_day)`` of each encounter, as dates are written; the first day alone if no later one ends it."""
+    e = _entities(split, "Encounter", schemas.ENCOUNTER)
+    start = written_date(F.col("r.period.start"))
+    return e.select(
+        first_uuid("r.subject.reference").alias("patient_id"), start.alias("first_day"),
+        F.greatest(start, written_date(F.col("r.period.end"))).alias("last_day"),
+    )
+
+
 # ------------------------------------------------------------- claim detail
 
 
