@@ -154,6 +154,17 @@ def test_certain_spans_are_those_of_the_patterns(spark, documents, nothing):
     assert personal_data.personal_data(nothing).count() == 0
 
 
+def test_a_text_with_very_many_numbers(spark):
+    draw = random.Random(8)
+    # Made-up log lines and one unbroken run of numbers.
+    lines = [f"+1 (555) {draw.randrange(100, 999)}-{draw.randrange(1000, 9999)} 10.0.{draw.randrange(300)}.7 id {draw.randrange(10**12)}" for _ in range(12_500)]
+    texts = ["\n".join(lines), " ".join(str(draw.randrange(10, 10**6)) for _ in range(50_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
+    found = personal_data.personal_data(docs).select("doc_id", personal_data.described("base").alias("found")).collect()
+    spans = [",".join(f"{k}:{m.start()}:{m.end()}" for k, p in PATTERNS.items() for m in re.finditer(p, text) if holds(k, m[0])) for text in texts]
+    assert sorted(map(tuple, found)) == sorted([*enumerate(spans)] * 2)
+
+
 def made_up_card(draw, gap):
     digits = [draw.randrange(10) for _ in range(15)]
     last = next(d for d in range(10) if holds("card", "".join(map(str, [*digits, d]))))
