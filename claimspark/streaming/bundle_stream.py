@@ -8,10 +8,13 @@ micro-batch).  Each micro-batch, identified by its epoch id:
   listed twice counts once) as the epoch's bronze layer;
 * merges their claims into the claim store (claims without id are
   quarantined, not stored);
-* for the daily intake view, appends per-day deltas: the replaced versions of
-  re-sent claims are subtracted and the winning versions added, so late files
+* for the daily intake view, stores the creation date, amount and lateness of
+  each claim it delivered.  The latest version of a claim counts, so late files
   update earlier days instead of being dropped.
 
+A micro-batch works on its own rows; of earlier ones it reads only the paths of
+their files.  So the time of a batch does not grow with what is stored.
+
 The stream's checkpoint records consumed files and committed epochs; every
 write of an epoch is an overwrite of that epoch's layer and the claim merge
 is logged by epoch, so a batch replayed after a restart changes nothing.
@@ -20,15 +23,15 @@ is logged by epoch, so a batch replayed after a restart changes nothing.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions import exact_sum, parse_instant, to_amount, utc_date
-from claimspark.functions.amounts import amount_parts
 from claimspark.plans import silver
 from claimspark.sources import bundles
-from claimspark.streaming.claim_store import ClaimStore, _exists, write_layer
+from claimspark.streaming.claim_store import ClaimStore, _exists, read_layer, write_layer
 
 BUNDLE_FILE_SCHEMA = (
     "file_path string, family string, delivery_id bigint, sender_id string, "
@@ -38,29 +41,24 @@ BUNDLE_FILE_SCHEMA = (
 LATE_AFTER_DAYS = 30
 
 
-def _overwrite_layer(df: DataFrame, path: str, layer: int) -> None:
-    write_layer(df, path, layer)
-
-
-def _intake_rows(claims: DataFrame, sign: int) -> DataFrame:
-    """Per-claim contribution to the daily intake: date, amount, late flag."""
+def _intake_rows(claims: DataFrame) -> DataFrame:
+    """What each claim adds to the daily intake (date, amount, lateness), with the order of its version."""
     c = claims.select(
+        "claim_id",
         F.from_json("claim_payload", "created STRING, total STRUCT<value: STRING>").alias("c"),
         "_ingest_ts",
+        F.struct(*silver.LATEST_KEYS).alias("version"),
     )
     created = parse_instant(F.col("c.created"))
-    amount = to_amount(F.col("c.total.value"))
-    exact, large = amount_parts(amount)
-    late = F.coalesce(
-        F.col("_ingest_ts") > created + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"), F.lit(False)
-    )
+    late = F.col("_ingest_ts") > created + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     return c.select(
-        utc_date(created).alias("created_date"),
-        F.lit(sign).alias("d_claims"),
-        (exact * F.lit(sign)).alias("d_amount"),
-        (large * F.lit(sign)).alias("d_large"),
-        F.when(amount.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("d_amount_n"),
-        F.when(late, F.lit(sign)).otherwise(F.lit(0)).alias("d_late"),
+        "claim_id",
+        "version",
+        F.struct(
+            utc_date(created).alias("created_date"),
+            to_amount(F.col("c.total.value")).alias("amount"),
+            F.coalesce(late, F.lit(False)).alias("is_late"),
+        ).alias("intake"),
     )
 
 
@@ -75,43 +73,26 @@ class BundleStream:
         self.checkpoint = os.path.join(state_dir, "checkpoint")
         self.claims = ClaimStore(spark, os.path.join(state_dir, "claim_store"))
 
-    def _seen_files(self, before: int) -> DataFrame | None:
+    def _unseen(self, files: DataFrame, epoch_id: int) -> DataFrame:
+        """``files`` without those that an earlier batch has stored."""
         if not _exists(self.spark, self.bronze_path):
-            return None
-        return (
-            self.spark.read.parquet(self.bronze_path)
-            .filter(F.col("layer") < F.lit(before))
-            .select(F.col("_source_file").alias("file_path"))
-        )
+            return files
+        stored = self.spark.read.schema("_source_file string, layer bigint").parquet(self.bronze_path)
+        seen = stored.filter(F.col("layer") < F.lit(epoch_id)).select(F.col("_source_file").alias("file_path"))
+        return files.join(seen, "file_path", "left_anti")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        files = batch.filter(F.col("family") == F.lit("fhir_r4"))
-        seen = self._seen_files(epoch_id)
-        if seen is not None:
-            files = files.join(seen, "file_path", "left_anti")
-        _overwrite_layer(bundles.bronze_bundles(files, "fhir_r4", stored=False), self.bronze_path, epoch_id)
-        bronze = self.spark.read.parquet(self.bronze_path).filter(F.col("layer") == F.lit(epoch_id))
-        extracted = silver.claim_extract(bundles.resource_split(bronze.drop("layer")))
-
-        self.claims.merge(epoch_id, extracted)
-        # Recomputed from the stored layers, so a replayed epoch writes the same deltas.
-        self._update_daily(epoch_id)
-
-    def _update_daily(self, epoch_id: int) -> None:
-        store = self.claims
-        changed = store.changed(epoch_id)
-        replaced = store.current(before=epoch_id).join(
-            changed.select("claim_id"), "claim_id", "left_semi"
-        )
-        deltas = _intake_rows(changed, 1).unionByName(_intake_rows(replaced, -1))
-        per_day = deltas.groupBy("created_date").agg(
-            F.sum("d_claims").cast("bigint").alias("d_claims"),
-            F.sum("d_amount").alias("d_amount"),
-            F.sum("d_large").alias("d_large"),
-            F.sum("d_amount_n").cast("bigint").alias("d_amount_n"),
-            F.sum("d_late").cast("bigint").alias("d_late"),
-        )
-        _overwrite_layer(per_day, self.daily_path, epoch_id)
+        files = self._unseen(batch.filter(F.col("family") == F.lit("fhir_r4")), epoch_id)
+        parsed = bundles.bronze_bundles(files, "fhir_r4", stored=False)
+        write_layer(parsed, self.bronze_path, epoch_id)
+        bronze = read_layer(self.spark, self.bronze_path, epoch_id, parsed.schema)
+        extracted = silver.claim_extract(bundles.resource_split(bronze))
+        # All from the stored bundles, so a replayed epoch writes the same rows.
+        intake = _intake_rows(silver.claim_dedup(silver.claims_passing(extracted)))
+        with ThreadPoolExecutor(1) as beside:
+            daily = beside.submit(write_layer, intake, self.daily_path, epoch_id)
+            self.claims.merge(epoch_id, extracted)
+            daily.result()
 
     def run(self, landing_dir: str, files_per_trigger: int = 1) -> None:
         """Consume every file in ``landing_dir`` not consumed before, then stop."""
@@ -133,18 +114,12 @@ class BundleStream:
 
     def daily(self) -> DataFrame:
         """Claims per UTC creation date, total amount and late arrivals."""
-        sums = self.spark.read.parquet(self.daily_path).groupBy("created_date").agg(
-            F.sum("d_claims").cast("bigint").alias("claims"),
-            F.coalesce(F.sum("d_amount").cast("double"), F.lit(0)).alias("amount"),
-            F.coalesce(F.sum("d_large"), F.lit(0)).alias("large"),
-            F.sum("d_amount_n").alias("amount_n"),
-            F.sum("d_late").cast("bigint").alias("late_claims"),
-        )
-        return sums.filter(F.col("claims") > 0).select(
-            "created_date",
-            "claims",
-            F.when(F.col("amount_n") > 0, F.col("amount") + F.col("large")).alias("total_amount"),
-            "late_claims",
+        rows = self.spark.read.parquet(self.daily_path)
+        latest = rows.groupBy("claim_id").agg(F.max_by("intake", "version").alias("intake")).select("intake.*")
+        return latest.groupBy("created_date").agg(
+            F.count(F.lit(1)).cast("bigint").alias("claims"),
+            exact_sum("amount").alias("total_amount"),
+            F.count_if("is_late").cast("bigint").alias("late_claims"),
         )
 
 

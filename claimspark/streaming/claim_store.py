@@ -9,9 +9,11 @@ again, or was stopped half-way, overwrites its folder with the same rows.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimspark.plans import silver
 
@@ -31,6 +33,11 @@ def write_layer(df: DataFrame, path: str, layer: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"layer={int(layer)}"))
 
 
+def read_layer(spark: SparkSession, path: str, layer: int, schema: StructType) -> DataFrame:
+    """The rows of one batch; no other batch's folder is looked at."""
+    return spark.read.schema(schema).parquet(os.path.join(path, f"layer={int(layer)}"))
+
+
 class MergeLog:
     """The batches whose rows are complete, as one empty marker file each."""
 
@@ -90,8 +97,11 @@ class ClaimStore:
         if layer in self.log:
             return False
         extracted = extracted.persist()
-        write_layer(silver.claim_quarantine(extracted), self.quarantine_path, layer)
-        write_layer(silver.claim_dedup(silver.claims_passing(extracted)), self.claims_path, layer)
+        winners = silver.claim_dedup(silver.claims_passing(extracted))
+        with ThreadPoolExecutor(1) as beside:
+            quarantined = beside.submit(write_layer, silver.claim_quarantine(extracted), self.quarantine_path, layer)
+            write_layer(winners, self.claims_path, layer)
+            quarantined.result()
         extracted.unpersist()
         self.log.record(layer)
         return True
@@ -103,11 +113,5 @@ class ClaimStore:
             rows = rows.filter(F.col("layer") < F.lit(before))
         return silver.claim_dedup(rows)
 
-    def changed(self, layer: int) -> DataFrame:
-        """The claims that a batch delivered, in their state after it."""
-        rows = self.spark.read.parquet(self.claims_path)
-        ids = rows.filter(F.col("layer") == F.lit(layer)).select("claim_id")
-        return silver.claim_dedup(rows.filter(F.col("layer") <= F.lit(layer)).join(ids, "claim_id", "left_semi"))
-
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path)
