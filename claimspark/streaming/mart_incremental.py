@@ -1,16 +1,20 @@
 """Feature mart kept current delivery by delivery.
 
 Claims are parsed once, however many deliveries are waiting, and stored by
-delivery.  Applying a delivery then touches only its own keys:
+delivery.  Applying deliveries then touches only their own keys:
 
 * a claim whose new version wins is stored with a plus sign, and the version it
   replaces with a minus sign;
 * the signed rows are added to the stored statistics of their patients and
   providers; a table of claim counts per provider and patient keeps the number
-  of distinct patients exact.  Only where the largest amount of a patient or
-  provider was taken away is the next largest looked up among that one's claims.
+  of distinct patients exact.  Only where an amount of a patient or provider was
+  taken away is the largest one looked up among that one's claims.
 
-Each delivery writes its rows to folders of its own, and the latest row per key
+All waiting deliveries are applied in one pass: running sums over each key's
+deliveries, in order, give its state after every one of them.  So the number of
+Spark jobs does not grow with the number of deliveries.
+
+Each delivery's rows go to folders of its own, and the latest row per key
 counts.  The mart joins the current claims to the current statistics, so after
 every delivery it equals a full build over the deliveries applied so far, and it
 can be read as it stood after any of them.
@@ -19,10 +23,9 @@ can be read as it stood after any of them.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions import is_blank
@@ -76,7 +79,7 @@ class FeatureMartIncremental:
         Staging a delivery again replaces its stored claims.
         """
         rows = claim_versions(bundle_files)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(self.versions_path)
+        _write_by(rows, "delivery_id", self.versions_path)
         # The delivery numbers: one small row per weekly delivery.
         r4 = bundle_files.filter(F.col("family") == "fhir_r4")
         return [r.delivery_id for r in r4.select("delivery_id").distinct().orderBy("delivery_id").collect()]
@@ -101,57 +104,51 @@ class FeatureMartIncremental:
         return self.apply_staged(delivery_id)
 
     def apply_staged(self, delivery_id: int) -> bool:
-        """Bring the mart up to date with a staged delivery; False if that was done before.
+        """Bring the mart up to date with a staged delivery; False if that was done before."""
+        return self.apply_in_order([delivery_id]) > 0
 
-        The delivery is logged once all its rows are written.  After a stop
-        before that, applying it again writes the same rows to the same places.
-        """
-        layer = int(delivery_id)
-        if layer in self.log:
-            return False
-        self._store_changes(layer)
-        self._store_statistics(layer)
-        return True
+    def apply_in_order(self, deliveries: list[int]) -> int:
+        """Apply staged deliveries, skipping those applied before; returns how many were applied.
 
-    def apply_in_order(self, deliveries: list[int]) -> None:
-        """Apply several staged deliveries, skipping those applied before.
-
-        The changes of a delivery do not depend on statistics, so they are
-        worked out while the statistics of the one before are merged.
+        Deliveries are logged once all their rows are written.  After a stop
+        before that, applying them again writes the same rows to the same places.
         """
-        waiting = [int(d) for d in deliveries if int(d) not in self.log]
-        with ThreadPoolExecutor(1) as ahead:
-            stored = [ahead.submit(self._store_changes, layer) for layer in waiting]
-            try:
-                for layer, changes in zip(waiting, stored, strict=True):
-                    changes.result()
-                    self._store_statistics(layer)
-            finally:
-                ahead.shutdown(cancel_futures=True)
-
-    def _store_changes(self, layer: int) -> None:
-        new = self._read(self.versions_path, self.schema + ", delivery_id long").filter(F.col("delivery_id") == layer).drop("delivery_id")
-        earlier = _exists(self.spark, self.changes_path)
-        write_layer(self._signed(new, layer) if earlier else new.withColumn("sign", F.lit(1)), self.changes_path, layer)
-
-    def _store_statistics(self, layer: int) -> None:
-        changes = self._changes().filter(F.col("layer") <= layer)
-        delta = changes.filter(F.col("layer") == layer)
+        waiting = sorted(int(d) for d in deliveries if int(d) not in self.log)
+        if waiting:
+            self._store_changes(waiting)
+            self._store_statistics(waiting)
+            for layer in waiting:
+                self.log.record(layer)
+        return len(waiting)
+
+    def _store_changes(self, layers: list[int]) -> None:
+        versions = self._read(self.versions_path, self.schema + ", delivery_id long")
+        new = versions.filter(F.col("delivery_id").isin(layers)).withColumnRenamed("delivery_id", "layer")
+        earlier = self._changes().filter(F.col("layer") < layers[0]) if _exists(self.spark, self.changes_path) else None
+        _write_layers(self._signed(new, earlier, layers[0]), self.changes_path, layers)
+
+    def _store_statistics(self, layers: list[int]) -> None:
+        changes = self._changes().filter(F.col("layer") <= layers[-1])
+        delta = changes.filter(F.col("layer") >= layers[0])
         earlier = _exists(self.spark, self.statistics_path)
-        before = self._read(self.statistics_path, STATISTICS).filter(F.col("layer") < layer) if earlier else None
+        before = self._read(self.statistics_path, STATISTICS).filter(F.col("layer") < layers[0]) if earlier else None
         pairs = self._pairs(delta, before)
-        write_layer(pairs.unionByName(self._entities(delta, changes, before, pairs)), self.statistics_path, layer)
-        self.log.record(layer)
-
-    def _signed(self, new: DataFrame, layer: int) -> DataFrame:
-        """New versions that win, and the versions that they replace."""
-        own = self._changes().filter((F.col("layer") < layer) & (F.col("sign") == 1)).join(new.select("claim_id"), "claim_id", "left_semi")
-        row = F.struct(*new.columns)
-        old = _latest(own, "claim_id").select(F.col("claim_id"), row.alias("old"))
-        both = new.select("claim_id", row.alias("new")).join(old, "claim_id", "left")
-        won = both.filter(F.col("old").isNull() | (F.col("new.version") > F.col("old.version")))
+        _write_layers(pairs.unionByName(self._entities(delta, changes, before, pairs, layers[0])), self.statistics_path, layers)
+
+    @staticmethod
+    def _signed(new: DataFrame, earlier: DataFrame | None, first: int) -> DataFrame:
+        """New versions that win, and the versions that they replace, with the ``layer`` in which that happens."""
+        rows = new
+        if earlier is not None:
+            own = earlier.filter(F.col("sign") == 1).drop("sign").join(new.select("claim_id"), "claim_id", "left_semi")
+            rows = new.unionByName(_latest(own, "claim_id"))
+        in_order = Window.partitionBy("claim_id").orderBy("layer")
+        best = F.max("version").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        won = rows.withColumn("best", best).filter(F.col("best").isNull() | (F.col("version") > F.col("best"))).drop("best")
+        row = F.struct(*(c for c in new.columns if c != "layer"))
+        both = won.select("layer", row.alias("new"), F.lag(row).over(in_order).alias("old")).filter(F.col("layer") >= first)
         sides = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")), F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")))
-        return won.select(F.explode(sides).alias("side")).select("side.row.*", "side.sign").filter(F.col("version").isNotNull())
+        return both.select("layer", F.explode(sides).alias("side")).select("side.row.*", "side.sign", "layer").filter(F.col("version").isNotNull())
 
     @staticmethod
     def _pairs(delta: DataFrame, before: DataFrame | None) -> DataFrame:
@@ -159,43 +156,43 @@ class FeatureMartIncremental:
         keys = ["id", "patient_id"]
         moved = (
             delta.filter(~is_blank("provider_id") & F.col("patient_id").isNotNull())
-            .groupBy(F.col("provider_id").alias("id"), "patient_id").agg(F.sum("sign").alias("moved"))
+            .groupBy(F.col("provider_id").alias("id"), "patient_id", "layer").agg(F.sum("sign").alias("moved"))
         )
-        if before is None:
-            known = moved.select(*keys, F.lit(0).alias("had"))
-        else:
+        known = moved.withColumn("had", F.lit(0))
+        if before is not None:
             own = before.filter(F.col("kind") == "pair").select(*keys, "claims", "layer").join(moved.select(*keys), keys, "left_semi")
-            known = _latest(own, *keys).select(*keys, F.col("claims").alias("had"))
-        had = F.coalesce("had", F.lit(0))
-        now = had + F.col("moved")
-        return _statistics(moved.join(known, keys, "left"), kind=F.lit("pair"), claims=now, patients=(now > 0).cast("int") - (had > 0).cast("int"))
+            known = moved.join(_latest(own, *keys).select(*keys, F.col("claims").alias("had")), keys, "left")
+        now = F.coalesce("had", F.lit(0)) + F.sum("moved").over(Window.partitionBy(*keys).orderBy("layer"))
+        had = F.col("now") - F.col("moved")
+        return _statistics(
+            known.withColumn("now", now), kind=F.lit("pair"), claims=F.col("now"), patients=(F.col("now") > 0).cast("int") - (had > 0).cast("int")
+        )
 
     @staticmethod
-    def _entities(delta: DataFrame, changes: DataFrame, before: DataFrame | None, pairs: DataFrame) -> DataFrame:
-        """The statistics of every patient and provider of a changed claim, after the change."""
+    def _entities(delta: DataFrame, changes: DataFrame, before: DataFrame | None, pairs: DataFrame, first: int) -> DataFrame:
+        """The statistics of every patient and provider of a changed claim, after each change."""
         keys, sign, amount = ["kind", "id"], F.col("sign"), F.col("claim_total_amount")
         exact, large = amount_parts(amount)
-        moved = _by_entity(delta, "claim_line_count").groupBy(*keys).agg(
+        moved = _by_entity(delta, "claim_line_count").groupBy(*keys, "layer").agg(
             F.sum(sign).alias("claims"), F.sum(exact * sign).alias("exact_amount"), F.sum(large * sign).alias("large_amount"),
             F.sum(F.when(amount.isNotNull(), sign)).alias("amounts"), F.sum(F.col("claim_line_count") * sign).alias("line_count"),
             F.max(F.when(sign > 0, amount)).alias("came"), F.max(F.when(sign < 0, amount)).alias("went"),
         )
-        reached = pairs.groupBy(F.lit("provider").alias("kind"), "id").agg(F.sum("patients").alias("patients"))
-        moved = moved.join(reached, keys, "left")
+        reached = pairs.groupBy(F.lit("provider").alias("kind"), "id", "layer").agg(F.sum("patients").alias("patients"))
+        moved = moved.join(reached, [*keys, "layer"], "left")
         sums = ["claims", "exact_amount", "large_amount", "amounts", "line_count", "patients"]
         if before is None:
-            return _statistics(moved, max_amount=F.col("came"), **{c: F.coalesce(F.col(c), F.lit(0)) for c in sums})
-        known = _latest(before.drop("patient_id").join(moved.select(*keys), keys, "left_semi"), *keys)
-        both = moved.join(known.select(*keys, F.struct(*sums, "max_amount").alias("old")), keys, "left")
-        lost = F.col("went") >= F.col("old.max_amount")
-        left = (
-            _by_entity(changes).join(both.filter(lost).select(*keys), keys, "left_semi")
-            .groupBy(*keys, "claim_total_amount").agg(F.sum("sign").alias("rows")).filter(F.col("rows") > 0)
-            .groupBy(*keys).agg(F.max("claim_total_amount").alias("largest_left"))
-        )
-        largest = F.when(lost, F.col("largest_left")).otherwise(F.greatest("came", "old.max_amount"))
-        total = {c: F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"old.{c}"), F.lit(0)) for c in sums}
-        return _statistics(both.join(left, keys, "left"), max_amount=largest, **total)
+            both = moved.withColumn("old", F.struct(*(F.lit(0).alias(c) for c in sums), F.lit(None).cast("double").alias("max_amount")))
+        else:
+            known = _latest(before.drop("patient_id").join(moved.select(*keys), keys, "left_semi"), *keys)
+            both = moved.join(known.select(*keys, F.struct(*sums, "max_amount").alias("old")), keys, "left")
+        shrunk = moved.filter(F.col("went").isNotNull()).select(*keys).distinct()
+        left = _largest_left(_by_entity(changes).join(shrunk, keys, "left_semi"), moved.select(*keys, "layer"), first)
+        so_far = Window.partitionBy(*keys).orderBy("layer")
+        taken_away = F.max("went").over(so_far).isNotNull()
+        largest = F.when(taken_away, F.col("largest_left")).otherwise(F.greatest(F.max("came").over(so_far), "old.max_amount"))
+        total = {c: F.coalesce(F.sum(c).over(so_far), F.lit(0)) + F.coalesce(F.col(f"old.{c}"), F.lit(0)) for c in sums}
+        return _statistics(both.join(left, [*keys, "layer"], "left"), max_amount=largest, **total)
 
     def current(self, as_of: int | None = None) -> DataFrame:
         """The mart after the delivery ``as_of``, by default after the last one applied."""
@@ -220,17 +217,48 @@ class FeatureMartIncremental:
         return mart.select(*features.FEATURE_NAMES)
 
 
+def _write_by(rows: DataFrame, column: str, path: str) -> None:
+    """Write ``rows`` to a folder per value of ``column``, replacing those folders only."""
+    gathered = rows.hint("rebalance", column)
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def _write_layers(rows: DataFrame, path: str, layers: list[int]) -> None:
+    if len(layers) == 1:
+        write_layer(rows.drop("layer"), path, layers[0])
+    else:
+        _write_by(rows, "layer", path)
+
+
+def _largest_left(signed: DataFrame, points: DataFrame, first: int) -> DataFrame:
+    """``largest_left``: the largest amount that each patient or provider of ``signed`` has after each delivery of ``points``.
+
+    An amount is there from one delivery until another.  Only the largest of
+    those that come and go together is kept, so there are no more of them than
+    pairs of deliveries.
+    """
+    keys = ["kind", "id"]
+    moved = signed.filter(F.col("claim_total_amount").isNotNull()).groupBy(
+        *keys, "claim_total_amount", F.greatest("layer", F.lit(first)).alias("since")
+    ).agg(F.sum("sign").alias("moved"))
+    in_order = Window.partitionBy(*keys, "claim_total_amount").orderBy("since")
+    there = moved.select("*", F.sum("moved").over(in_order).alias("rows"), F.lead("since").over(in_order).alias("until")).filter(F.col("rows") > 0)
+    periods = there.groupBy(*keys, "since", "until").agg(F.max("claim_total_amount").alias("amount"))
+    valid = (F.col("since") <= F.col("layer")) & (F.col("until").isNull() | (F.col("until") > F.col("layer")))
+    return points.join(periods, keys).filter(valid).groupBy(*keys, "layer").agg(F.max("amount").alias("largest_left"))
+
+
 def _by_entity(changes: DataFrame, *more: str) -> DataFrame:
     """Signed claim rows once for their patient and once for their provider, where these are known."""
     entity = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-    rows = changes.select(F.inline(F.array(entity("patient"), entity("provider"))), "claim_total_amount", "sign", *more)
+    rows = changes.select(F.inline(F.array(entity("patient"), entity("provider"))), "claim_total_amount", "sign", "layer", *more)
     return rows.filter(~is_blank("id"))
 
 
 def _statistics(rows: DataFrame, **values: Column) -> DataFrame:
     """Rows of the statistics table; columns that a kind has no use for are null."""
-    fields = [f.split(" ", 1) for f in STATISTICS.split(", ")][:-1]
-    own = {c: F.col(c) for c in ("kind", "id", "patient_id") if c in rows.columns} | values
+    fields = [f.split(" ", 1) for f in STATISTICS.split(", ")]
+    own = {c: F.col(c) for c in ("kind", "id", "patient_id", "layer") if c in rows.columns} | values
     return rows.select(*(own.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields))
 
 

@@ -91,3 +91,17 @@ def test_incremental_mart_equals_full_build(spark, data_root):
     inc = mart_incremental.feature_mart_incremental(spark, files, tempfile.mkdtemp(prefix="run-mart-"))
     full = Lakehouse(spark, tables).claim_features
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
+
+
+def test_waiting_deliveries_are_applied_in_one_pass(spark, tmp_path):
+    files = made_deliveries(spark)
+    one_by_one = mart_incremental.FeatureMartIncremental(spark, str(tmp_path / "one-by-one"))
+    together = mart_incremental.FeatureMartIncremental(spark, str(tmp_path / "together"))
+    deliveries = one_by_one.stage(files)
+    for delivery in deliveries:
+        one_by_one.apply_staged(delivery)
+    together.stage(files)
+    together.apply_staged(deliveries[0])
+    assert together.apply_in_order(deliveries) == len(deliveries) - 1 and together.apply_in_order(deliveries) == 0
+    for delivery in deliveries:
+        assert same(together.current(as_of=delivery), one_by_one.current(as_of=delivery)), delivery
