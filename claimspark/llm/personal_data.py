@@ -223,27 +223,29 @@ def _scored(rows: DataFrame, model: GBTClassificationModel) -> DataFrame:
     return model.transform(with_features).withColumn("score", vector_to_array("probability")[1])
 
 
-def train_span_model(rows: DataFrame, sample_rows: int, min_precision: float) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """A boosted model and each kind's threshold, from up to ``sample_rows`` proposals drawn by a hash, without open ones.
-
-    A quarter of the documents is held out to set the thresholds: the lowest
-    score from which on ``min_precision`` of the proposals are right.  Returns
-    None if the sample does not hold both right and wrong proposals.
+def train_span_model(rows: DataFrame, min_precision: float) -> tuple[GBTClassificationModel, dict[int, float]] | None:
+    """A boosted model and each kind's threshold, learned from all proposals but open ones.
+
+    Proposals with equal features count together, as one row with their number
+    as its weight.  A quarter of the documents is held out to set the
+    thresholds: the lowest score from which on ``min_precision`` of the
+    proposals are right.  Returns None if there are not both right and wrong
+    proposals to learn from.
     """
-    judged, place = rows.filter(~F.col("is_open")), F.xxhash64("id", "twin", "kind", "start")
-    # Only about twice the rows that are wanted are sorted, however many there are.
-    share = min(2 * sample_rows / max(judged.count(), 1), 1.0)
-    likely = judged.filter(place <= int(-(2**63) + share * (2**64 - 2**12)))
-    sample = store(likely.orderBy(place, "id", "twin", "kind", "start").limit(sample_rows), "span-sample")
     held_out = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
-    learned = sample.filter(~held_out)
+    alike = rows.filter(~F.col("is_open")).groupBy(held_out.alias("is_held_out"), "kind", "label", *FEATURES)
+    counted = store(alike.agg(F.count(F.lit(1)).cast("double").alias("weight")), "counted-readings")
+    learned = counted.filter(~F.col("is_held_out"))
     if learned.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=0).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learned))
-    down = Window.partitionBy("kind").orderBy(F.col("score").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    right = _scored(sample.filter(held_out), model).withColumn("precision", F.avg("label").over(down))
-    thresholds = right.filter(F.col("precision") >= min_precision).groupBy("kind").agg(F.min("score").alias("score")).collect()
-    return model, {r.kind: max(r.score, 0.5) for r in thresholds}
+    with_features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learned)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=0, weightCol="weight").fit(with_features)
+    by_score = _scored(counted.filter("is_held_out"), model).groupBy("kind", "score").agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
+    )
+    down = Window.partitionBy("kind").orderBy(F.col("score").desc())
+    precise = by_score.withColumn("precision", F.sum("right").over(down) / F.sum("all").over(down)).filter(F.col("precision") >= min_precision)
+    return model, {r.kind: max(r.score, 0.5) for r in precise.groupBy("kind").agg(F.min("score").alias("score")).collect()}
 
 
 def best_apart(rows: DataFrame) -> DataFrame:
@@ -261,7 +263,7 @@ def best_apart(rows: DataFrame) -> DataFrame:
     return chosen.groupBy("id", "twin").agg(F.flatten(F.collect_list("spans")).alias("added"))
 
 
-def personal_data(docs: DataFrame, sample_rows: int = 20_000, min_precision: float = 0.98) -> DataFrame:
+def personal_data(docs: DataFrame, min_precision: float = 0.98) -> DataFrame:
     """The personal data in each document of ``docs (doc_id, text)``.
 
     Returns one row per row of ``docs``: ``doc_id``, ``base`` (spans that match
@@ -270,8 +272,7 @@ def personal_data(docs: DataFrame, sample_rows: int = 20_000, min_precision: flo
     Positions count characters; the end is exclusive.  Patterns match from the
     left without overlap; a match that fails its check is dropped and not tried
     again.  Added spans overlap no other.  A null text is empty; repeated rows
-    are judged alike; other columns are ignored.  ``sample_rows`` bounds what
-    the model learns from.
+    are judged alike; other columns are ignored.
     """
     tune(docs.sparkSession)
     matches = find_matches(docs)
@@ -280,7 +281,7 @@ def personal_data(docs: DataFrame, sample_rows: int = 20_000, min_precision: flo
     span, none = F.struct("kind", "start", "end"), F.array().cast("array<struct<kind:int,start:int,end:int>>")
     base = found.filter(F.col("kind") < len(KINDS)).groupBy("id", "twin").agg(F.array_sort(F.collect_list(span)).alias("base"))
     certain = matches.select("id", "twin").join(base, ["id", "twin"], "left").withColumn("base", F.coalesce("base", none))
-    trained = train_span_model(rows, sample_rows, min_precision)
+    trained = train_span_model(rows, min_precision)
     if trained is None or not trained[1]:
         return certain.select(original_id().alias("doc_id"), "base", F.col("base").alias("spans"))
     model, thresholds = trained

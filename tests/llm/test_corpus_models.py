@@ -227,6 +227,8 @@ def test_sources_meet_their_targets(spark, documents, nothing):
         assert found[i].target == pytest.approx(target[source]) and found[i].source_size == sizes[source]
     assert all(abs(taken[s] - target[s]) <= 30 for s in sizes)
     assert {r.doc_id: r for r in source_mix.curriculum(docs.repartition(7)).collect()} == found
+    turns = sorted((p, place) for r in found.values() for p, place in zip(r.positions, r.places, strict=True))
+    assert [place for _, place in turns] == list(range(len(turns)))
     mixed = source_mix.mixed_documents(docs)
     assert mixed.count() == sum(len(r.positions) for r in found.values())
     assert source_mix.mixed_documents(documents).columns == documents.columns
@@ -239,3 +241,15 @@ def test_heavier_weight_comes_when_it_is_due(spark):
     for i, r in enumerate(due):
         assert 0.5 * r.late + 0.5 * r.late**2 == pytest.approx(i / 4)
         assert 1.5 * r.early - 0.5 * r.early**2 == pytest.approx(i / 4)
+
+
+def test_rare_kinds_of_numbers_are_learned_too(spark):
+    is_rare, is_right = F.col("id") >= 400_000, F.col("id") % 2 == 0
+    names = {"is_card": ~is_rare, "is_phone": is_rare, "luhn": ~is_rare & is_right, "plus": is_rare}
+    rows = spark.range(400_008).select(
+        "id", F.lit(0).alias("twin"), F.when(is_rare, 3).otherwise(2).alias("kind"), F.lit(0).alias("start"), F.lit(False).alias("is_open"),
+        (is_rare | is_right).cast("double").alias("label"),
+        *(names.get(name, F.lit(False)).cast("double").alias(name) for name in personal_data.FEATURES),
+    )
+    _, thresholds = personal_data.train_span_model(rows, min_precision=0.98)
+    assert set(thresholds) == {2, 3}
