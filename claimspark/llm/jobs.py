@@ -88,10 +88,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_curriculum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, and when it is first due."""
+    """How many words of each document the mix takes, when it is first due, and its first place in the order of training."""
     plan = source_mix.curriculum(table(spark, tables_dir, "documents"), weights=(5, 2, 1), passes=3)
-    first = F.when(F.size("positions") > 0, F.element_at("positions", 1))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position"))
+    first = lambda name: F.get(name, F.lit(0))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", first("positions").alias("first_position"), first("places").alias("first_place"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

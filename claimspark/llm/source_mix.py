@@ -76,7 +76,9 @@ def curriculum(
     Returns one row per row of ``docs``: ``doc_id``, ``twin`` (tells rows apart
     that share an id but not the text), ``size`` in words, ``source_size``,
     ``target`` (words wanted from its source), ``taken`` (its words, counted as
-    often as it is taken), and ``positions``, a list of moments from 0 to 1.
+    often as it is taken), ``positions``, a list of moments from 0 to 1, and
+    ``places``, its places (from 0) when the documents of all sources are sorted
+    by these moments into the one order of training.
 
     Sources in code point order, null last, take ``weights`` and ``tilts`` in
     turn.  Documents are taken whole; a source misses its target by at most
@@ -92,7 +94,8 @@ def curriculum(
         )
         .withColumn("draw", F.xxhash64("id", "twin", F.lit(seed)))
         .withColumn("slice", F.pmod("draw", F.lit(SLICES)).cast("int"))
-        .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))),
+        .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+        .withColumn("row", F.monotonically_increasing_id()),
         "document-sizes",
     )
     slices = sized.groupBy("source_key", "source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -107,7 +110,7 @@ def curriculum(
     in_slice = Window.partitionBy("source_key", "slice").orderBy("draw", "id", "twin").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("offset") + F.col("running") - F.col("size") / 2
     times = F.greatest(F.ceil((F.col("target") - F.col("middle")) / F.col("source_size")), F.lit(0)).cast("int")
-    return (
+    plan = (
         sized.withColumn("running", F.sum("size").over(in_slice))
         .join(offsets, ["source_key", "slice"])
         .withColumn("middle", middle)
@@ -119,20 +122,35 @@ def curriculum(
                 lambda i: due((i * F.col("source_size") + F.col("middle")) / F.col("target"), F.col("tilt")),
             )).otherwise(F.array().cast("array<double>")),
         )
-        .select(
-            original_id().alias("doc_id"), "twin", "size", "source_size", "target",
-            (F.col("times") * F.col("size")).cast("long").alias("taken"), "positions",
-        )
+        .select("row", "id", "twin", "size", "source_size", "target", (F.col("times") * F.col("size")).cast("long").alias("taken"), "positions")
     )
+    return in_training_order(store(plan, "mix-plan")).select(
+        original_id().alias("doc_id"), "twin", "size", "source_size", "target", "taken", "positions", "places"
+    )
+
+
+def in_training_order(plan: DataFrame) -> DataFrame:
+    """``plan`` with ``places``: where each row's ``positions`` come when those of all rows are sorted.
+
+    Moments are numbered within slices of the training, which follow each other.
+    """
+    slice_of = F.least(F.floor(F.col("at") * SLICES), F.lit(SLICES - 1)).cast("int")
+    turns = plan.select("row", "id", "twin", F.explode("positions").alias("at")).withColumn("slice", slice_of)
+    before = F.sum("turns").over(Window.orderBy("slice")) - F.col("turns")
+    offsets = turns.groupBy("slice").agg(F.count(F.lit(1)).alias("turns")).select("slice", before.alias("offset"))
+    in_slice = Window.partitionBy("slice").orderBy("at", "id", "twin", "row")
+    placed = turns.withColumn("place", F.row_number().over(in_slice) - 1).join(offsets, "slice").withColumn("place", F.col("place") + F.col("offset"))
+    places = placed.groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    return plan.join(places, "row", "left").withColumn("places", F.coalesce("places", F.array().cast("array<bigint>")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, as often as :func:`curriculum` takes them, sorted by their moment in training.
+    """The rows of ``docs``, as often as :func:`curriculum` takes them, in the order of training.
 
     All columns of ``docs`` are returned.  Of rows that repeat both id and text
     one is returned, as often as all of them are taken.
     """
-    plan = curriculum(docs, **options).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "twin", F.explode("positions").alias("at"))
+    plan = curriculum(docs, **options).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "twin", F.explode("places").alias("at"))
     keyed = docs.select(
         F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
         F.hash(F.coalesce(F.col("text"), F.lit(""))).alias("twin"),
