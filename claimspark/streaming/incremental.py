@@ -53,9 +53,16 @@ def claim_upsert_incremental(spark: SparkSession, bundle_files: DataFrame, root:
     """Merge every delivery in ``delivery_id`` order and return the final claim table."""
     store = ClaimStore(spark, root)
     r4 = bundle_files.filter(F.col("family") == F.lit("fhir_r4"))
+    # Parsed and split by delivery once, so that each merge reads only its own claims.
+    delivered = r4.groupBy(F.col("file_path").alias("_source_file")).agg(F.min("delivery_id").alias("delivery"))
+    claims = extract_claims(r4).join(delivered, "_source_file")
+    split = os.path.join(root, "split")
+    claims.hint("rebalance", "delivery").write.mode("overwrite").partitionBy("delivery").parquet(split)
+    columns = [c for c in claims.columns if c != "delivery"]
+    by_delivery = spark.read.schema(claims.select(*columns, F.col("delivery").cast("bigint")).schema).parquet(split)
     # The delivery numbers: one small row per weekly delivery.
     deliveries = sorted(r.delivery_id for r in r4.select("delivery_id").distinct().collect())
-    merge_each(lambda delivery_id: merge_claim_delivery(store, r4, delivery_id), deliveries)
+    merge_each(lambda n: store.merge(int(n), by_delivery.filter(F.col("delivery") == n).select(*columns)), deliveries)
     return store.current()
 
 

@@ -105,3 +105,11 @@ def test_waiting_deliveries_are_applied_in_one_pass(spark, tmp_path):
     assert together.apply_in_order(deliveries) == len(deliveries) - 1 and together.apply_in_order(deliveries) == 0
     for delivery in deliveries:
         assert same(together.current(as_of=delivery), one_by_one.current(as_of=delivery)), delivery
+
+
+def test_a_file_listed_in_two_deliveries_counts_once(spark, tmp_path):
+    files = made_deliveries(spark)
+    again = files.filter("delivery_id = 3").withColumn("delivery_id", F.lit(9).cast("long"))
+    final = incremental.claim_upsert_incremental(spark, files.unionByName(again), str(tmp_path / "upsert"))
+    files.write.parquet(str(tmp_path / "bundle_files.parquet"))
+    assert _sorted(final, KEYS) == _sorted(Lakehouse(spark, str(tmp_path)).claim_dedup, KEYS)
