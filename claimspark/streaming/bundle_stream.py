@@ -8,12 +8,13 @@ micro-batch).  Each micro-batch, identified by its epoch id:
   listed twice counts once) as the epoch's bronze layer;
 * merges their claims into the claim store (claims without id are
   quarantined, not stored);
-* for the daily intake view, stores the creation date, amount and lateness of
-  each claim it delivered.  The latest version of a claim counts, so late files
-  update earlier days instead of being dropped.
+* notes the paths of its files, for later batches to leave out.
 
-A micro-batch works on its own rows; of earlier ones it reads only the paths of
-their files.  So the time of a batch does not grow with what is stored.
+The daily intake is read from the stored claims.  The latest version of a claim
+counts, so late files update earlier days instead of being dropped.
+
+A micro-batch works on its own rows, parses them once and writes all its tables
+side by side; of earlier batches it reads only the noted paths.
 
 The stream's checkpoint records consumed files and committed epochs; every
 write of an epoch is an overwrite of that epoch's layer and the claim merge
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from claimspark.functions import exact_sum, parse_instant, to_amount, utc_date
 from claimspark.plans import silver
 from claimspark.sources import bundles
-from claimspark.streaming.claim_store import ClaimStore, _exists, read_layer, write_layer
+from claimspark.streaming.claim_store import ClaimStore, _exists, write_layer
 
 BUNDLE_FILE_SCHEMA = (
     "file_path string, family string, delivery_id bigint, sender_id string, "
@@ -42,7 +43,7 @@ LATE_AFTER_DAYS = 30
 
 
 def _intake_rows(claims: DataFrame) -> DataFrame:
-    """What each claim adds to the daily intake (date, amount, lateness), with the order of its version."""
+    """What each stored claim adds to the daily intake (date, amount, lateness), with the order of its version."""
     c = claims.select(
         "claim_id",
         F.from_json("claim_payload", "created STRING, total STRUCT<value: STRING>").alias("c"),
@@ -69,30 +70,36 @@ class BundleStream:
         self.spark = spark
         self.state_dir = state_dir
         self.bronze_path = os.path.join(state_dir, "bronze_fhir_r4")
-        self.daily_path = os.path.join(state_dir, "claim_intake_daily")
+        self.paths_path = os.path.join(state_dir, "file_paths")
         self.checkpoint = os.path.join(state_dir, "checkpoint")
         self.claims = ClaimStore(spark, os.path.join(state_dir, "claim_store"))
 
     def _unseen(self, files: DataFrame, epoch_id: int) -> DataFrame:
         """``files`` without those that an earlier batch has stored."""
-        if not _exists(self.spark, self.bronze_path):
+        if not _exists(self.spark, self.paths_path):
             return files
-        stored = self.spark.read.schema("_source_file string, layer bigint").parquet(self.bronze_path)
-        seen = stored.filter(F.col("layer") < F.lit(epoch_id)).select(F.col("_source_file").alias("file_path"))
-        return files.join(seen, "file_path", "left_anti")
+        noted = self.spark.read.schema("file_path string, epoch bigint").parquet(self.paths_path)
+        return files.join(noted.filter(F.col("epoch") < F.lit(epoch_id)), "file_path", "left_anti")
+
+    def _note_paths(self, bronze: DataFrame, epoch_id: int) -> None:
+        """All batches share one folder, which is quicker to list than a folder each; a replayed batch notes its paths again."""
+        paths = bronze.select(F.col("_source_file").alias("file_path"), F.lit(epoch_id).cast("bigint").alias("epoch"))
+        paths.hint("rebalance").write.mode("append").parquet(self.paths_path)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         files = self._unseen(batch.filter(F.col("family") == F.lit("fhir_r4")), epoch_id)
-        parsed = bundles.bronze_bundles(files, "fhir_r4", stored=False)
-        write_layer(parsed, self.bronze_path, epoch_id)
-        bronze = read_layer(self.spark, self.bronze_path, epoch_id, parsed.schema)
-        extracted = silver.claim_extract(bundles.resource_split(bronze))
-        # All from the stored bundles, so a replayed epoch writes the same rows.
-        intake = _intake_rows(silver.claim_dedup(silver.claims_passing(extracted)))
-        with ThreadPoolExecutor(1) as beside:
-            daily = beside.submit(write_layer, intake, self.daily_path, epoch_id)
-            self.claims.merge(epoch_id, extracted)
-            daily.result()
+        bronze = bundles.bronze_bundles(files, "fhir_r4", stored=False).persist()
+        try:
+            with ThreadPoolExecutor(2) as beside:
+                writes = [
+                    beside.submit(write_layer, bronze, self.bronze_path, epoch_id),
+                    beside.submit(self._note_paths, bronze, epoch_id),
+                ]
+                self.claims.merge(epoch_id, silver.claim_extract(bundles.resource_split(bronze)))
+                for write in writes:
+                    write.result()
+        finally:
+            bronze.unpersist()
 
     def run(self, landing_dir: str, files_per_trigger: int = 1) -> None:
         """Consume every file in ``landing_dir`` not consumed before, then stop."""
@@ -114,7 +121,7 @@ class BundleStream:
 
     def daily(self) -> DataFrame:
         """Claims per UTC creation date, total amount and late arrivals."""
-        rows = self.spark.read.parquet(self.daily_path)
+        rows = _intake_rows(self.spark.read.parquet(self.claims.claims_path))
         latest = rows.groupBy("claim_id").agg(F.max_by("intake", "version").alias("intake")).select("intake.*")
         return latest.groupBy("created_date").agg(
             F.count(F.lit(1)).cast("bigint").alias("claims"),

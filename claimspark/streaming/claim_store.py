@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimspark.plans import silver
 
@@ -33,11 +32,6 @@ def write_layer(df: DataFrame, path: str, layer: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"layer={int(layer)}"))
 
 
-def read_layer(spark: SparkSession, path: str, layer: int, schema: StructType) -> DataFrame:
-    """The rows of one batch; no other batch's folder is looked at."""
-    return spark.read.schema(schema).parquet(os.path.join(path, f"layer={int(layer)}"))
-
-
 class MergeLog:
     """The batches whose rows are complete, as one empty marker file each."""
 
