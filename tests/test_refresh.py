@@ -61,6 +61,14 @@ def test_feature_view_follows_the_mart_without_being_recreated(spark):
     assert sorted(tuple(r) for r in again.collect()) == [("c2", 2.0), ("c3", 3.0)]
 
 
+def test_published_keys_are_stored_in_little_more_than_their_bits(spark, tmp_path):
+    publish.ensure_layers(spark, str(tmp_path), "packed_")
+    keys = spark.range(20_000).selectExpr("sha2(CAST(id AS STRING), 256) AS key").coalesce(1)
+    stored = publish.publish_table(keys, "packed_gold", "hashed_keys", "made for the test")
+    written = sum(f.stat().st_size for f in (tmp_path / "packed_gold" / "hashed_keys").glob("*.parquet"))
+    assert stored.count() == 20_000 and 0 < written < 20_000 * 32 * 1.25
+
+
 def test_release_is_held_back_by_a_critical_failure(spark, data_root, monkeypatch):
     tables_dir = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="run-release-")
