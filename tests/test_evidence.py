@@ -80,3 +80,9 @@ def test_packs_hold_all_that_is_known(spark, data_root, folder):
     counted = groups.agg(F.collect_set("claim_id").alias("claims")).collect()
     assert all(len(r.claims) == r.expected for r in counted)
     assert with_finding("repeat_billing") == {c for r in counted for c in r.claims}
+
+
+def test_care_evidence_reads_the_landed_bundles_for_one_purpose_only(spark, data_root):
+    """Claims and encounters are taken from one stored split, so no bundle is parsed again for the result."""
+    evidence_rows = Lakehouse(spark, os.path.join(data_root, "sf0.001")).claim_care_evidence
+    assert evidence_rows.inputFiles() and not [f for f in evidence_rows.inputFiles() if "bundle_files" in f]
