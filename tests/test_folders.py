@@ -68,6 +68,15 @@ def test_files_listed_twice_count_once_without_shuffling_their_text(spark, tmp_p
     assert "hashpartitioning" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_files_in_one_storage_block_per_core_are_read_in_place(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(f"f{i % 390}", "fhir_r4", os.urandom(15_000).hex()) for i in range(400)]
+    spark.createDataFrame(rows, "file_path string, family string, content string").repartition(cores).write.parquet(str(tmp_path / "files"))
+    files = bundles.landed_files(spark.read.parquet(str(tmp_path / "files")), "fhir_r4")
+    assert "hashpartitioning" not in files._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.file_path for r in files.select("file_path").collect()) == sorted({path for path, *_ in rows})
+
+
 def test_text_of_a_small_table_is_spread_over_the_cores(spark, tmp_path):
     rows = [(f"f{i}", "fhir_r4", os.urandom(15_000).hex()) for i in range(400)]
     spark.createDataFrame(rows, "file_path string, family string, content string").coalesce(1).write.parquet(str(tmp_path / "files"))
